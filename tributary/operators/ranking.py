@@ -3,7 +3,7 @@
 A window with no partition key sorts every row in a single task.  Instead
 the rows are range-partitioned by a distributed sort, each partition counts
 its rows, and a rank is the partition's offset plus the row's position in
-it.  Only one number per partition is combined on the way.
+it.  Only one count per partition reaches the driver.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.session import shared_dir
+from tributary.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -21,30 +21,29 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Adds ``name`` = 1, 2, ... in ``order``, which must be a total order.
 
-    The sorted rows are checkpointed to the shared folder so the partition
+    The sorted rows are written once to the shared folder so the partition
     counts and the row positions come from the same materialised sort.
     """
-    shared_dir(df.sparkSession)
-    sorted_rows = (
+    sorted_rows = materialize(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_row_id", F.monotonically_increasing_id()),
+        "ranked",
     )
-    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running total is over a handful of rows.
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+    # One count per partition reaches the driver; the offsets become a literal map.
+    counts = sorted(
+        (r["_part"], r["_n"])
+        for r in sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
     )
+    offsets, running = [], 0
+    for part, n in counts:
+        offsets += [F.lit(part), F.lit(running)]
+        running += n
+    offset = F.element_at(F.create_map(*offsets), F.col("_part")) if offsets else F.lit(0)
     in_part = F.col("_row_id") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
     return (
-        sorted_rows.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + in_part + 1).cast("int"))
-        .drop("_part", "_row_id", "_offset")
+        sorted_rows.withColumn(name, (offset + in_part + 1).cast("int"))
+        .drop("_part", "_row_id")
     )
 
 

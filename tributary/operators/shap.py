@@ -229,17 +229,22 @@ def shap_importance(shap_sums: DataFrame, features: DataFrame, keys: Sequence[st
     ``shap_sums`` holds (keys, feature, sum_abs_shap, n_rows) as from
     :func:`tree_shap_sums` or :func:`sums_from_long`; ``features`` lists
     (keys, feature, feature_pos) of every model feature, and features
-    without SHAP rows get 0.  Ties rank by feature_pos.  The ranking window
-    runs per model over its feature list.
+    without SHAP rows get 0.  Ties rank by feature_pos.  With keys the
+    ranking window runs per model over its feature list; without, a
+    distributed global rank is used.
     """
+    from tributary.operators.ranking import global_rank
+
     keys = list(keys)
     means = shap_sums.select(*keys, "feature", (F.col("sum_abs_shap") / F.col("n_rows")).alias("mean_abs_shap"))
-    joined = features.select(*keys, "feature", "feature_pos").join(means, [*keys, "feature"], "left")
-    w = Window.partitionBy(*keys).orderBy(F.col("mean_abs_shap").desc(), F.col("feature_pos").asc(), F.col("feature").asc())
-    return joined.select(
+    joined = features.select(*keys, "feature", "feature_pos").join(means, [*keys, "feature"], "left").select(
         *keys, "feature", F.col("feature_pos").cast("int"),
         F.coalesce("mean_abs_shap", F.lit(0.0)).alias("mean_abs_shap"),
-    ).withColumn("rank", F.row_number().over(w).cast("int"))
+    )
+    order = [F.col("mean_abs_shap").desc(), F.col("feature_pos").asc(), F.col("feature").asc()]
+    if not keys:
+        return global_rank(joined, order)
+    return joined.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
 
 
 def sums_from_long(shap_long: DataFrame, keys: Sequence[str] = ("model_id",)) -> DataFrame:
@@ -252,12 +257,13 @@ def prune(importance: DataFrame, keys: Sequence[str] = ("model_id",),
           threshold: float = presets.PRUNE_THRESHOLD, floor: int = presets.PRUNE_MIN_FEATURES) -> DataFrame:
     """Adds ``kept``: importance strictly above the threshold, or, when fewer
     than ``floor`` features pass, the ``floor`` best ranks."""
-    w = Window.partitionBy(*keys)
-    passing = F.count_if(F.col("mean_abs_shap") > F.lit(threshold)).over(w)
-    return importance.withColumn(
-        "kept",
-        F.when(passing < floor, F.col("rank") <= floor).otherwise(F.col("mean_abs_shap") > F.lit(threshold)),
-    )
+    keys = list(keys)
+    above = F.col("mean_abs_shap") > F.lit(threshold)
+    if keys:
+        passing = F.count_if(above).over(Window.partitionBy(*keys))
+    else:
+        passing = importance.agg(F.count_if(above)).scalar()
+    return importance.withColumn("kept", F.when(passing < floor, F.col("rank") <= floor).otherwise(above))
 
 
 def shap_summary(shap_long: DataFrame, importance: DataFrame, keys: Sequence[str] = ("model_id",),

@@ -182,6 +182,36 @@ def score(rows: DataFrame, trees: Iterable[TreeModel], value_of: Callable[[str],
     return exploded.select("t.model_id", *keep, "t.leaf.*")
 
 
+def score_keyed(rows: DataFrame, models: dict[int, TreeModel], key: str,
+                value_of: Callable[[str], Column] = reading, keep: Sequence[str] = (presets.SAMPLE_KEY,)) -> DataFrame:
+    """Scores each row with the one tree whose key is in column ``key``.
+
+    Used for cross-validation, where a held-out row is scored by its own
+    fold's tree: still one projection over the rows, no join.
+    """
+    trees = list(models.values())
+    cols = list(dict.fromkeys([*keep, key]))
+    frame = feature_frame(rows, trees, value_of, cols)
+    flagged, names = split_flags(frame, trees, cols)
+
+    def leaf_sql(node: TreeNode) -> str:
+        y, conf = predicted_class(node.values)
+        probs = ", ".join(f"'proba_{c}', {sql_double(node.values[c])}" for c in range(N_CLASSES))
+        return (f"named_struct('leaf_id', {int(node.node_id)}, {probs}, 'y_pred', {int(y)}, "
+                f"'y_pred_confidence', {sql_double(conf)})")
+
+    def rec(t: TreeModel, node_id: int) -> str:
+        node = t.nodes[node_id]
+        if node.is_leaf:
+            return leaf_sql(node)
+        flag = sql_col(names[(t.model_id, node_id)])
+        return f"(CASE WHEN {flag} THEN {rec(t, node.left)} ELSE {rec(t, node.right)} END)"
+
+    cases = " ".join(f"WHEN {int(k)} THEN {rec(t, t.root.node_id)}" for k, t in models.items())
+    out = flagged.selectExpr(*[sql_col(c) for c in cols], f"(CASE {sql_col(key)} {cases} END) AS leaf")
+    return out.select(*cols, "leaf.*")
+
+
 # Saved models are configuration-sized; refuse tables that are clearly not.
 MAX_SAVED_MODELS = 10_000
 MAX_NODES_PER_MODEL = 2 ** 16

@@ -69,3 +69,15 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df, job: str):
+    """Writes ``df`` once to a new folder in the shared folder and reads it back.
+
+    This cuts the lineage like a checkpoint but computes ``df`` only once,
+    and the table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
