@@ -121,6 +121,7 @@ def fit_trees(
     allowed: DataFrame | None = None,
     max_depth: int = presets.MAX_DEPTH,
     min_leaf: int = presets.MIN_SAMPLES_LEAF,
+    balanced: bool = True,
 ) -> dict[int, GrownTree]:
     """Grows one tree per distinct ``_tree`` key of ``train``.
 
@@ -128,7 +129,8 @@ def fit_trees(
     imputed) and the categorical columns.  Medians and balanced class
     weights are learned per tree from its own rows.  ``vocabulary`` gives
     feature positions (fit_vocabulary's columns); ``allowed`` optionally
-    limits each tree to a set of feature names.
+    limits each tree to a set of feature names.  With ``balanced=False``
+    every row weighs 1.
     """
     spark = train.sparkSession
     numeric = list(numeric)
@@ -144,7 +146,8 @@ def fit_trees(
     trees: dict[int, GrownTree] = {}
     for k, cls in by_tree.items():
         n, kk = sum(cls.values()), len(cls)
-        trees[k] = GrownTree(k, {c: n / (kk * m) for c, m in cls.items()}, medians.get(k, {}))
+        w = {c: n / (kk * m) for c, m in cls.items()} if balanced else {c: 1.0 for c in cls}
+        trees[k] = GrownTree(k, w, medians.get(k, {}))
 
     # Impute with each tree's medians, then materialise: every level reads it.
     def filled(f: str):
