@@ -174,3 +174,20 @@ CLASS_CHANGES_SQL = (
     "max(q) FILTER (WHERE bwd = 1)::INTEGER AS current_class, count(DISTINCT batch_id) AS n_versions "
     "FROM v GROUP BY sample_id HAVING first_class <> current_class"
 )
+
+
+def scan_sample_exports(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Raw CSV export lines to text sample rows; malformed lines quarantined.
+
+    Writes the rows and the quarantined lines (file_id, line_no, reason)
+    under ``output_dir`` and returns the rows.  Stops with
+    FileNotFoundError when the line table is missing.
+    """
+    from tributary.sources.exports import scan_exports
+
+    lines = read_table(spark, base_dir, "upload_lines", ["file_id", "line_no", "line"])
+    rows, bad = scan_exports(lines)
+    out = output_dir or run_dir(spark, "sample_exports")
+    sinks.write_table(bad, f"{out}/quarantine")
+    sinks.write_table(rows, f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows")
