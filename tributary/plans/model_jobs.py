@@ -287,3 +287,28 @@ def run_full_study(spark: SparkSession, base_dir: str, output_dir: str | None =
     full = spark.read.parquet(f"{st.out}/reports/test_metrics_full")
     reduced = spark.read.parquet(f"{st.out}/reports/test_metrics_reduced")
     return full.unionByName(reduced)
+
+
+def linear_shap(spark: SparkSession, base_dir: str, target_class: int = 2) -> DataFrame:
+    """SHAP values of a class-weighted multinomial logistic regression.
+
+    The model (MLlib) is fit on the imputed numeric features of all current
+    samples; a linear model's SHAP value is its coefficient for the target
+    class times the feature's deviation from its mean, in log-odds.
+    Returns (sample_id, feature, shap).
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    cleaned = materialize(cleaned_current(spark, base_dir), "linear_rows")
+    med = features.medians_dict(features.feature_medians(cleaned))
+    used = [f for f in presets.NUMERIC_FEATURES if f in med]
+    imputed = features.impute(cleaned, med, used, keep=[LABEL])
+    weights = features.class_weights(cleaned).select(LABEL, "weight")
+    # One row per class: a bounded broadcast.
+    rows = VectorAssembler(inputCols=used, outputCol="features").transform(imputed.join(F.broadcast(weights), LABEL))
+    model = LogisticRegression(family="multinomial", labelCol=LABEL, weightCol="weight", maxIter=200).fit(rows)
+    coef = model.coefficientMatrix.toArray()
+    row = target_class if target_class < coef.shape[0] else coef.shape[0] - 1
+    means = imputed.agg(*[F.avg(f).alias(f) for f in used]).first().asDict()
+    return shap.linear_shap(imputed, {f: float(coef[row, i]) for i, f in enumerate(used)}, means)
