@@ -5,7 +5,8 @@ headers start with a byte-order mark, some lines end in a carriage return).
 The scan splits every line on commas outside double quotes, maps fields to
 sample columns by header name, and sets aside lines whose field count does
 not match their file's header.  It is a projection plus one join of lines to
-their file's header; no line is collected.
+their file's header; no line is collected (only the header table's row
+count and size, to choose the join).
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ def split_fields(c: Column) -> Column:
 
 
 def scan_exports(lines: DataFrame, headers: dict[str, tuple[str, ...]] = presets.EXPORT_HEADERS,
-                 null_tokens: tuple[str, ...] = presets.CSV_NULL_TOKENS) -> tuple[DataFrame, DataFrame]:
+                 null_tokens: tuple[str, ...] = presets.CSV_NULL_TOKENS,
+                 max_broadcast_bytes: int = 64 << 20) -> tuple[DataFrame, DataFrame]:
     """(sample rows as text, quarantined lines) from (file_id, line_no, line) rows.
 
     Rows hold file_id, line_no and one string column per sample column (null
@@ -48,24 +50,43 @@ def scan_exports(lines: DataFrame, headers: dict[str, tuple[str, ...]] = presets
         .select("file_id", F.regexp_replace("text", "^" + BYTE_ORDER_MARK, "").alias("header_text"))
         .withColumn("header", split_fields(F.col("header_text")))
     )
+
+    def position(names: tuple[str, ...]) -> Column:
+        """1-based position of the first header name present, 0 when absent."""
+        pos = F.lit(0)
+        for name in reversed(names):
+            found = F.array_position(F.col("header"), F.lit(name)).cast("int")
+            pos = F.when(found > 0, found).otherwise(pos)
+        return pos
+
+    # Positions are resolved once per file, on the header side.
+    head = head.select("file_id", "header_text", F.size("header").alias("n_header"),
+                       *[position(names).alias(f"_pos_{col}") for col, names in headers.items()])
     body = text.where((F.col("line_no") > 1) & (F.col("text") != F.lit("")))
-    joined = body.join(head, "file_id").where(F.col("text") != F.col("header_text"))
-    fields = joined.select("file_id", "line_no", "header", split_fields(F.col("text")).alias("fields"))
-    n_fields, n_header = F.size("fields"), F.size("header")
-    good = fields.where(n_fields == n_header)
-    bad = fields.where(n_fields != n_header).select(
+    # One header row per file.  Broadcast it when its measured size allows;
+    # otherwise shuffle both sides on file_id (a big file is then split by
+    # adaptive skew handling).
+    n_files, header_bytes = head.agg(F.count(F.lit(1)), F.sum(F.length("header_text"))).first()
+    est = (header_bytes or 0) + (n_files or 0) * (16 + 8 * len(headers))
+    side = F.broadcast(head) if est <= max_broadcast_bytes else head.hint("shuffle_hash")
+    joined = body.join(side, "file_id").where(F.col("text") != F.col("header_text"))
+    fields = joined.select("file_id", "line_no", "n_header", *[f"_pos_{c}" for c in headers],
+                           split_fields(F.col("text")).alias("fields"))
+    n_fields = F.size("fields")
+    # Compared as a difference: an equality of one expression per side would
+    # be planned as a join key and drag the line side into the join's build.
+    surplus = n_fields - F.col("n_header")
+    good = fields.where(surplus == 0)
+    bad = fields.where(surplus != 0).select(
         "file_id", "line_no",
-        F.when(n_fields < n_header, F.lit("too few fields")).otherwise(F.lit("too many fields")).alias("reason"),
-        n_fields.alias("n_fields"), n_header.alias("n_header"),
+        F.when(surplus < 0, F.lit("too few fields")).otherwise(F.lit("too many fields")).alias("reason"),
+        n_fields.alias("n_fields"), F.col("n_header"),
     )
-    tokens = F.array(*[F.lit(t) for t in null_tokens])
 
-    def field(names: tuple[str, ...]) -> Column:
-        value = F.lit(None).cast("string")
-        for name in reversed(names):
-            pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-            value = F.when(pos > 0, F.element_at(F.col("fields"), pos)).otherwise(value)
-        return F.when(F.array_contains(tokens, value), F.lit(None).cast("string")).otherwise(value)
+    def field(col: str) -> Column:
+        pos = F.col(f"_pos_{col}")
+        value = F.when(pos > 0, F.element_at(F.col("fields"), pos))
+        return F.when(value.isin(*null_tokens), F.lit(None).cast("string")).otherwise(value)
 
-    rows = good.select("file_id", "line_no", *[field(names).alias(col) for col, names in headers.items()])
+    rows = good.select("file_id", "line_no", *[field(col).alias(col) for col in headers])
     return rows, bad
