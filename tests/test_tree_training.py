@@ -80,7 +80,8 @@ def test_unweighted_textbook_split(spark):
     assert np.allclose(table["R"][5:], (0.6, 0.4, 0.0))
 
 
-def test_made_up_rows_match_brute_force(spark):
+@pytest.mark.parametrize("driver_rows", [2_000_000, 0])
+def test_made_up_rows_match_brute_force(spark, driver_rows):
     rng = np.random.default_rng(7)
     n = 400
     x0 = rng.integers(0, 30, n).astype(float)
@@ -92,7 +93,7 @@ def test_made_up_rows_match_brute_force(spark):
     rows = [(i, float(x0[i]), float(x1[i]), str(cat[i]), int(y[i])) for i in range(n)]
     df = spark.createDataFrame(rows, "sample_id bigint, x0 double, x1 double, cat string, water_quality int")
     vocab = features.fit_vocabulary(df, numeric=["x0", "x1"], categorical=["cat"])
-    grown = fit_trees(df.withColumn(TREE, F.lit(0)), ["x0", "x1"], ["cat"], vocab)[0]
+    grown = fit_trees(df.withColumn(TREE, F.lit(0)), ["x0", "x1"], ["cat"], vocab, driver_histogram_rows=driver_rows)[0]
     cats = sorted(set(cat))
     names = ["x0", "x1"] + [f"cat_{c}" for c in cats]
     x = np.column_stack([x0, x1] + [(cat == c).astype(float) for c in cats])
@@ -141,3 +142,20 @@ def test_depth_limit(spark, sf_small, depth):
     leaves = [n for n in grown.nodes.values() if n.feature is None]
     assert sum(n.n_rows for n in leaves) == grown.nodes[""].n_rows
     assert all(n.n_rows >= presets.MIN_SAMPLES_LEAF for n in leaves)
+
+
+def test_joint_fold_training_equals_separate_fits(spark, sf_small, scratch):
+    from tributary.operators.tree_training import node_table as table
+    from tributary.plans.model_jobs import ModellingStudy
+
+    st = ModellingStudy(spark, sf_small, scratch)
+    joint = st.full_models
+    for fold in (0, 3):
+        rows = st.folds.where(F.col("fold") != fold).drop("fold").withColumn(TREE, F.lit(7))
+        alone = fit_trees(rows, presets.NUMERIC_FEATURES, presets.CATEGORICAL_FEATURES, st.vocabulary)[7]
+        from tributary.operators.tree_training import to_model
+
+        a = to_model(alone)
+        b = joint[st.fold_key("full", fold)]
+        assert {n.path: (n.feature, n.threshold, n.n_rows, n.values) for n in a.nodes.values()} == \
+               {n.path: (n.feature, n.threshold, n.n_rows, n.values) for n in b.nodes.values()}

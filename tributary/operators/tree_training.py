@@ -122,6 +122,7 @@ def fit_trees(
     max_depth: int = presets.MAX_DEPTH,
     min_leaf: int = presets.MIN_SAMPLES_LEAF,
     balanced: bool = True,
+    driver_histogram_rows: int = 2_000_000,
 ) -> dict[int, GrownTree]:
     """Grows one tree per distinct ``_tree`` key of ``train``.
 
@@ -131,6 +132,11 @@ def fit_trees(
     feature positions (fit_vocabulary's columns); ``allowed`` optionally
     limits each tree to a set of feature names.  With ``balanced=False``
     every row weighs 1.
+
+    A level's histogram (class counts per node, feature and value) is
+    aggregate state, usually far smaller than the rows.  When it has at most
+    ``driver_histogram_rows`` rows it is collected and the split search runs
+    in pandas; beyond that the search runs as Spark windows and aggregates.
     """
     spark = train.sparkSession
     numeric = list(numeric)
@@ -177,34 +183,25 @@ def fit_trees(
             break
         routed = base.withColumn("_node", F.expr(route_sql(trees, active))).where(F.col("_node").isNotNull())
         searching = depth < max_depth
-        # Read by three branches below; kept so the level scans its rows once.
-        # Lost blocks are recomputed from the materialised rows.
-        hist = _histogram(routed, numeric, categorical, label, with_values=searching).persist(StorageLevel.MEMORY_AND_DISK)
-        totals = hist.where(F.col("kind") == KIND_TOTAL).select(
-            TREE, "_node", *[F.col(f"c{c}").alias(f"t{c}") for c in CLASSES])
-        if searching:
-            # One row per active node: a bounded broadcast.
-            node_totals = F.broadcast(totals)
-            candidates = _numeric_candidates(hist, node_totals)
-            if categorical:
-                candidates = candidates.unionByName(_category_candidates(hist, node_totals, vocab_ind))
-            if restricted:
-                free = candidates.where(~F.col(TREE).isin(restricted))
-                limited = candidates.where(F.col(TREE).isin(restricted)).join(allowed, [TREE, "feature"], "left_semi")
-                candidates = free.unionByName(limited)
-            n_left = sum(F.col(f"l{c}") for c in CLASSES)
-            n_right = sum(F.col(f"r{c}") for c in CLASSES)
-            candidates = candidates.where((n_left >= min_leaf) & (n_right >= min_leaf))
-            scored = _gain(candidates.join(weight_df, TREE))
-            # Largest rounded decrease, then lowest position, then lowest threshold.
-            order = F.struct(F.col("gain_key"), -F.col("feature_pos"), -F.col("threshold"))
-            pick = F.struct("feature_pos", "feature", "source_column", "category", "threshold")
-            best = scored.groupBy(TREE, "_node").agg(F.max_by(pick, order).alias("b"))
-            level = totals.join(best, [TREE, "_node"], "left").select(TREE, "_node", *[f"t{c}" for c in CLASSES], "b")
+        hist = _histogram(routed, numeric, categorical, label, with_values=searching)
+        if searching and categorical:
+            hist = _with_indicator_names(hist, vocab_ind)
+        else:
+            hist = hist.withColumn("source_column", F.lit(None).cast("string"))
+        if searching and restricted:
+            free = hist.where(~F.col(TREE).isin(restricted) | (F.col("kind") == KIND_TOTAL))
+            limited = hist.where(F.col(TREE).isin(restricted) & (F.col("kind") != KIND_TOTAL)) \
+                .join(allowed, [TREE, "feature"], "left_semi")
+            hist = free.unionByName(limited)
+        # Read again below when it is too big to collect; lost blocks are
+        # recomputed from the materialised rows.
+        hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
+        local = hist.limit(driver_histogram_rows + 1).collect() if searching else \
+            hist.where(F.col("kind") == KIND_TOTAL).collect()
+        if not searching or len(local) <= driver_histogram_rows:
+            rows = _search_locally([r.asDict() for r in local], trees, min_leaf)
         else:
-            level = totals.withColumn("b", F.lit(None))
-        # The only collect of the level: counts and best split per active node.
-        rows = level.collect()
+            rows = [r.asDict(recursive=True) for r in _search_distributed(hist, weight_df, min_leaf).collect()]
         hist.unpersist()
         splittable: dict[int, set[str]] = {}
         for r in rows:
@@ -220,8 +217,8 @@ def fit_trees(
                     node.done = True
                 else:
                     splittable.setdefault(k, set()).add(p)
-        best = [dict(b.asDict(), **{TREE: r[TREE], "_node": r["_node"]}) for r in rows
-                if r["b"] is not None and r["_node"] in splittable.get(r[TREE], set()) for b in [r["b"]]]
+        best = [dict(r["b"], **{TREE: r[TREE], "_node": r["_node"]}) for r in rows
+                if r["b"] is not None and r["_node"] in splittable.get(r[TREE], set())]
         chosen = {(r[TREE], r["_node"]): r for r in best}
         for k, paths in splittable.items():
             t = trees[k]
@@ -303,11 +300,10 @@ def _numeric_candidates(hist: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def _category_candidates(hist: DataFrame, totals: DataFrame, vocab: DataFrame) -> DataFrame:
+def _category_candidates(hist: DataFrame, totals: DataFrame) -> DataFrame:
     """Indicator candidates: the rows of one category (right) against the rest (left)."""
-    per_cat = hist.where(F.col("kind") == KIND_CATEGORY).select(
-        TREE, "_node", F.col("feature").alias("source_column"), "category", *[f"c{c}" for c in CLASSES])
-    joined = per_cat.join(vocab, ["source_column", "category"]).join(totals, [TREE, "_node"])
+    per_cat = hist.where(F.col("kind") == KIND_CATEGORY)
+    joined = per_cat.join(totals, [TREE, "_node"])
     return joined.select(
         TREE, "_node", F.col("feature_pos").cast("int"), "feature", "source_column", "category",
         F.lit(0.5).alias("threshold"),
@@ -316,6 +312,99 @@ def _category_candidates(hist: DataFrame, totals: DataFrame, vocab: DataFrame) -
     )
 
 
+def _with_indicator_names(hist: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Category rows get their indicator's name and position from the vocabulary."""
+    cats = hist.where(F.col("kind") == KIND_CATEGORY).drop("feature_pos").withColumnRenamed("feature", "source_column") \
+        .join(vocab, ["source_column", "category"]) \
+        .select(TREE, "_node", "kind", F.col("feature_pos").cast("int"), "feature", "source_column", "category",
+                "value", *[f"c{c}" for c in CLASSES])
+    rest = hist.where(F.col("kind") != KIND_CATEGORY).withColumn("source_column", F.lit(None).cast("string")) \
+        .select(TREE, "_node", "kind", F.col("feature_pos").cast("int"), "feature", "source_column", "category",
+                "value", *[f"c{c}" for c in CLASSES])
+    return rest.unionByName(cats)
+
+
+def _round12(x: float) -> float:
+    """Rounds like Spark's ``round(x, 12)`` (half up on the decimal form)."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return float(Decimal(repr(float(x))).quantize(Decimal("1e-12"), rounding=ROUND_HALF_UP))
+
+
+def _search_locally(hist_rows: list[dict], trees: dict[int, GrownTree], min_leaf: int) -> list[dict]:
+    """Node totals and the best split per node from a collected histogram."""
+    import numpy as np
+    import pandas as pd
+
+    cols = [TREE, "_node", "kind", "feature_pos", "feature", "source_column", "category", "value", "c0", "c1", "c2"]
+    pdf = pd.DataFrame([tuple(r.get(c) for c in cols) for r in hist_rows], columns=cols)
+    totals = pdf[pdf.kind == KIND_TOTAL][[TREE, "_node", "c0", "c1", "c2"]].rename(
+        columns={"c0": "t0", "c1": "t1", "c2": "t2"})
+    out = {(r[TREE], r["_node"]): {TREE: r[TREE], "_node": r["_node"], "t0": int(r.t0), "t1": int(r.t1),
+                                   "t2": int(r.t2), "b": None} for _, r in totals.iterrows()}
+    parts = []
+    num = pdf[pdf.kind == KIND_NUMERIC].sort_values([TREE, "_node", "feature_pos", "value"])
+    if len(num):
+        g = num.groupby([TREE, "_node", "feature_pos"], sort=False)
+        left = g[["c0", "c1", "c2"]].cumsum()
+        num = num.assign(l0=left.c0, l1=left.c1, l2=left.c2, next_value=g["value"].shift(-1))
+        num = num[num.next_value.notna()].merge(totals, on=[TREE, "_node"])
+        mid = (num.value + num.next_value) / 2.0
+        bad = (mid == num.next_value) | ~np.isfinite(mid)
+        num = num.assign(threshold=np.where(bad, num.value, mid),
+                         r0=num.t0 - num.l0, r1=num.t1 - num.l1, r2=num.t2 - num.l2)
+        parts.append(num)
+    cat = pdf[pdf.kind == KIND_CATEGORY]
+    if len(cat):
+        cat = cat.merge(totals, on=[TREE, "_node"])
+        cat = cat.assign(threshold=0.5, l0=cat.t0 - cat.c0, l1=cat.t1 - cat.c1, l2=cat.t2 - cat.c2,
+                         r0=cat.c0, r1=cat.c1, r2=cat.c2)
+        parts.append(cat)
+    if parts:
+        cand = pd.concat(parts, ignore_index=True)
+        nl = cand.l0 + cand.l1 + cand.l2
+        nr = cand.r0 + cand.r1 + cand.r2
+        cand = cand[(nl >= min_leaf) & (nr >= min_leaf)].copy()
+        if len(cand):
+            w = {c: cand[TREE].map(lambda k, c=c: trees[k].weights.get(c, 0.0)).astype(float) for c in CLASSES}
+            wl = [w[c] * cand[f"l{c}"] for c in CLASSES]
+            wr = [w[c] * cand[f"r{c}"] for c in CLASSES]
+            wn = [a + b for a, b in zip(wl, wr)]
+
+            def sq_over(p):
+                t = p[0] + p[1] + p[2]
+                sq = p[0] * p[0] + p[1] * p[1] + p[2] * p[2]
+                return np.where(t > 0, sq / t.where(t > 0, 1.0), 0.0)
+
+            cand["gain_key"] = [_round12(x) for x in (sq_over(wl) + sq_over(wr) - sq_over(wn))]
+            cand = cand.sort_values([TREE, "_node", "gain_key", "feature_pos", "threshold"],
+                                    ascending=[True, True, False, True, True])
+            for _, r in cand.drop_duplicates([TREE, "_node"]).iterrows():
+                out[(r[TREE], r["_node"])]["b"] = {
+                    "feature_pos": int(r.feature_pos), "feature": r.feature,
+                    "source_column": None if pd.isna(r.source_column) else r.source_column,
+                    "category": None if pd.isna(r.category) else r.category, "threshold": float(r.threshold)}
+    return list(out.values())
+
+
+def _search_distributed(hist: DataFrame, weight_df: DataFrame, min_leaf: int) -> DataFrame:
+    """The same search as Spark windows and aggregates, for histograms too big to collect."""
+    totals = hist.where(F.col("kind") == KIND_TOTAL).select(
+        TREE, "_node", *[F.col(f"c{c}").alias(f"t{c}") for c in CLASSES])
+    # One row per active node: a bounded broadcast.
+    node_totals = F.broadcast(totals)
+    candidates = _numeric_candidates(hist, node_totals).unionByName(_category_candidates(hist, node_totals))
+    n_left = sum(F.col(f"l{c}") for c in CLASSES)
+    n_right = sum(F.col(f"r{c}") for c in CLASSES)
+    candidates = candidates.where((n_left >= min_leaf) & (n_right >= min_leaf))
+    scored = _gain(candidates.join(weight_df, TREE))
+    # Largest rounded decrease, then lowest position, then lowest threshold.
+    order = F.struct(F.col("gain_key"), -F.col("feature_pos"), -F.col("threshold"))
+    pick = F.struct("feature_pos", "feature", "source_column", "category", "threshold")
+    best = scored.groupBy(TREE, "_node").agg(F.max_by(pick, order).alias("b"))
+    return totals.join(best, [TREE, "_node"], "left").select(TREE, "_node", *[f"t{c}" for c in CLASSES], "b")
+
+
 def node_table(tree: GrownTree) -> list[tuple]:
     """(path, depth, feature, threshold, n_rows, cover, proba_0..2) per node."""
     out = []

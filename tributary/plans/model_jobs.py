@@ -76,16 +76,43 @@ class ModellingStudy:
         return sorted(int(r[0]) for r in self.train.select(LABEL).distinct().collect())
 
     # -- trees -------------------------------------------------------------
+    # Tree keys: the final tree of a variant and its fold trees train together,
+    # so they share every level's queries.
+    FINAL = {"full": 1000, "reduced": 1001}
+
+    def fold_key(self, variant: str, fold: int) -> int:
+        return (0 if variant == "full" else 100) + fold
+
+    def _training_rows(self, variant: str) -> DataFrame:
+        final = self.train.withColumn(TREE, F.lit(self.FINAL[variant]))
+        keys = F.array(*[F.when(F.col("fold") != f, F.lit(self.fold_key(variant, f))) for f in range(self.n_folds)])
+        per_fold = self.folds.withColumn(TREE, F.explode(F.filter(keys, lambda x: x.isNotNull()))).drop("fold")
+        return final.unionByName(per_fold)
+
     def _fit(self, rows: DataFrame, allowed: DataFrame | None = None) -> dict[int, TreeModel]:
         grown = fit_trees(rows, presets.NUMERIC_FEATURES, presets.CATEGORICAL_FEATURES, self.vocabulary,
                           allowed=allowed)
-        self._grown = getattr(self, "_grown", {})
-        self._grown.update(grown)
         return {k: to_model(t) for k, t in grown.items()}
 
     @cached_property
+    def full_models(self) -> dict[int, TreeModel]:
+        return self._fit(self._training_rows("full"))
+
+    @cached_property
+    def reduced_models(self) -> dict[int, TreeModel]:
+        keys = [self.FINAL["reduced"]] + [self.fold_key("reduced", f) for f in range(self.n_folds)]
+        return self._fit(self._training_rows("reduced"), allowed=self._reduced_pairs(keys))
+
+    def models(self, variant: str) -> dict[int, TreeModel]:
+        return self.full_models if variant == "full" else self.reduced_models
+
+    @property
     def full_tree(self) -> TreeModel:
-        return self._fit(self.train.withColumn(TREE, F.lit(0)))[0]
+        return self.full_models[self.FINAL["full"]]
+
+    @property
+    def reduced_tree(self) -> TreeModel:
+        return self.reduced_models[self.FINAL["reduced"]]
 
     @cached_property
     def importance(self) -> DataFrame:
@@ -96,12 +123,10 @@ class ModellingStudy:
         return materialize(shap.prune(imp, keys=()).select("feature", "feature_pos", "mean_abs_shap", "rank", "kept"),
                            "study_importance")
 
-    def kept_features(self, key: int) -> DataFrame:
-        return self.importance.where(F.col("kept")).select(F.lit(key).alias(TREE), "feature")
-
-    @cached_property
-    def reduced_tree(self) -> TreeModel:
-        return self._fit(self.train.withColumn(TREE, F.lit(1)), allowed=self.kept_features(1))[1]
+    def _reduced_pairs(self, tree_keys: list[int]) -> DataFrame:
+        """(tree key, kept feature) for each reduced tree: keys times the kept list."""
+        kept = self.importance.where(F.col("kept")).select("feature")
+        return kept.select(F.explode(F.array(*[F.lit(k) for k in tree_keys])).alias(TREE), "feature")
 
     # -- scoring and reports -----------------------------------------------
     def predictions(self, tree: TreeModel) -> DataFrame:
@@ -134,33 +159,22 @@ class ModellingStudy:
     # -- cross-validation --------------------------------------------------
     def cross_validation(self, variants: tuple[str, ...] = VARIANTS) -> DataFrame:
         """(variant, fold, metric, value) on held-out folds, every step refit per fold."""
-        k = self.n_folds
-        keys = {(v, f): i * 100 + f for i, v in enumerate(VARIANTS) for f in range(k) if v in variants}
-        folds = self.folds
-        train_keys = F.array(*[
-            F.when(F.col("fold") != f, F.lit(key)) for (v, f), key in keys.items()
-        ])
-        rows = folds.withColumn(TREE, F.explode(F.filter(train_keys, lambda x: x.isNotNull())))
-        allowed = None
-        if "reduced" in variants:
-            allowed = self._reduced_pairs([key for (v, f), key in keys.items() if v == "reduced"])
-        models = self._fit(rows, allowed=allowed)
-        held_key = F.array(*[
-            F.when(F.col("fold") == f, F.lit(key)) for (v, f), key in keys.items()
-        ])
-        held = folds.withColumn(TREE, F.explode(F.filter(held_key, lambda x: x.isNotNull())))
+        models: dict[int, TreeModel] = {}
+        names = []
+        for v in variants:
+            for f in range(self.n_folds):
+                key = self.fold_key(v, f)
+                models[key] = self.models(v)[key]
+                names.append((key, v, f))
+        held_key = F.array(*[F.when(F.col("fold") == f, F.lit(key)) for key, v, f in names])
+        held = self.folds.withColumn(TREE, F.explode(F.filter(held_key, lambda x: x.isNotNull())))
         scored = score_keyed(held, models, TREE, value_of=_value, keep=[presets.SAMPLE_KEY, LABEL])
-        names = self.spark.createDataFrame([(key, v, f) for (v, f), key in keys.items()],
-                                           f"{TREE} int, variant string, fold int")
-        scored = scored.withColumnRenamed(LABEL, "y_true").join(F.broadcast(names), TREE)
+        labels = self.spark.createDataFrame(names, f"{TREE} int, variant string, fold int")
+        # One row per fold tree: a bounded broadcast.
+        scored = scored.withColumnRenamed(LABEL, "y_true").join(F.broadcast(labels), TREE)
         per_fold = metrics.all_metrics(scored, ["variant", "fold"])
         return metrics.metric_long(per_fold, ["variant", "fold"])
 
-    def _reduced_pairs(self, tree_keys: list[int]) -> DataFrame:
-        """(tree key, kept feature) for each reduced tree: keys times the kept list."""
-        kept = self.importance.where(F.col("kept")).select("feature")
-        return kept.select(F.explode(F.array(*[F.lit(k) for k in tree_keys])).alias(TREE), "feature")
-
     def cv_report(self, variants: tuple[str, ...] = VARIANTS) -> DataFrame:
         long = self.report("cross_validation", self.cross_validation(variants))
         self.report("cross_validation_summary", metrics.cv_summary(long, ["variant"]))
