@@ -72,4 +72,4 @@ def reading(name: str, below_detection: dict[str, float] | None = None) -> Colum
     subs = presets.BELOW_DETECTION_VALUES if below_detection is None else below_detection
     if name in presets.TEXT_READINGS:
         return parse_reading(name, subs.get(name))
-    return nan_to_null(F.col(name).cast("double"))
+    return nan_to_null(F.col(name).try_cast("double"))

@@ -118,7 +118,7 @@ def _compile(tree: TreeModel, flags: dict[tuple[int, int], str], class_index: in
         bits = [[(flags[(tree.model_id, p.node_id)], left) for p, left in lt.steps if p.feature == f]
                 for f in lt.features]
         leaves.append((bits, {f: np.asarray(v, dtype=np.float64) for f, v in lt.contributions.items()}))
-    return (tree.model_id, tree.used_features(), leaves)
+    return (tree.model_id, tree.used_features(), leaves, tree.reported_features())
 
 
 def _batch_explainer():
@@ -129,7 +129,7 @@ def _batch_explainer():
     """
 
     def batch_shap(pdf, compiled):
-        _, used, leaves = compiled
+        _, used, leaves, _ = compiled
         n = len(pdf)
         acc = {f: np.zeros(n) for f in used}
         flag_cache = {}
@@ -158,7 +158,7 @@ def _prepared(rows: DataFrame, trees: list[TreeModel], value_of: Callable[[str],
 
         extra = []
         for t in trees:
-            for i, f in enumerate(t.used_features()):
+            for i, f in enumerate(t.reported_features()):
                 name = f"_value_{t.model_id}_{i}"
                 value_cols[(t.model_id, f)] = name
                 extra.append(f"CAST({t.features[f].value_sql()} AS DOUBLE) AS {sql_col(name)}")
@@ -184,7 +184,7 @@ def tree_shap(rows: DataFrame, trees: Iterable[TreeModel], class_index: int = 2,
             parts = []
             for ct in compiled:
                 acc = batch_shap(pdf, ct)
-                for f in ct[1]:
+                for f in ct[3]:
                     part = {"model_id": np.full(len(ids), ct[0], dtype=np.int64), key: ids,
                             "feature": f, "shap": acc[f]}
                     if with_values:
@@ -213,7 +213,7 @@ def tree_shap_sums(rows: DataFrame, trees: Iterable[TreeModel], class_index: int
             out = []
             for ct in compiled:
                 acc = batch_shap(pdf, ct)
-                for f in ct[1]:
+                for f in ct[3]:
                     out.append((ct[0], f, float(np.abs(acc[f]).sum()), len(pdf)))
             if out:
                 yield pd.DataFrame(out, columns=["model_id", "feature", "sum_abs_shap", "n_rows"])

@@ -134,9 +134,10 @@ def fit_trees(
     every row weighs 1.
 
     A level's histogram (class counts per node, feature and value) is
-    aggregate state, usually far smaller than the rows.  When it has at most
-    ``driver_histogram_rows`` rows it is collected and the split search runs
-    in pandas; beyond that the search runs as Spark windows and aggregates.
+    aggregate state, usually far smaller than the rows.  When its size bound
+    (active nodes times distinct feature values) is at most
+    ``driver_histogram_rows`` it is collected and the split search runs in
+    pandas; beyond that the search runs as Spark windows and aggregates.
     """
     spark = train.sparkSession
     numeric = list(numeric)
@@ -175,6 +176,12 @@ def fit_trees(
     vocab_ind = vocabulary.where(F.col("category").isNotNull()).select(
         "source_column", "category", "feature", "feature_pos")
 
+    # A node's histogram has at most one row per distinct value of each
+    # feature plus its total: this bounds every level's histogram before it
+    # is computed.
+    distinct = base.agg(*[F.count_distinct(F.col(c)).alias(c) for c in [*numeric, *categorical]]).first()
+    rows_per_node = 1 + sum(int(distinct[c] or 0) for c in [*numeric, *categorical])
+
     for t in trees.values():
         t.nodes[""] = GrownNode("", 0)
     for depth in range(max_depth + 1):
@@ -189,20 +196,19 @@ def fit_trees(
         else:
             hist = hist.withColumn("source_column", F.lit(None).cast("string"))
         if searching and restricted:
-            free = hist.where(~F.col(TREE).isin(restricted) | (F.col("kind") == KIND_TOTAL))
-            limited = hist.where(F.col(TREE).isin(restricted) & (F.col("kind") != KIND_TOTAL)) \
-                .join(allowed, [TREE, "feature"], "left_semi")
-            hist = free.unionByName(limited)
-        # Read again below when it is too big to collect; lost blocks are
-        # recomputed from the materialised rows.
-        hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
-        local = hist.limit(driver_histogram_rows + 1).collect() if searching else \
-            hist.where(F.col("kind") == KIND_TOTAL).collect()
-        if not searching or len(local) <= driver_histogram_rows:
-            rows = _search_locally([r.asDict() for r in local], trees, min_leaf)
+            marks = allowed.withColumn("_allowed", F.lit(True))
+            hist = hist.join(marks, [TREE, "feature"], "left").where(
+                (F.col("kind") == KIND_TOTAL) | ~F.col(TREE).isin(restricted) | F.col("_allowed").isNotNull()
+            ).drop("_allowed")
+        bound = rows_per_node * sum(len(a) for a in active.values())
+        if not searching or bound <= driver_histogram_rows:
+            rows = _search_locally([r.asDict() for r in hist.collect()], trees, min_leaf)
         else:
+            # Read by several branches; lost blocks are recomputed from the
+            # materialised rows.
+            hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
             rows = [r.asDict(recursive=True) for r in _search_distributed(hist, weight_df, min_leaf).collect()]
-        hist.unpersist()
+            hist.unpersist()
         splittable: dict[int, set[str]] = {}
         for r in rows:
             node = trees[r[TREE]].nodes[r["_node"]]
@@ -313,15 +319,22 @@ def _category_candidates(hist: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def _with_indicator_names(hist: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Category rows get their indicator's name and position from the vocabulary."""
-    cats = hist.where(F.col("kind") == KIND_CATEGORY).drop("feature_pos").withColumnRenamed("feature", "source_column") \
-        .join(vocab, ["source_column", "category"]) \
-        .select(TREE, "_node", "kind", F.col("feature_pos").cast("int"), "feature", "source_column", "category",
-                "value", *[f"c{c}" for c in CLASSES])
-    rest = hist.where(F.col("kind") != KIND_CATEGORY).withColumn("source_column", F.lit(None).cast("string")) \
-        .select(TREE, "_node", "kind", F.col("feature_pos").cast("int"), "feature", "source_column", "category",
-                "value", *[f"c{c}" for c in CLASSES])
-    return rest.unionByName(cats)
+    """Category rows get their indicator's name and position from the vocabulary.
+
+    A left join keeps the other rows as they are, so the histogram is read
+    in one branch.
+    """
+    v = vocab.select(F.col("source_column").alias("_src"), F.col("category").alias("_cat"),
+                     F.col("feature").alias("_ind"), F.col("feature_pos").cast("int").alias("_pos"))
+    is_cat = F.col("kind") == KIND_CATEGORY
+    joined = hist.join(v, is_cat & (F.col("feature") == F.col("_src")) & (F.col("category") == F.col("_cat")), "left")
+    return joined.where(~is_cat | F.col("_ind").isNotNull()).select(
+        TREE, "_node", "kind",
+        F.when(is_cat, F.col("_pos")).otherwise(F.col("feature_pos")).cast("int").alias("feature_pos"),
+        F.when(is_cat, F.col("_ind")).otherwise(F.col("feature")).alias("feature"),
+        F.when(is_cat, F.col("feature")).alias("source_column"),
+        "category", "value", *[f"c{c}" for c in CLASSES],
+    )
 
 
 def _round12(x: float) -> float:

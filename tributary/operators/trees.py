@@ -19,9 +19,14 @@ from tributary.functions.readings import reading
 
 N_CLASSES = 3
 
+# Name given to a saved split node that has no feature: no row meets its test.
+UNNAMED_SPLIT = "\u0000unnamed split "
 
-def sql_double(x: float) -> str:
+
+def sql_double(x: float | None) -> str:
     """A double literal in Spark SQL text."""
+    if x is None:
+        return "CAST(NULL AS DOUBLE)"
     x = float(x)
     if x != x:
         return "CAST('NaN' AS DOUBLE)"
@@ -46,12 +51,14 @@ class FeatureSpec:
 
     feature_pos: int
     feature: str
-    source_column: str
+    source_column: str | None
     category: str | None = None
     impute_value: float | None = None
 
     def value_sql(self) -> str:
         """SQL text of the value over a frame whose numeric sources are doubles."""
+        if self.source_column is None:
+            return "CAST(NULL AS DOUBLE)"
         src = sql_col(self.source_column)
         if self.category is not None:
             return f"(CASE WHEN {src} = {sql_string(self.category)} THEN 1.0D ELSE 0.0D END)"
@@ -60,6 +67,8 @@ class FeatureSpec:
         return src
 
     def value(self, value_of: Callable[[str], Column] = reading) -> Column:
+        if self.source_column is None:
+            return F.lit(None).cast("double")
         if self.category is not None:
             return F.when(F.col(self.source_column) == F.lit(self.category), F.lit(1.0)).otherwise(F.lit(0.0))
         v = value_of(self.source_column)
@@ -107,6 +116,10 @@ class TreeModel:
         used = {n.feature for n in self.nodes.values() if not n.is_leaf}
         return sorted(used, key=lambda f: (self.features[f].feature_pos, f))
 
+    def reported_features(self) -> list[str]:
+        """Tested features that have a name (splits without one are internal)."""
+        return [f for f in self.used_features() if not f.startswith(UNNAMED_SPLIT)]
+
 
 def predicted_class(values: Sequence[float]) -> tuple[int, float]:
     """The most probable class (lowest code on ties) and its probability."""
@@ -123,8 +136,10 @@ def feature_frame(rows: DataFrame, trees: Iterable[TreeModel], value_of: Callabl
 
     Parsing happens once per row here, not once per tree node.
     """
-    numeric = sorted({f.source_column for t in trees for f in t.features.values() if f.category is None})
-    categorical = sorted({f.source_column for t in trees for f in t.features.values() if f.category is not None})
+    numeric = sorted({f.source_column for t in trees for f in t.features.values()
+                      if f.category is None and f.source_column is not None})
+    categorical = sorted({f.source_column for t in trees for f in t.features.values()
+                          if f.category is not None and f.source_column is not None})
     cols = [F.col(c) for c in keep]
     cols += [value_of(c).cast("double").alias(c) for c in numeric if c not in keep]
     cols += [F.col(c) for c in categorical if c not in keep and c not in numeric]
@@ -246,7 +261,20 @@ def load_saved_trees(tree_nodes: DataFrame, model_features: DataFrame) -> list[T
         )
     if len(nodes) > MAX_SAVED_MODELS or any(len(v) > MAX_NODES_PER_MODEL for v in nodes.values()):
         raise ValueError("too many saved models or nodes per model")
-    return [TreeModel(m, nodes[m], feats.get(m, {})) for m in sorted(nodes)]
+    models = []
+    for m in sorted(nodes):
+        specs = dict(feats.get(m, {}))
+        for n in nodes[m].values():
+            if n.is_leaf:
+                continue
+            if n.feature is None:
+                # A split without a feature: its test is never true.
+                n.feature = f"{UNNAMED_SPLIT}{n.node_id}"
+            if n.feature not in specs:
+                # A feature missing from the feature list has no value.
+                specs[n.feature] = FeatureSpec(10 ** 9, n.feature, None)
+        models.append(TreeModel(m, nodes[m], specs))
+    return models
 
 
 def leaf_table(spark, trees: Iterable[TreeModel]) -> DataFrame:

@@ -22,7 +22,7 @@ def saved_trees(spark: SparkSession, base_dir: str) -> list[TreeModel]:
 
 
 def _current_for(spark: SparkSession, base_dir: str, trees: list[TreeModel], labelled: bool) -> DataFrame:
-    sources = sorted({f.source_column for t in trees for f in t.features.values()})
+    sources = sorted({f.source_column for t in trees for f in t.features.values() if f.source_column is not None})
     cols = list(dict.fromkeys([*sources, *(presets.LABEL_INPUTS if labelled else ())]))
     cur = current_samples(spark, base_dir, cols)
     if labelled:
