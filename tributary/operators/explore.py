@@ -289,19 +289,25 @@ def scatter_points(labelled: DataFrame, x: str = "do_min", y: str = "temp_max")
     return labelled.select(presets.SAMPLE_KEY, x, y, LABEL).where(F.col(x).isNotNull() & F.col(y).isNotNull())
 
 
-def sampled_points(points: DataFrame, per_class: int = 2000, seed: int = presets.SEED) -> DataFrame:
+def sampled_points(points: DataFrame, per_class: int = 2000, seed: int = presets.SEED,
+                   salts: int = 64) -> DataFrame:
     """At most ``per_class`` points per class, uniformly by a seeded hash of sample_id.
 
-    Keeping the lowest hashes is a top-k per class; Spark keeps each task's
-    top-k before the shuffle, so a class with most of the rows moves only
-    ``per_class`` rows per task.
+    Keeping the lowest hashes is a top-k per class.  A class may hold most
+    rows, so the top-k is first taken within (class, salt) groups, spread
+    over many tasks, and then once more per class over at most
+    ``salts * per_class`` survivors.
     """
     from pyspark.sql import Window
 
-    h = F.xxhash64(F.lit(seed), F.col(presets.SAMPLE_KEY))
-    w = Window.partitionBy(LABEL).orderBy(h, F.col(presets.SAMPLE_KEY))
+    key = presets.SAMPLE_KEY
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    hashed = points.withColumn("_h", h).withColumn("_salt", F.pmod(F.xxhash64(F.lit(seed + 1), F.col(key)), F.lit(salts)))
+    first = Window.partitionBy(LABEL, "_salt").orderBy("_h", key)
+    survivors = hashed.withColumn("_pick", F.row_number().over(first)).where(F.col("_pick") <= per_class)
+    final = Window.partitionBy(LABEL).orderBy("_h", key)
     return (
-        points.withColumn("_pick", F.row_number().over(w))
+        survivors.withColumn("_pick", F.row_number().over(final))
         .where(F.col("_pick") <= per_class)
-        .drop("_pick")
+        .drop("_pick", "_h", "_salt")
     )

@@ -127,15 +127,18 @@ def impute(cleaned: DataFrame, medians: dict[str, float],
 def class_weights(labelled: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Balanced weights ``N / (k * n_c)`` per class (and per group of ``keys``).
 
-    The totals are window sums over the class-count table, which has one row
-    per group and class.
+    Totals come from the class-count table (one row per group and class):
+    a window per group, or scalar subqueries without groups.
     """
     from pyspark.sql import Window
 
     counts = labelled.groupBy(*keys, LABEL).agg(F.count(F.lit(1)).alias("n_rows"))
-    w = Window.partitionBy(*keys)
+    if keys:
+        w = Window.partitionBy(*keys)
+        total, k = F.sum("n_rows").over(w), F.count(F.lit(1)).over(w)
+    else:
+        total, k = counts.agg(F.sum("n_rows")).scalar(), counts.agg(F.count(F.lit(1))).scalar()
     return counts.select(
         *keys, F.col(LABEL).cast("int"), F.col("n_rows").cast("long"),
-        (F.sum("n_rows").over(w).cast("double")
-         / (F.count(F.lit(1)).over(w).cast("double") * F.col("n_rows").cast("double"))).alias("weight"),
+        (total.cast("double") / (k.cast("double") * F.col("n_rows").cast("double"))).alias("weight"),
     )
