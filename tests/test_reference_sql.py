@@ -9,6 +9,7 @@ from tributary.plans import exploration_jobs as ex
 from tributary.plans import feature_jobs as fe
 from tributary.plans import run_jobs as ru
 from tributary.plans import sample_jobs as sa
+from tributary.plans import saved_tree_jobs as st
 
 CASES = [
     ("parse_readings", sa.parse_readings, sa.PARSED_READINGS_SQL, ["sample_id"]),
@@ -51,6 +52,9 @@ CASES = [
     ("variant_comparison", ru.variant_comparison, ru.VARIANT_COMPARISON_SQL, ["model_name", "variant"]),
     ("error_rate_by_body_type", ru.error_rate_by_body_type, ru.ERROR_RATE_BY_BODY_TYPE_SQL, ["run_id", "water_body_type"]),
     ("export_run_predictions", ru.export_run_predictions, ru.EXPORTED_PREDICTIONS_SQL, ["run_id", "sample_id"]),
+    ("score_given_trees", st.score_given_trees, st.SAVED_TREE_SCORES_SQL, ["model_id", "sample_id"]),
+    ("leaf_occupancy", st.leaf_occupancy, st.LEAF_OCCUPANCY_SQL, ["model_id", "leaf_id"]),
+    ("evaluate_given_trees", st.evaluate_given_trees, st.SAVED_TREE_GRADES_SQL, ["model_id"]),
 ]
 
 
@@ -60,3 +64,4 @@ def test_job_matches_reference_sql(spark, request, folder, name, job, sql, key):
     base = request.getfixturevalue(folder)
     expected = duck(sql, base)
     assert_same_rows(job(spark, base), expected, key, rel=1e-9, abs_tol=1e-9)
+

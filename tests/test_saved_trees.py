@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.operators import shap
-from tributary.operators.trees import FeatureSpec, TreeModel, TreeNode
+from tributary.operators.trees import NUMERIC_PREFIX, FeatureSpec, TreeModel, TreeNode
 from tributary.plans import saved_tree_jobs
 
 
@@ -84,7 +84,7 @@ def _feature_values(tree: TreeModel, raw: dict) -> dict:
         elif spec.category is not None:
             x[name] = 1.0 if raw.get(spec.source_column) == spec.category else 0.0
         else:
-            v = raw.get(spec.source_column)
+            v = raw.get(NUMERIC_PREFIX + spec.source_column)
             x[name] = spec.impute_value if v is None else v
     return x
 

@@ -12,8 +12,8 @@ from tributary.plans.sqlparts import label_sql
 from tributary.streaming import jobs
 
 
-def _land(spark, sf_small, root, pieces):
-    """Writes the sample rows in load order as separate files, one write per piece."""
+def _pieces(spark, sf_small, pieces):
+    """The sample rows in load order, cut into ``pieces`` chunks."""
     rows = spark.read.parquet(os.path.join(sf_small, "water_samples.parquet"))
     ordered = rows.orderBy("loaded_at", "batch_id", "sample_id").collect()
     size = -(-len(ordered) // pieces)
@@ -22,19 +22,17 @@ def _land(spark, sf_small, root, pieces):
 
 
 def _write(spark, schema, chunk, landing):
+    """Lands one chunk as one new file."""
     spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(landing)
 
 
 @pytest.fixture(scope="module")
 def landed(spark, sf_small):
-    from tributary.session import run_dir
-
-    schema, chunks = _land(spark, sf_small, None, 4)
-    return schema, chunks, run_dir(spark, "test_landing")
+    return _pieces(spark, sf_small, 4)
 
 
 def test_labelled_versions_resume(spark, sf_small, landed, scratch):
-    schema, chunks, _ = landed
+    schema, chunks = landed
     landing = f"{scratch}/landing"
     out = f"{scratch}/labelled"
     for c in chunks[:2]:
@@ -52,7 +50,7 @@ def test_labelled_versions_resume(spark, sf_small, landed, scratch):
 
 
 def test_upsert_matches_current_labels(spark, sf_small, landed, scratch):
-    schema, chunks, _ = landed
+    schema, chunks = landed
     landing = f"{scratch}/landing"
     table = f"{scratch}/current"
     # The newest half first, then the older half: late old versions must not win.
@@ -67,7 +65,7 @@ def test_upsert_matches_current_labels(spark, sf_small, landed, scratch):
 
 
 def test_monthly_counts_match_batch(spark, sf_small, landed, scratch):
-    schema, chunks, _ = landed
+    schema, chunks = landed
     landing = f"{scratch}/landing"
     for c in chunks:
         _write(spark, schema, c, landing)

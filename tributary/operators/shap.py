@@ -154,14 +154,14 @@ def _prepared(rows: DataFrame, trees: list[TreeModel], value_of: Callable[[str],
     frame = feature_frame(rows, trees, value_of, keep)
     value_cols: dict[tuple[int, str], str] = {}
     if with_values:
-        from tributary.operators.trees import sql_col
+        from tributary.operators.trees import NUMERIC_PREFIX, sql_col
 
         extra = []
         for t in trees:
             for i, f in enumerate(t.reported_features()):
                 name = f"_value_{t.model_id}_{i}"
                 value_cols[(t.model_id, f)] = name
-                extra.append(f"CAST({t.features[f].value_sql()} AS DOUBLE) AS {sql_col(name)}")
+                extra.append(f"CAST({t.features[f].value_sql(NUMERIC_PREFIX)} AS DOUBLE) AS {sql_col(name)}")
         frame = frame.selectExpr("*", *extra)
     flagged, names = split_flags(frame, trees, keep + list(value_cols.values()))
     return flagged, names, value_cols

@@ -19,6 +19,10 @@ from tributary.functions.readings import reading
 
 N_CLASSES = 3
 
+# Prefix of the parsed numeric copy of a source column in a feature frame; the
+# raw column stays for indicator tests, as a column may serve as both.
+NUMERIC_PREFIX = "_num_"
+
 # Name given to a saved split node that has no feature: no row meets its test.
 UNNAMED_SPLIT = "\u0000unnamed split "
 
@@ -55,13 +59,14 @@ class FeatureSpec:
     category: str | None = None
     impute_value: float | None = None
 
-    def value_sql(self) -> str:
-        """SQL text of the value over a frame whose numeric sources are doubles."""
+    def value_sql(self, numeric_prefix: str = "") -> str:
+        """SQL text of the value over a frame whose numeric sources are doubles
+        named ``numeric_prefix + source_column``."""
         if self.source_column is None:
             return "CAST(NULL AS DOUBLE)"
-        src = sql_col(self.source_column)
         if self.category is not None:
-            return f"(CASE WHEN {src} = {sql_string(self.category)} THEN 1.0D ELSE 0.0D END)"
+            return f"(CASE WHEN {sql_col(self.source_column)} = {sql_string(self.category)} THEN 1.0D ELSE 0.0D END)"
+        src = sql_col(numeric_prefix + self.source_column)
         if self.impute_value is not None:
             return f"coalesce({src}, {sql_double(self.impute_value)})"
         return src
@@ -132,7 +137,8 @@ def predicted_class(values: Sequence[float]) -> tuple[int, float]:
 
 def feature_frame(rows: DataFrame, trees: Iterable[TreeModel], value_of: Callable[[str], Column] = reading,
                   keep: Sequence[str] = (presets.SAMPLE_KEY,)) -> DataFrame:
-    """``keep`` plus every source column the trees read, numeric ones as doubles.
+    """``keep``, every categorical source as is, and every numeric source as
+    a double named ``NUMERIC_PREFIX + column``.
 
     Parsing happens once per row here, not once per tree node.
     """
@@ -141,8 +147,8 @@ def feature_frame(rows: DataFrame, trees: Iterable[TreeModel], value_of: Callabl
     categorical = sorted({f.source_column for t in trees for f in t.features.values()
                           if f.category is not None and f.source_column is not None})
     cols = [F.col(c) for c in keep]
-    cols += [value_of(c).cast("double").alias(c) for c in numeric if c not in keep]
-    cols += [F.col(c) for c in categorical if c not in keep and c not in numeric]
+    cols += [value_of(c).cast("double").alias(NUMERIC_PREFIX + c) for c in numeric]
+    cols += [F.col(c) for c in categorical if c not in keep]
     return rows.select(*cols)
 
 
@@ -159,7 +165,7 @@ def split_flags(rows: DataFrame, trees: Iterable[TreeModel], keep: Sequence[str]
             if not n.is_leaf:
                 name = f"_split_{t.model_id}_{n.node_id}"
                 names[(t.model_id, n.node_id)] = name
-                x = t.features[n.feature].value_sql()
+                x = t.features[n.feature].value_sql(NUMERIC_PREFIX)
                 exprs.append(f"coalesce({x} <= {sql_double(n.threshold)}, false) AS {sql_col(name)}")
     return rows.selectExpr(*exprs), names
 

@@ -117,10 +117,10 @@ def export_run_predictions(spark: SparkSession, base_dir: str, output_dir: str |
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.
-def _stats_sql(keys: str = "run_id", where: str = "fold IS NULL") -> str:
+def _stats_sql(keys: str = "run_id", where: str = "fold IS NULL", source: str = "predictions") -> str:
     """CTEs t (rows), pairs, st (per class s, p, tp, precision, recall, f1)."""
     return (
-        f"t AS (SELECT * FROM predictions WHERE {where}), "
+        f"t AS (SELECT * FROM {source} WHERE {where}), "
         f"pairs AS (SELECT {keys}, y_true, y_pred, count(*) AS n FROM t GROUP BY ALL), "
         f"u AS (SELECT {keys}, y_true AS cls, n AS s, 0 AS p, CASE WHEN y_true = y_pred THEN n ELSE 0 END AS tp FROM pairs "
         f"UNION ALL SELECT {keys}, y_pred, 0, n, 0 FROM pairs), "
@@ -130,10 +130,11 @@ def _stats_sql(keys: str = "run_id", where: str = "fold IS NULL") -> str:
     )
 
 
-def _metrics_sql(keys: str = "run_id", where: str = "fold IS NULL") -> str:
+def metrics_sql(keys: str = "run_id", where: str = "fold IS NULL", source: str = "predictions",
+                 prefix: str = "WITH") -> str:
     eps = presets.LOG_LOSS_EPS
     return (
-        f"WITH {_stats_sql(keys, where)}, "
+        f"{prefix} {_stats_sql(keys, where, source)}, "
         f"cm AS (SELECT {keys}, sum(s) AS n_rows, sum(tp) / sum(s) AS accuracy, sum(s * prec) / sum(s) AS precision_weighted, "
         f"sum(s * rec) / sum(s) AS recall_weighted, sum(s * f1) / sum(s) AS f1_weighted, "
         f"avg(rec) FILTER (WHERE s > 0) AS balanced_accuracy FROM st GROUP BY ALL), "
@@ -143,11 +144,11 @@ def _metrics_sql(keys: str = "run_id", where: str = "fold IS NULL") -> str:
     )
 
 
-PRECISION_WEIGHTED_SQL = f"{_metrics_sql()} SELECT run_id, precision_weighted FROM m"
-RECALL_WEIGHTED_SQL = f"{_metrics_sql()} SELECT run_id, recall_weighted FROM m"
-F1_WEIGHTED_SQL = f"{_metrics_sql()} SELECT run_id, f1_weighted FROM m"
-BALANCED_ACCURACY_SQL = f"{_metrics_sql()} SELECT run_id, balanced_accuracy FROM m"
-LOG_LOSS_SQL = f"{_metrics_sql()} SELECT run_id, log_loss FROM m"
+PRECISION_WEIGHTED_SQL = f"{metrics_sql()} SELECT run_id, precision_weighted FROM m"
+RECALL_WEIGHTED_SQL = f"{metrics_sql()} SELECT run_id, recall_weighted FROM m"
+F1_WEIGHTED_SQL = f"{metrics_sql()} SELECT run_id, f1_weighted FROM m"
+BALANCED_ACCURACY_SQL = f"{metrics_sql()} SELECT run_id, balanced_accuracy FROM m"
+LOG_LOSS_SQL = f"{metrics_sql()} SELECT run_id, log_loss FROM m"
 
 CONFUSION_MATRIX_SQL = (
     f"WITH {_stats_sql()} SELECT a.run_id, a.cls::INTEGER AS y_true, b.cls::INTEGER AS y_pred, "
@@ -192,14 +193,14 @@ CONFIDENCE_HISTOGRAM_SQL = (
 )
 
 CV_METRIC_SUMMARY_SQL = (
-    f"{_metrics_sql('run_id, fold', 'fold IS NOT NULL')}, "
+    f"{metrics_sql('run_id, fold', 'fold IS NOT NULL')}, "
     "l AS (UNPIVOT m ON f1_weighted, balanced_accuracy, precision_weighted, recall_weighted, log_loss "
     "INTO NAME metric VALUE value) "
     "SELECT run_id, metric, avg(value) AS mean, stddev_pop(value) AS std, count(*)::INTEGER AS n_folds FROM l GROUP BY ALL"
 )
 
 RUN_METRICS_SQL = (
-    f"{_metrics_sql()}, names AS (SELECT run_id, any_value(model_name) AS model_name, any_value(variant) AS variant "
+    f"{metrics_sql()}, names AS (SELECT run_id, any_value(model_name) AS model_name, any_value(variant) AS variant "
     "FROM t GROUP BY ALL) SELECT run_id, model_name, variant, n_rows, accuracy, f1_weighted, balanced_accuracy, "
     "precision_weighted, recall_weighted, log_loss FROM m JOIN names USING (run_id)"
 )

@@ -14,6 +14,8 @@ from tributary import presets
 from tributary.functions.rules import label_expression
 from tributary.operators import metrics, shap
 from tributary.operators.trees import TreeModel, leaf_table, load_saved_trees, score
+from tributary.plans.run_jobs import metrics_sql
+from tributary.plans.sqlparts import current_cte, label_sql, reading_sql
 from tributary.sources.tables import current_samples, read_table
 
 
@@ -95,3 +97,57 @@ def shap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     long = long.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else long
     imp = shap.shap_importance(shap.sums_from_long(long), _model_feature_list(spark, base_dir))
     return shap.shap_summary(long, imp)
+
+
+# Reference SQL (DuckDB): a recursive walk down tree_nodes per model and
+# current sample, with feature values looked up through model_features.
+
+_STRING_COLUMNS = ("water_body_type", "state_name", "monitoring_location", *presets.TEXT_READINGS)
+_NUMBER_COLUMNS = (*presets.DOUBLE_READINGS, *presets.TEXT_READINGS, "water_body_type", "state_name",
+                   "monitoring_location", "station_code", "year")
+
+
+def _number_sql(c: str) -> str:
+    if c in presets.TEXT_READINGS or c in presets.DOUBLE_READINGS:
+        return reading_sql(c)
+    return f"TRY_CAST({c} AS DOUBLE)"
+
+
+_TREE_WALK_SQL = (
+    f"WITH RECURSIVE {current_cte()}, "
+    "nodes AS (SELECT DISTINCT * FROM tree_nodes), "
+    "feat AS (SELECT mf.model_id, cur.sample_id, mf.feature, CASE WHEN mf.category IS NOT NULL THEN "
+    "(CASE mf.source_column " + " ".join(
+        f"WHEN '{c}' THEN (CASE WHEN cur.{c} = mf.category THEN 1.0 ELSE 0.0 END)" for c in _STRING_COLUMNS)
+    + " ELSE 0.0 END) ELSE COALESCE((CASE mf.source_column " + " ".join(
+        f"WHEN '{c}' THEN {_number_sql(c)}" for c in _NUMBER_COLUMNS)
+    + " END), CASE WHEN isnan(mf.impute_value) THEN NULL ELSE mf.impute_value END) END AS x "
+    "FROM (SELECT DISTINCT * FROM model_features) mf, cur), "
+    "walk AS (SELECT m.model_id, c.sample_id, 0 AS node_id FROM (SELECT DISTINCT model_id FROM nodes) m, cur c "
+    "UNION ALL SELECT w.model_id, w.sample_id, CASE WHEN f.x <= n.threshold THEN n.left_child ELSE n.right_child END "
+    "FROM walk w JOIN nodes n ON n.model_id = w.model_id AND n.node_id = w.node_id "
+    "LEFT JOIN feat f ON f.model_id = w.model_id AND f.sample_id = w.sample_id AND f.feature = n.feature "
+    "WHERE n.left_child IS NOT NULL AND n.right_child IS NOT NULL), "
+    "scored AS (SELECT w.model_id, w.sample_id, w.node_id::INTEGER AS leaf_id, n.value_0 AS proba_0, "
+    "n.value_1 AS proba_1, n.value_2 AS proba_2, CASE WHEN n.value_0 >= n.value_1 AND n.value_0 >= n.value_2 THEN 0 "
+    "WHEN n.value_1 >= n.value_2 THEN 1 ELSE 2 END AS y_pred, greatest(n.value_0, n.value_1, n.value_2) AS "
+    "y_pred_confidence FROM walk w JOIN nodes n ON n.model_id = w.model_id AND n.node_id = w.node_id "
+    "WHERE n.left_child IS NULL OR n.right_child IS NULL)"
+)
+
+SAVED_TREE_SCORES_SQL = f"{_TREE_WALK_SQL} SELECT * FROM scored"
+
+LEAF_OCCUPANCY_SQL = (
+    f"{_TREE_WALK_SQL}, lab AS (SELECT sample_id, {label_sql()} AS q FROM cur), "
+    "leaves AS (SELECT model_id, node_id::INTEGER AS leaf_id FROM nodes WHERE left_child IS NULL OR right_child IS NULL) "
+    "SELECT l.model_id, l.leaf_id, count(s.sample_id) AS n_rows, count(*) FILTER (WHERE q = 2) AS n_a, "
+    "count(*) FILTER (WHERE q = 1) AS n_c, count(*) FILTER (WHERE q = 0) AS n_other "
+    "FROM leaves l LEFT JOIN scored s ON s.model_id = l.model_id AND s.leaf_id = l.leaf_id "
+    "LEFT JOIN lab ON lab.sample_id = s.sample_id GROUP BY ALL"
+)
+
+SAVED_TREE_GRADES_SQL = (
+    f"{_TREE_WALK_SQL}, graded AS (SELECT s.*, {label_sql()} AS y_true FROM scored s JOIN cur USING (sample_id)) "
+    + metrics_sql("model_id", "TRUE", "graded", prefix=",")
+    + " SELECT model_id, n_rows, accuracy, precision_weighted, f1_weighted, balanced_accuracy, log_loss FROM m"
+)
