@@ -53,3 +53,25 @@ def test_scan_matches_csv_module(spark, request, folder):
         g = got[k]
         assert {c: g[c] for c in v} == v, k
     assert {(r.file_id, r.line_no) for r in got_bad.collect()} == want_bad
+
+
+def test_files_on_disk(spark, scratch, tmp_path):
+    from tributary.sources.exports import lines_from_files
+
+    # Made-up exports for the test: two files, different column orders, a BOM,
+    # a carriage return, a quoted comma, a short line and a repeated header.
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a.csv").write_text(
+        "﻿STN code,Monitoring Location,Dissolved - Min\r\n"
+        '11,"NEAR BRIDGE, EAST",BDL\r\n'
+        "12,POND\r\n"
+        "STN code,Monitoring Location,Dissolved - Min\r\n"
+        "13,LAKE,NA\r\n", encoding="utf-8")
+    (folder / "b.CSV").write_text("Dissolved - Min,STN code\n 6.5 ,21\n", encoding="utf-8")
+    rows, bad = scan_exports(lines_from_files(spark, str(folder)))
+    got = sorted((r.station_code, r.monitoring_location, r.do_min) for r in rows.collect())
+    assert got == [("11", "NEAR BRIDGE, EAST", "BDL"), ("13", "LAKE", None), ("21", None, " 6.5 ")]
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(3, "too few fields")]
+    with pytest.raises(FileNotFoundError):
+        lines_from_files(spark, str(folder / "missing"))

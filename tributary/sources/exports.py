@@ -90,3 +90,24 @@ def scan_exports(lines: DataFrame, headers: dict[str, tuple[str, ...]] = presets
 
     rows = good.select("file_id", "line_no", *[field(col).alias(col) for col in headers])
     return rows, bad
+
+
+def lines_from_files(spark, path: str) -> DataFrame:
+    """(file_id, file_name, line_no, line) for every line of the CSV files under ``path``.
+
+    Each file is read whole (exports are a few hundred lines) and split into
+    numbered lines; ``file_id`` is a hash of the file's path.  Raises
+    FileNotFoundError when ``path`` does not exist.
+    """
+    from tributary.sources.sinks import path_exists
+
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"export folder not found: {path}")
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.[cC][sS][vV]").text(path, wholetext=True)
+             .select(F.input_file_name().alias("file_name"), F.col("value").alias("content")))
+    body = F.regexp_replace(F.col("content"), "\n$", "")
+    return files.select(
+        F.xxhash64("file_name").alias("file_id"), "file_name",
+        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
+    ).select("file_id", "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
