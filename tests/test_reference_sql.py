@@ -32,6 +32,7 @@ CASES = [
     ("pair_density", ex.pair_density, ex.PAIR_DENSITY_SQL, ["feature_x", "feature_y", "water_quality", "bin_x", "bin_y"]),
     ("class_density", ex.class_density, ex.CLASS_DENSITY_SQL, ["water_quality", "feature", "point"]),
     ("scatter_points", ex.scatter_points, ex.SCATTER_POINTS_SQL, ["sample_id"]),
+    ("station_trends", ex.station_trends, ex.STATION_TRENDS_SQL, ["station_code", "year"]),
     ("fit_vocabulary", fe.fit_vocabulary, fe.FEATURE_VOCABULARY_SQL, ["feature_pos"]),
     ("one_hot_features", fe.one_hot_features, fe.ONE_HOT_FEATURES_SQL, ["sample_id", "feature"]),
     ("impute_medians", fe.impute_medians, fe.FEATURE_MEDIANS_SQL, ["feature"]),

@@ -311,3 +311,26 @@ def sampled_points(points: DataFrame, per_class: int = 2000, seed: int = presets
         .where(F.col("_pick") <= per_class)
         .drop("_pick", "_h", "_salt")
     )
+
+
+def station_trends(labelled: DataFrame, time_column: str = "sampled_at") -> DataFrame:
+    """Class shares per station and sampling year, with the change since the
+    station's previous year with samples.
+
+    One aggregate per (station, year); the year-over-year change is a window
+    per station over its few yearly rows.
+    """
+    from pyspark.sql import Window
+
+    counts = labelled.groupBy("station_code", F.year(time_column).alias("year")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg((F.col(LABEL) == 2).cast("double")).alias("share_a"),
+        F.avg((F.col(LABEL) == 1).cast("double")).alias("share_c"),
+        F.avg((F.col(LABEL) == 0).cast("double")).alias("share_other"),
+    )
+    w = Window.partitionBy("station_code").orderBy("year")
+    return counts.select(
+        "station_code", F.col("year").cast("int"), F.col("n_rows").cast("long"), "share_a", "share_c", "share_other",
+        (F.col("share_a") - F.lag("share_a").over(w)).alias("change_share_a"),
+        (F.col("share_other") - F.lag("share_other").over(w)).alias("change_share_other"),
+    )

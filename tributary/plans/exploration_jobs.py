@@ -73,6 +73,12 @@ def scatter_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.scatter_points(cleaned_current(spark, base_dir))
 
 
+def station_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly class shares per station and their change since the previous year."""
+    cur = current_samples(spark, base_dir, ["station_code", "sampled_at", *presets.LABEL_INPUTS])
+    return explore.station_trends(with_label(cur))
+
+
 def sampled_scatter_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scatter points thinned to at most 2,000 seeded-random points per class."""
     return explore.sampled_points(explore.scatter_points(cleaned_current(spark, base_dir)))
@@ -203,3 +209,12 @@ SCATTER_POINTS_SQL = (
     f"{_BASE} SELECT sample_id, do_min, temp_max, water_quality FROM cleaned "
     "WHERE do_min IS NOT NULL AND temp_max IS NOT NULL"
 )
+
+STATION_TRENDS_SQL = (
+    f"WITH {current_cte()}, c AS (SELECT station_code, year(sampled_at)::INTEGER AS year, count(*) AS n_rows, "
+    f"avg(CASE WHEN {label_sql()} = 2 THEN 1.0 ELSE 0.0 END) AS share_a, "
+    f"avg(CASE WHEN {label_sql()} = 1 THEN 1.0 ELSE 0.0 END) AS share_c, "
+    f"avg(CASE WHEN {label_sql()} = 0 THEN 1.0 ELSE 0.0 END) AS share_other FROM cur GROUP BY ALL) "
+    "SELECT *, share_a - lag(share_a) OVER (PARTITION BY station_code ORDER BY year) AS change_share_a, "
+    "share_other - lag(share_other) OVER (PARTITION BY station_code ORDER BY year) AS change_share_other FROM c"
+)
