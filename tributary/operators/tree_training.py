@@ -143,18 +143,24 @@ def fit_trees(
     numeric = list(numeric)
     categorical = list(categorical)
 
-    # Per-tree medians and class counts: one small aggregate each.
-    med_row = train.groupBy(TREE).agg(*[F.median(F.col(f)).alias(f) for f in numeric]).collect()
-    medians = {r[TREE]: {f: r[f] for f in numeric if r[f] is not None} for r in med_row}
-    counts = train.groupBy(TREE, label).agg(F.count(F.lit(1)).alias("n")).collect()
-    by_tree: dict[int, dict[int, int]] = {}
-    for r in counts:
-        by_tree.setdefault(r[TREE], {})[int(r[label])] = int(r["n"])
+    # One aggregate per tree: medians, class counts and distinct values.
+    feats = [*numeric, *categorical]
+    stats = train.groupBy(TREE).agg(
+        *[F.median(F.col(f)).alias(f"m_{f}") for f in numeric],
+        *[F.count_if(F.col(label) == c).alias(f"n_{c}") for c in CLASSES],
+        *[F.count_distinct(F.col(f)).alias(f"d_{f}") for f in feats],
+    ).collect()
     trees: dict[int, GrownTree] = {}
-    for k, cls in by_tree.items():
+    # A node's histogram has at most one row per distinct value of each feature
+    # (imputation adds one value per numeric feature) plus its total: this
+    # bounds every level's histogram before it is computed.
+    rows_per_node = 1
+    for r in stats:
+        cls = {c: int(r[f"n_{c}"]) for c in CLASSES if r[f"n_{c}"]}
         n, kk = sum(cls.values()), len(cls)
         w = {c: n / (kk * m) for c, m in cls.items()} if balanced else {c: 1.0 for c in cls}
-        trees[k] = GrownTree(k, w, medians.get(k, {}))
+        trees[r[TREE]] = GrownTree(r[TREE], w, {f: r[f"m_{f}"] for f in numeric if r[f"m_{f}"] is not None})
+        rows_per_node = max(rows_per_node, 1 + len(numeric) + sum(int(r[f"d_{f}"] or 0) for f in feats))
 
     # Impute with each tree's medians, then materialise: every level reads it.
     def filled(f: str):
@@ -176,12 +182,6 @@ def fit_trees(
     vocab_ind = vocabulary.where(F.col("category").isNotNull()).select(
         "source_column", "category", "feature", "feature_pos")
 
-    # A node's histogram has at most one row per distinct value of each
-    # feature plus its total: this bounds every level's histogram before it
-    # is computed.
-    distinct = base.agg(*[F.count_distinct(F.col(c)).alias(c) for c in [*numeric, *categorical]]).first()
-    rows_per_node = 1 + sum(int(distinct[c] or 0) for c in [*numeric, *categorical])
-
     for t in trees.values():
         t.nodes[""] = GrownNode("", 0)
     for depth in range(max_depth + 1):
