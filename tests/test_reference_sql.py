@@ -17,6 +17,7 @@ CASES = [
     ("rule_pass_flags", sa.rule_pass_flags, sa.RULE_PASS_FLAGS_SQL, ["sample_id"]),
     ("validate_label_inputs", sa.validate_label_inputs, sa.LABEL_INPUT_PROBLEMS_SQL, ["sample_id"]),
     ("profile_text_columns", sa.profile_text_columns, sa.TEXT_COLUMN_PROFILE_SQL, ["column_name"]),
+    ("label_input_coverage", sa.label_input_coverage, sa.LABEL_INPUT_COVERAGE_SQL, ["station_code"]),
     ("token_census", sa.token_census, sa.TOKEN_CENSUS_SQL, ["column_name", "token"]),
     ("clean_and_label_samples", sa.clean_and_label_samples, sa.CLEANED_SAMPLES_SQL, ["sample_id"]),
     ("upsert_current_samples", sa.upsert_current_samples, sa.CURRENT_SAMPLES_SQL, ["sample_id"]),

@@ -188,3 +188,17 @@ __all__ = [
     "profile_text_columns", "token_census", "clean_samples", "compile_rule_sets", "label_by_rule_sets",
     "nan_to_null", "parse_reading",
 ]
+
+
+def label_input_coverage(samples: DataFrame, inputs: Sequence[str] = presets.LABEL_INPUTS,
+                         key: str = "station_code") -> DataFrame:
+    """Per station: samples, and for each label input the share missing or unreadable.
+
+    One aggregate with map-side combining, so a station holding most of the
+    samples costs no more than any other.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    aggs += [F.avg(reading(c).isNull().cast("double")).alias(f"missing_{c}") for c in inputs]
+    aggs += [F.avg(F.exists(F.array(*[reading(c).isNull() for c in inputs]), lambda x: x).cast("double"))
+             .alias("share_unlabellable")]
+    return samples.groupBy(key).agg(*aggs)

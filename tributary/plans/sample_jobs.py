@@ -56,6 +56,12 @@ def validate_label_inputs(spark: SparkSession, base_dir: str, output_dir: str |
     return spark.read.parquet(path)
 
 
+def label_input_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station, the share of current samples missing each label input."""
+    cur = current_samples(spark, base_dir, ["station_code", *presets.LABEL_INPUTS])
+    return cleaning.label_input_coverage(cur)
+
+
 def profile_text_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nulls, 'BDL' values and unreadable values per text reading, over all loaded rows."""
     raw = read_table(spark, base_dir, "water_samples", presets.TEXT_READINGS)
@@ -191,3 +197,11 @@ def scan_sample_exports(spark: SparkSession, base_dir: str, output_dir: str | No
     sinks.write_table(bad, f"{out}/quarantine")
     sinks.write_table(rows, f"{out}/rows")
     return spark.read.parquet(f"{out}/rows")
+
+LABEL_INPUT_COVERAGE_SQL = (
+    f"WITH {current_cte()} SELECT station_code, count(*) AS n_rows, "
+    + ", ".join(f"avg(CASE WHEN {reading_sql(c)} IS NULL THEN 1.0 ELSE 0.0 END) AS missing_{c}"
+                for c in presets.LABEL_INPUTS)
+    + ", avg(CASE WHEN " + " OR ".join(f"{reading_sql(c)} IS NULL" for c in presets.LABEL_INPUTS)
+    + " THEN 1.0 ELSE 0.0 END) AS share_unlabellable FROM cur GROUP BY ALL"
+)
