@@ -1,7 +1,7 @@
 """Cleaning, labelling and profiling of sample readings.
 
 All functions are projections or single aggregates over the sample rows;
-none drops a row unless its contract says so.
+none drops a row unless its description says so.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""SQL fragments for the reference queries that state what jobs return.
+"""SQL fragments for the DuckDB statements that state what jobs return.
 
 The reference SQL of a job is plain DuckDB-compatible SQL over views named
 after the tables.  These helpers spell the shared pieces (current versions,
