@@ -61,7 +61,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir", "sf_mid"])
 def test_job_matches_reference_sql(spark, request, folder, name, job, sql, key):
     base = request.getfixturevalue(folder)
     expected = duck(sql, base)
