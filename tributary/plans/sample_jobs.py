@@ -189,13 +189,19 @@ def scan_sample_exports(spark: SparkSession, base_dir: str, output_dir: str | No
     under ``output_dir`` and returns the rows.  Stops with
     FileNotFoundError when the line table is missing.
     """
-    from tributary.sources.exports import scan_exports
+    from tributary.sources.exports import rows_and_quarantine, split_lines
+
+    from pyspark import StorageLevel
 
     lines = read_table(spark, base_dir, "upload_lines", ["file_id", "line_no", "line"])
-    rows, bad = scan_exports(lines)
+    # Both writes read the split lines; keep them so each line is split once
+    # (lost blocks are recomputed from the line table).
+    fields = split_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, bad = rows_and_quarantine(fields)
     out = output_dir or run_dir(spark, "sample_exports")
-    sinks.write_table(bad, f"{out}/quarantine")
     sinks.write_table(rows, f"{out}/rows")
+    sinks.write_table(bad, f"{out}/quarantine")
+    fields.unpersist()
     return spark.read.parquet(f"{out}/rows")
 
 LABEL_INPUT_COVERAGE_SQL = (

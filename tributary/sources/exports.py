@@ -44,6 +44,13 @@ def scan_exports(lines: DataFrame, headers: dict[str, tuple[str, ...]] = presets
     when the file lacks it or the field is a missing-value marker).
     Quarantined lines hold file_id, line_no, reason, n_fields and n_header.
     """
+    return rows_and_quarantine(split_lines(lines, headers, max_broadcast_bytes), headers, null_tokens)
+
+
+def split_lines(lines: DataFrame, headers: dict[str, tuple[str, ...]] = presets.EXPORT_HEADERS,
+                max_broadcast_bytes: int = 64 << 20) -> DataFrame:
+    """Data lines split into fields, with their file's header size and the
+    position of each sample column in that header."""
     text = lines.select("file_id", "line_no", _clean_line(F.col("line")).alias("text"))
     head = (
         text.where(F.col("line_no") == 1)
@@ -72,6 +79,12 @@ def scan_exports(lines: DataFrame, headers: dict[str, tuple[str, ...]] = presets
     joined = body.join(side, "file_id").where(F.col("text") != F.col("header_text"))
     fields = joined.select("file_id", "line_no", "n_header", *[f"_pos_{c}" for c in headers],
                            split_fields(F.col("text")).alias("fields"))
+    return fields
+
+
+def rows_and_quarantine(fields: DataFrame, headers: dict[str, tuple[str, ...]] = presets.EXPORT_HEADERS,
+                        null_tokens: tuple[str, ...] = presets.CSV_NULL_TOKENS) -> tuple[DataFrame, DataFrame]:
+    """Sample rows and quarantined lines from :func:`split_lines` output."""
     n_fields = F.size("fields")
     # Compared as a difference: an equality of one expression per side would
     # be planned as a join key and drag the line side into the join's build.
