@@ -57,3 +57,13 @@ def test_cleaned_table_is_replaced(spark, sf_small, scratch):
     a = sample_jobs.clean_and_label_samples(spark, sf_small, out).count()
     b = sample_jobs.clean_and_label_samples(spark, sf_small, out).count()
     assert a == b
+
+
+def test_cleaned_csv_round_trip(spark, sf_small, scratch):
+    parquet = sample_jobs.clean_and_label_samples(spark, sf_small, f"{scratch}/p").toPandas()
+    csv = sample_jobs.clean_and_label_samples(spark, sf_small, f"{scratch}/c", fmt="csv").toPandas()
+    a = parquet.sort_values("sample_id").reset_index(drop=True)
+    b = csv.sort_values("sample_id").reset_index(drop=True)
+    assert list(a.columns) == list(b.columns) and len(a) == len(b)
+    for c in a.columns:
+        assert ((a[c] == b[c]) | (a[c].isna() & b[c].isna())).all(), c

@@ -255,14 +255,15 @@ EXPLORATION_TABLES = ("class_distribution", "box_stats", "class_share_by_body_ty
                       "class_density", "correlation_matrix", "scatter_points", "class_share_by_state")
 
 
-def explore_cleaned(spark: SparkSession, cleaned_path: str, output_dir: str) -> DataFrame:
+def explore_cleaned(spark: SparkSession, cleaned_path: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
     """Reads a cleaned table back and writes the numbers behind the seven charts.
 
-    Returns (chart, table, n_rows) for the tables written.
+    Returns (chart, table, path, n_rows) for the tables written.  Stops with
+    FileNotFoundError when the cleaned table is missing.
     """
-    if not sinks.path_exists(spark, cleaned_path):
-        raise FileNotFoundError(f"cleaned table not found: {cleaned_path}")
-    cleaned = spark.read.parquet(cleaned_path)
+    from tributary.sources.tables import read_cleaned
+
+    cleaned = read_cleaned(spark, cleaned_path, fmt)
     tables = {
         "class_distribution": explore.class_distribution(cleaned),
         "box_stats": explore.box_stats(cleaned),

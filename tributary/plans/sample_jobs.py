@@ -74,16 +74,20 @@ def token_census(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.token_census(raw)
 
 
-def clean_and_label_samples(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_and_label_samples(spark: SparkSession, base_dir: str, output_dir: str | None = None,
+                            fmt: str = "parquet") -> DataFrame:
     """Writes the cleaned, labelled table of current samples and returns it.
 
     Stops with FileNotFoundError when the sample table is missing; replaces
-    any earlier table at ``output_dir``.
+    any earlier table at ``output_dir``.  ``fmt`` is ``parquet`` or ``csv``
+    (headed).
     """
+    from tributary.sources.tables import read_cleaned
+
     cleaned = cleaned_current(spark, base_dir)
     path = output_dir or run_dir(spark, "cleaned_samples")
-    sinks.write_table(cleaned, path)
-    return spark.read.parquet(path)
+    sinks.write_table(cleaned, path, fmt=fmt)
+    return read_cleaned(spark, path, fmt)
 
 
 def label_by_rule_table(spark: SparkSession, base_dir: str) -> DataFrame:

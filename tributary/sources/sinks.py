@@ -29,7 +29,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
     """Writes ``df`` to ``path``, replacing any earlier table there."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        # Text is kept exactly: no trimming of surrounding blanks.
+        writer = (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -70,3 +70,23 @@ def current_samples(spark: SparkSession, base_dir: str, columns: Sequence[str])
     """Current versions of water_samples, reading only ``columns``."""
     raw = read_table(spark, base_dir, "water_samples")
     return current_versions(raw, columns)
+
+
+CLEANED_SCHEMA = (
+    "sample_id bigint, water_body_type string, state_name string, temp_min double, temp_max double, "
+    "ph_min double, ph_max double, do_min double, water_quality int"
+)
+
+
+def read_cleaned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Reads a cleaned, labelled table back (Parquet, or headed CSV with the
+    cleaned schema, so nothing is inferred).  Raises FileNotFoundError when
+    it is missing."""
+    from tributary.sources.sinks import path_exists
+
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"cleaned table not found: {path}")
+    if fmt == "csv":
+        return (spark.read.schema(CLEANED_SCHEMA).option("header", "true").option("nullValue", "")
+                .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    return spark.read.format(fmt).load(path)
