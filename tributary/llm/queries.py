@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import language_kernel, repetition, secret_scan, token_files
+from tributary.llm import benchmark_tiling, language_kernel, repetition, secret_scan, site_style, source_mix, token_files
 from tributary.session import run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -54,3 +54,19 @@ def document_token_files(spark: SparkSession, base_dir: str, docs: DataFrame | N
     token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words a training mix takes from each document, by source targets."""
+    return source_mix.mix_report(_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with its parts in another order."""
+    return benchmark_tiling.find_benchmark_passages(
+        _table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of each web page, without what its site repeats around it."""
+    return site_style.extract_main_text(_table(spark, base_dir, "pages"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import lru_cache
@@ -27,12 +28,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.llm import perfect_hash
-from tributary.llm.words import split_words
 
 SLOT = np.dtype([("fingerprint", "<u4"), ("n_ids", "<u4"), ("offset", "<i8"), ("copies", "<i8")])
 RECORD = np.dtype([("key", "<i8"), ("n_ids", "<i8")])
 _HEADER = 5 * 8
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
+_CLOSING_MARKS = re.compile(rb"([A-Za-z0-9])([.,;:!?%&$#*]+)(?=[\x20\x09-\x0D]|$)")
 _CHUNK_CHARS = 4_000_000
 _READ_BYTES = 8 << 20
 
@@ -52,8 +53,10 @@ class Shard:
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Right for tokenizers that never let a token span white space.  The memory
-    of encoded words is emptied when it holds ``_CACHED_WORDS``.
+    Right for tokenizers that never let a token span white space.  Words that
+    differ only in A-Z case or in closing punctuation share their parts if the
+    tokenizer treats them so.  The memory of encoded words is emptied when it
+    holds ``_CACHED_WORDS``.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -63,6 +66,20 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        same = lambda a, b: self._ids(a) == self._ids(b)
+        self.folds_case = same("QUARTZ Jumpy", "quartz jumpy")
+        self.cuts_marks = same("quartz., b9!", "quartz ., b9 !")
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _split(self, text: str | None) -> list[bytes]:
+        data = (text or "").encode("utf-8", "surrogatepass")
+        if b"<|" in data:  # a special token counts only as it is spelled
+            return data.split()
+        if self.cuts_marks:
+            data = _CLOSING_MARKS.sub(rb"\1 \2", data)
+        return (data.lower() if self.folds_case else data).split()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian bytes; none for null."""
@@ -70,7 +87,7 @@ class WordEncoder:
         while start < len(texts):
             words, chars, end = [], 0, start
             while end < len(texts) and (end == start or chars < _CHUNK_CHARS):
-                words.append(split_words(texts[end]))
+                words.append(self._split(texts[end]))
                 chars += len(texts[end] or "")
                 end += 1
             new = list(set().union(*words).difference(self.known))
