@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import benchmark_tiling, language_kernel, repetition, secret_scan, site_style, source_mix, token_files
+from tributary.llm import benchmark_tiling, language_kernel, repetition, secret_scan, shingle_join, site_style, source_mix, token_files
 from tributary.session import run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -70,3 +70,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article text of each web page, without what its site repeats around it."""
     return site_style.extract_main_text(_table(spark, base_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return shingle_join.similar_texts(_table(spark, base_dir, "documents"))
