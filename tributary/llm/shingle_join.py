@@ -2,10 +2,10 @@
 
 PartEnum signatures bring similar texts together: texts that share a
 signature form a run.  Within a run, bit sketches rule out most pairs (two
-sketches differ in no more bits than the sets do in elements), and one pair
-per text is enough to connect it.  Those pairs are verified on the whole
-shingle sets.  A second look at runs that still hold several components
-compares what is left, so no link between components is lost.
+sketches differ in no more bits than the sets do in elements).  Two looks at
+some of the runs connect most texts by one verified pair each.  The last look
+compares all that is left in runs of several components, so no link between
+components is lost.  Pairs are verified on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from tributary.llm.components import connected_components
 from tributary.llm.part_enum import signatures
+from tributary.llm.shared_rows import rows_in_company
 from tributary.llm.words import fold_ascii
 from tributary.session import materialize
 
@@ -27,6 +28,10 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH_BITS = 512
 _BLOCK = 512
 _OUT_ROWS = 20_000
+#: Up to so many pairs of keys, some 50 MB, go to every executor; more are joined by a shuffle.
+_BROADCAST_ROWS = 2_000_000
+#: The first looks at the runs read one in so many signatures: similar texts share dozens.
+_SAMPLED = 8
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -86,26 +91,6 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "signature long, key long")
 
 
-def _shared(signed: DataFrame) -> DataFrame:
-    """The rows whose signature another text has too, found in one pass over sorted rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, keys = np.empty(0, np.int64), np.empty(0, np.int64)  # the last row, and whether it is known to be shared
-        known = False
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            signature = np.concatenate([last, batch.column(0).to_numpy()])
-            key = np.concatenate([keys, batch.column(1).to_numpy()])
-            same = signature[1:] == signature[:-1]
-            shared = np.append(same, False) | np.append(known, same)
-            yield pa.RecordBatch.from_arrays([pa.array(signature[:-1][shared[:-1]]), pa.array(key[:-1][shared[:-1]])], names=["signature", "key"])
-            last, keys, known = signature[-1:], key[-1:], bool(shared[-1])
-        if known:
-            yield pa.RecordBatch.from_arrays([pa.array(last), pa.array(keys)], names=["signature", "key"])
-
-    return signed.repartition("signature").sortWithinPartitions("signature").mapInArrow(run, "signature long, key long")
-
-
 def _close(sketches: np.ndarray, sizes: np.ndarray, rows: slice, percent: int) -> np.ndarray:
     """Which pairs of ``rows`` with all texts of a run may be similar enough."""
     bits = np.bitwise_count(sketches[rows, None] ^ sketches[None]).sum(axis=2, dtype=np.int64)
@@ -168,31 +153,37 @@ def _candidates(runs: DataFrame, percent: int, every: bool) -> DataFrame:
         yield rows(found)
 
     ordered = runs.select("signature", "key", "size", "sketch", "component").repartition("signature").sortWithinPartitions("signature", "key")
-    return ordered.mapInArrow(run, "a long, b long").distinct()
+    pairs = ordered.mapInArrow(run, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("n"))
+    if every:
+        return pairs.select("a", "b")
+    return pairs.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(t, words).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["key", "elements"])
+    """The pairs (a, b), a below b, whose whole shingle sets are similar enough.
 
+    Each text travels once per pair to the group of its ``a``, which comes first there.
+    """
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, first = None, np.empty(0, np.uint64)
         for batch in batches:
             kept = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.sort(np.concatenate([x, y]))
+            for a, b, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                own = shingle_set(text, words)
+                if a != group:
+                    group, first = a, own
+                    kept.append(False)
+                    continue
+                both = np.sort(np.concatenate([first, own]))
                 common = int((both[1:] == both[:-1]).sum())
                 kept.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    elements = materialize(docs.join(named, "key", "left_semi").select("key", "text").mapInArrow(sets, "key long, elements binary"), "shingle-sets")
-    left, right = (elements.select(F.col("key").alias(k), F.col("elements").alias(f"{k}_elements")) for k in "ab")
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "a_elements", "b_elements")
-    return both.mapInArrow(verify, "a long, b long")
+    members = materialize(pairs.select("a", F.col("b").alias("b")).unionAll(pairs.select("a", F.col("a").alias("b")).distinct()), "similar-pairs")
+    if members.count() <= _BROADCAST_ROWS:
+        members = F.broadcast(members)
+    texts = docs.join(members, docs["key"] == members["b"]).select("a", "b", "text")
+    return texts.repartition("a").sortWithinPartitions("a", "b").mapInArrow(verify, "a long, b long")
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -209,23 +200,24 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     first = profiles.where("size > 0").groupBy("print").agg(F.min("key").alias("first"))
     profiles = materialize(profiles.join(first, "print", "left").select("key", "first", "size", "sketch"), "shingle-profiles")
 
-    shared = materialize(_shared(_signed(source, words, percent)), "shared-signatures")
-    # Texts with equal sets answer to the first of them.
-    runs = shared.join(profiles, "key").select("signature", F.col("first").alias("key"), "size", "sketch")
+    shared = materialize(rows_in_company(_signed(source, words, percent), "signature"), "shared-signatures")
     links, labels = None, None
-    for every in (False, False, True):
-        labelled = (runs.withColumn("component", F.col("key")) if labels is None else
-                    runs.join(labels, F.col("key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "key")))
-        pairs = materialize(_candidates(labelled, percent, every), "similar-pairs")
-        if pairs.isEmpty():
-            break
-        found = materialize(_links(pairs, source, words, percent), "similar-pairs")
-        links = found if links is None else links.unionAll(found)
-        labels = connected_components(links)
-    result = profiles.select("key", "size", F.coalesce("first", "key").alias("first"))
-    if labels is not None:
-        result = result.join(labels, F.col("first") == F.col("node"), "left").withColumn("first", F.coalesce("component", "first"))
-    return result.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.col("first").alias("component_id"))
+    for sampled in (True, True, False):
+        # Texts with equal sets answer to the first of them.
+        known = profiles.select("key", F.col("first").alias("node"), "size", "sketch")
+        known = (known.withColumn("component", F.col("node")) if labels is None else
+                 known.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        runs = shared.where(F.pmod("signature", F.lit(_SAMPLED)) == 0) if sampled else shared
+        runs = runs.join(known, "key").select("signature", F.col("node").alias("key"), "size", "sketch", "component")
+        pairs = materialize(_candidates(runs, percent, every=not sampled), "similar-pairs")
+        if not pairs.isEmpty():
+            found = materialize(_links(pairs, source, words, percent), "similar-pairs")
+            links = found if links is None else links.unionAll(found)
+            labels = connected_components(links)
+    result = profiles.select("key", "size", F.coalesce("first", "key").alias("node"))
+    result = (result.withColumn("component", F.col("node")) if labels is None else
+              result.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    return result.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
