@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import benchmark_tiling, language_kernel, repetition, secret_scan, shingle_join, site_style, source_mix, token_files
+from tributary.llm import benchmark_tiling, language_kernel, repeated_bytes, repetition, secret_scan, shingle_join, site_style, source_mix, token_files
 from tributary.session import run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -75,3 +75,9 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles."""
     return shingle_join.similar_texts(_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that came earlier."""
+    return repeated_bytes.remove_repeated_bytes(_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
