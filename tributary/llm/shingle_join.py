@@ -26,6 +26,7 @@ from tributary.session import materialize
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH_BITS = 512
+_WIDEST = 1 << 17
 _BLOCK = 512
 _OUT_ROWS = 20_000
 #: Up to so many pairs of keys, some 50 MB, go to every executor; more are joined by a shuffle.
@@ -49,22 +50,52 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def sketch(elements: np.ndarray) -> bytes:
-    """One bit per bucket of the hashes: whether an odd number of elements fell into it."""
-    counts = np.bincount((elements * _BASE >> np.uint64(55)).astype(np.int64), minlength=_SKETCH_BITS)
+    """One bit per bucket of the hashes: whether an odd number of elements fell into it.
+
+    There are at least two buckets per element, up to ``_WIDEST``.
+    """
+    bits = min(_WIDEST, max(_SKETCH_BITS, 1 << (2 * len(elements)).bit_length()))
+    counts = np.bincount((elements * _BASE >> np.uint64(20) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).tobytes()
 
 
+def fold(own: bytes, size: int) -> np.ndarray:
+    """The sketch that ``size`` bytes would have held."""
+    bits = np.frombuffer(own, np.uint8)
+    while len(bits) > size:
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits
+
+
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
-    """Key, size, fingerprint and sketch of every text's shingle set."""
+    """Key, size, fingerprint, short and wide sketch of every text's shingle set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
+            wide = [sketch(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, sets), pa.int64()),
                  pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 pa.array(map(sketch, sets), pa.binary())], names=["key", "size", "print", "sketch"])
+                 pa.array([fold(w, _SKETCH_BITS // 8).tobytes() for w in wide], pa.binary()), pa.array(wide, pa.binary())],
+                names=["key", "size", "print", "sketch", "wide"])
+
+    return docs.mapInArrow(run, "key long, size long, print binary, sketch binary, wide binary")
+
+
+def _plausible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their wide sketches do not rule out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for total, x, y in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4))):
+                size = min(len(x), len(y))
+                bits = int(np.bitwise_count(fold(x, size) ^ fold(y, size)).sum())
+                kept.append((100 + percent) * bits <= (100 - percent) * total)
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return docs.mapInArrow(run, "key long, size long, print binary, sketch binary")
+    left, right = (profiles.select(F.col("key").alias(k), F.col("size").alias(f"{k}_size"), F.col("wide").alias(f"{k}_wide")) for k in "ab")
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", F.col("a_size") + F.col("b_size"), "a_wide", "b_wide")
+    return joined.mapInArrow(run, "a long, b long")
 
 
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -198,7 +229,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     source = docs.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
     profiles = materialize(_profiles(source, words), "shingle-profiles")
     first = profiles.where("size > 0").groupBy("print").agg(F.min("key").alias("first"))
-    profiles = materialize(profiles.join(first, "print", "left").select("key", "first", "size", "sketch"), "shingle-profiles")
+    profiles = materialize(profiles.join(first, "print", "left").select("key", "first", "size", "sketch", "wide"), "shingle-profiles")
 
     shared = materialize(rows_in_company(_signed(source, words, percent), "signature"), "shared-signatures")
     links, labels = None, None
@@ -209,7 +240,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
                  known.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
         runs = shared.where(F.pmod("signature", F.lit(_SAMPLED)) == 0) if sampled else shared
         runs = runs.join(known, "key").select("signature", F.col("node").alias("key"), "size", "sketch", "component")
-        pairs = materialize(_candidates(runs, percent, every=not sampled), "similar-pairs")
+        pairs = materialize(_plausible(_candidates(runs, percent, every=not sampled), profiles, percent), "similar-pairs")
         if not pairs.isEmpty():
             found = materialize(_links(pairs, source, words, percent), "similar-pairs")
             links = found if links is None else links.unionAll(found)
