@@ -28,8 +28,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
 _SUFFIXES_PER_PART = 100_000
 _WINDOW_BYTES = 2_000_000
-#: Up to so many texts with repeats, some 100 MB, go to every executor; more are joined by a shuffle.
-_BROADCAST_ROWS = 1_000_000
+#: Spans of up to so many texts and bytes go to every executor; more are joined by a shuffle.
+_BROADCAST_ROWS, _BROADCAST_BYTES = 400_000, 32_000_000
 _RUN = "part int, shared binary, rests binary, sizes binary, rights binary, keys binary, starts binary"
 
 
@@ -165,6 +165,21 @@ def _merge_part(runs: pa.Table, length: int) -> pa.Table:
     return pa.table([pa.array(c, pa.int64()) for c in columns], names=["key", "start", "end"])
 
 
+def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins the spans of each text that touch or overlap; starts and ends in turn, as 64-bit integers."""
+    for batch in batches:
+        found = []
+        for spans in batch.column(1).to_pylist():
+            merged: list[int] = []
+            for span in spans:
+                if merged and span["start"] <= merged[-1]:
+                    merged[-1] = max(merged[-1], span["end"])
+                else:
+                    merged += span["start"], span["end"]
+            found.append(np.array(merged, np.int64).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["key", "spans"])
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: key, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
 
@@ -181,8 +196,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, key: str = "doc_id
     spots = repeated.groupBy("key").agg(F.collect_list(F.struct("anchor", "place")).alias("spots"))
     runs = _sorted_runs(source.join(spots, "key").select("key", "text", "spots"), length, parts)
     spans = runs.groupBy("part").applyInArrow(lambda group: _merge_part(group, length), "key long, start long, end long")
-    cuts = materialize(spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")), "repeated-spans")
-    if cuts.count() <= _BROADCAST_ROWS:
+    ordered = spans.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    cuts = materialize(ordered.mapInArrow(_join_spans, "key long, spans binary"), "repeated-spans")
+    size = cuts.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.length("spans")), F.lit(0)).alias("bytes")).first()
+    if size["rows"] <= _BROADCAST_ROWS and size["bytes"] <= _BROADCAST_BYTES:
         cuts = F.broadcast(cuts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,15 +207,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, key: str = "doc_id
             rows = []
             for value, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 data = (value or "").encode("utf-8", "surrogatepass")
-                merged: list[list[int]] = []
-                for span in spans or []:
-                    if merged and span["start"] <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], span["end"])
-                    else:
-                        merged.append([span["start"], span["end"]])
-                ends = [0, *(x for span in merged for x in span), len(data)]
+                ends = [0, *np.frombuffer(spans or b"", np.int64).tolist(), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(ends[::2], ends[1::2]))
-                rows.append((len(data), len(data) - len(kept), len(merged), kept))
+                rows.append((len(data), len(data) - len(kept), len(ends) // 2 - 1, kept))
             columns = list(zip(*rows)) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
