@@ -191,7 +191,8 @@ def noisy_branches(nodes: pd.DataFrame, rules: StyleRules) -> list[str]:
     main = content.index[content["chars"] > rules.main_share * content["chars"].sum()]
     below: dict[str, list[str]] = {}
     for path in presentation.index:
-        below.setdefault(path.rpartition("/")[0] if "/" in path else "", []).append(path)
+        if "/" in path:
+            below.setdefault(path.rpartition("/")[0], []).append(path)
     importance: dict[str, float] = {}
     noisy: dict[str, bool] = {}
     for path in sorted(presentation.index, key=lambda p: -p.count("/")):  # children first
@@ -202,7 +203,7 @@ def noisy_branches(nodes: pd.DataFrame, rules: StyleRules) -> list[str]:
         importance[path] = (1 - weight) * presentation.at[path, "importance"] + weight * inner
         noisy[path] = (importance[path] < rules.min_importance and presentation.at[path, "pages"] >= rules.min_pages
                        and path not in main and all(noisy[p] for p in below.get(path, ())))
-    return sorted(p for p, bad in noisy.items() if bad and not noisy.get(p.rpartition("/")[0], False))
+    return sorted(p for p, bad in noisy.items() if bad and not ("/" in p and noisy.get(p.rpartition("/")[0])))
 
 
 def site_noise(pages: DataFrame, rules: StyleRules = StyleRules(), url: str = "url", html: str = "html") -> DataFrame:
