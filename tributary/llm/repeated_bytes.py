@@ -13,6 +13,7 @@ one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -91,13 +92,15 @@ def _sorted_runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_part: dict[int, list[tuple[bytes, int, int, int]]] = {}
-            for key, text, spots in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            spots = batch.column(2).flatten()
+            place, packed = (spots.field(1).to_numpy() >> 16), spots.field(1).to_numpy()
+            columns = ((spots.field(0).to_numpy() % parts), place, place - (packed >> 8 & 255), place - (packed & 255) + length)
+            own = zip(*(c.tolist() for c in columns))
+            counts = batch.column(2).value_lengths().to_pylist()
+            for key, text, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), counts):
                 data = text.encode("utf-8", "surrogatepass")
-                for spot in spots:
-                    place = spot["place"] >> 16
-                    first, last = place - (spot["place"] >> 8 & 255), place - (spot["place"] & 255)
-                    right = data[place:last + length]
-                    by_part.setdefault(spot["anchor"] % parts, []).append((right + data[first:place], len(right), key, first))
+                for part, anchor, first, end in islice(own, n):
+                    by_part.setdefault(part, []).append((data[anchor:end] + data[first:anchor], end - anchor, key, first))
             rows = []
             for part, entries in by_part.items():
                 entries.sort()

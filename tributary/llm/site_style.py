@@ -52,7 +52,8 @@ class StyleRules:
     """Branches below ``min_importance`` are removed once a style occurs on
     ``min_pages`` different pages.  ``decay`` is the weight that a node's
     children have against the node itself, to the power of their number.  A
-    style with over ``main_share`` of a site's text is never removed."""
+    style with over ``main_share`` of a site's different texts, by length, is
+    never removed."""
 
     min_importance: float = 0.4
     min_pages: int = 10
@@ -228,7 +229,7 @@ def site_noise(pages: DataFrame, rules: StyleRules = StyleRules(), url: str = "u
     rows = pages.select(host_of(pages[url]).alias("host"), pages[html].alias("html")).where("host is not null and html is not null")
     seen = (rows.mapInArrow(features, "host string, page long, path string, kind string, feature long, chars long")
             .groupBy("host", "path", "kind", "feature", "page").agg(F.max("chars").alias("chars"))
-            .groupBy("host", "path", "kind", "feature").agg(F.count("*").alias("n"), F.sum("chars").alias("chars")))
+            .groupBy("host", "path", "kind", "feature").agg(F.count("*").alias("n"), F.max("chars").alias("chars")))
     # With n of N occurrences each, features have the relative entropy 1 - sum(n log n) / (N log pages).
     sums = seen.groupBy("host", "path").agg(
         F.sum(F.when(F.col("kind") == "presentation", F.col("n"))).alias("pages"),
