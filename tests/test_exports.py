@@ -75,3 +75,12 @@ def test_files_on_disk(spark, scratch, tmp_path):
     assert [(r.line_no, r.reason) for r in bad.collect()] == [(3, "too few fields")]
     with pytest.raises(FileNotFoundError):
         lines_from_files(spark, str(folder / "missing"))
+
+
+def test_one_trailing_carriage_return_is_removed(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.sources.exports import _clean_line
+
+    rows = spark.createDataFrame([("a\r\r",), ("b\r",), ("c",)], "line string").select(_clean_line(F.col("line")).alias("line"))
+    assert [r["line"] for r in rows.collect()] == ["a\r", "b", "c"]

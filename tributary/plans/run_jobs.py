@@ -111,9 +111,8 @@ def export_run_predictions(spark: SparkSession, base_dir: str, output_dir: str |
     rows = _tests(spark, base_dir).select(*EXPORT_COLUMNS)
     path = output_dir or run_dir(spark, "run_predictions")
     sinks.overwrite_partitions(rows, path, ["model_name", "variant", "run_id"])
-    back = spark.read.parquet(path)
-    types = dict(rows.dtypes)
-    return back.select(*[F.col(c).cast(types[c]) for c in EXPORT_COLUMNS])
+    # With the schema given, folder names such as variant=007 stay text.
+    return spark.read.schema(rows.schema).parquet(path).select(*EXPORT_COLUMNS)
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.

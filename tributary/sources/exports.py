@@ -23,7 +23,7 @@ BYTE_ORDER_MARK = "﻿"
 
 def _clean_line(c: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")  # $ would also match before a final line ending
 
 
 def split_fields(c: Column) -> Column:
