@@ -84,3 +84,15 @@ def test_one_trailing_carriage_return_is_removed(spark):
 
     rows = spark.createDataFrame([("a\r\r",), ("b\r",), ("c",)], "line string").select(_clean_line(F.col("line")).alias("line"))
     assert [r["line"] for r in rows.collect()] == ["a\r", "b", "c"]
+
+
+def test_fields_split_like_the_csv_module(spark):
+    from tributary.sources.exports import split_fields
+
+    # Made-up lines; at the end, an unclosed quote takes in the rest of the line.
+    lines = ["a,b", ",", "", ",a,,", '"x,y",z', '"say ""hi"", twice",1', "a" * 50_000 + ",b", '"' + "c," * 20_000 + '",d']
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
+    fields = {r.i: r.f for r in got.select("i", split_fields(got.line).alias("f")).collect()}
+    assert fields == {i: next(csv.reader([t])) or [""] for i, t in enumerate(lines)}
+    unclosed = spark.createDataFrame([('a,"b,c',)], "line string")
+    assert unclosed.select(split_fields(unclosed.line)).first()[0] == ["a", '"b,c']

@@ -35,10 +35,11 @@ def test_labelled_versions_resume(spark, sf_small, landed, scratch):
     schema, chunks = landed
     landing = f"{scratch}/landing"
     out = f"{scratch}/labelled"
-    for c in chunks[:2]:
+    # The oldest versions land last, and some versions land twice.
+    for c in chunks[2:]:
         _write(spark, schema, c, landing)
     jobs.label_samples_stream(spark, landing, out, max_files_per_trigger=1)
-    for c in chunks[2:]:
+    for c in [chunks[1], chunks[3], chunks[0]]:
         _write(spark, schema, c, landing)
     got = jobs.label_samples_stream(spark, landing, out, max_files_per_trigger=1).toPandas()
     want = duck(f"SELECT DISTINCT sample_id, batch_id, loaded_at, {label_sql()} AS water_quality FROM water_samples",
@@ -67,18 +68,34 @@ def test_upsert_matches_current_labels(spark, sf_small, landed, scratch):
 def test_monthly_counts_match_batch(spark, sf_small, landed, scratch):
     schema, chunks = landed
     landing = f"{scratch}/landing"
-    for c in chunks:
+    out = f"{scratch}/monthly"
+    for c in chunks[1:]:
         _write(spark, schema, c, landing)
-    got = jobs.stream_monthly_class_counts(spark, landing, f"{scratch}/monthly", max_files_per_trigger=1).toPandas()
+    jobs.stream_monthly_class_counts(spark, landing, out, max_files_per_trigger=2)
+    _write(spark, schema, chunks[0], landing)
+    first = jobs.stream_monthly_class_counts(spark, landing, out, max_files_per_trigger=1)
+    got = jobs.stream_monthly_class_counts(spark, landing, out).toPandas()  # no new files
+    assert len(got) == first.count()
     want = duck(
         "WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY loaded_at, batch_id) rn "
         "FROM water_samples) WHERE rn = 1), "
         f"c AS (SELECT date_trunc('month', sampled_at)::DATE AS month, water_body_type, {label_sql()} AS water_quality "
-        "FROM f WHERE loaded_at <= sampled_at + INTERVAL 30 DAYS "
-        "AND date_trunc('month', sampled_at) + INTERVAL 1 MONTH <= (SELECT max(sampled_at) FROM water_samples) - INTERVAL 30 DAYS) "
+        "FROM f WHERE loaded_at <= sampled_at + INTERVAL 30 DAYS) "
         "SELECT month, water_body_type, water_quality, count(*) AS n_rows FROM c GROUP BY ALL", sf_small)
     key = ["month", "water_body_type", "water_quality"]
     g = got.assign(month=got.month.astype(str)).sort_values(key, na_position="first").reset_index(drop=True)
     w = want.assign(month=want.month.astype(str)).sort_values(key, na_position="first").reset_index(drop=True)
     assert len(g) == len(w)
     assert g.equals(w[g.columns].astype(g.dtypes.to_dict())) or (g.values == w[g.columns].values).all()
+
+
+def test_months_become_final(spark):
+    # Made-up versions: January is closed by a version loaded on 4 March, February is open.
+    versions = spark.sql("""
+        SELECT id AS sample_id, 1L AS batch_id, loaded AS loaded_at, sampled AS sampled_at, 'RIVER' AS water_body_type,
+               0 AS water_quality
+        FROM VALUES (1L, TIMESTAMP_NTZ'2022-01-05 00:00:00', TIMESTAMP_NTZ'2022-01-04 00:00:00'),
+                    (2L, TIMESTAMP_NTZ'2022-03-04 00:00:00', TIMESTAMP_NTZ'2022-01-31 00:00:00'),
+                    (3L, TIMESTAMP_NTZ'2022-03-01 00:00:00', TIMESTAMP_NTZ'2022-02-20 00:00:00') AS t(id, loaded, sampled)""")
+    got = {(str(r.month), r.n_rows, r.is_final) for r in jobs.monthly_counts(versions).collect()}
+    assert got == {("2022-01-01", 1, True), ("2022-02-01", 1, False)}

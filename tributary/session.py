@@ -6,6 +6,7 @@ Only a local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -27,6 +28,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tribu
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "16g")
         .getOrCreate()
@@ -62,6 +65,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def table_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """The folder of the table that a job keeps for the inputs in ``base_dir``: the same on every run."""
+    inputs = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{job}/table-{inputs}"
+
+
 def local_path(path: str) -> str | None:
     """The file-system path when ``path`` is local, else None."""
     if path.startswith("file:"):

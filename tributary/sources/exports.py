@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tributary import presets
 
-# A comma is a separator when an even number of quotes follows it.
-SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, up to the next comma outside quotes; an
+# unclosed quote runs to the end of the line.
+FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 BYTE_ORDER_MARK = "﻿"
 
 
@@ -28,7 +29,7 @@ def _clean_line(c: Column) -> Column:
 
 def split_fields(c: Column) -> Column:
     """CSV fields: split outside quotes, enclosing quotes removed, doubled quotes undone."""
-    raw = F.split(c, SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD), 1)
     return F.transform(raw, lambda x: F.when(
         (F.length(x) >= 2) & x.startswith('"') & x.endswith('"'),
         F.regexp_replace(x.substr(F.lit(2), F.length(x) - 2), '""', '"'),

@@ -1,17 +1,25 @@
-"""Writing tables: plain overwrites, partition overwrites and snapshot merges.
-
-Merged tables are folders of numbered snapshots, ``snapshot=<n>``.  A merge
-writes the next snapshot in full and Spark's commit marker (``_SUCCESS``)
-makes it visible; readers take the newest committed snapshot.  A merge that
-dies part-way leaves an uncommitted folder that readers skip, so a re-run
-produces the same table.
+"""Writing tables: plain overwrites, partition overwrites and snapshots.
+
+Tables that outlive a run are folders of numbered snapshots, ``snapshot=<n>``.  A write
+or merge makes the next snapshot in full and Spark's commit marker
+(``_SUCCESS``) makes it visible; readers take the newest committed snapshot.
+A write that dies part-way leaves an uncommitted folder that readers skip, so
+a re-run produces the same table.  Older snapshots stay for those still
+reading them; remove them when no reader is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+#: For writing and reading: text comes back exactly, with its blanks, quotes and line
+#: breaks, and an empty text differs from a null (``\\N``).
+CSV_OPTIONS = {
+    "header": "true", "nullValue": "\\N", "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,13 +33,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder; only for folders that the caller made in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
     """Writes ``df`` to ``path``, replacing any earlier table there."""
-    writer = df.write.mode("overwrite").format(fmt)
+    _save(df.write.mode("overwrite"), path, partition_by, fmt)
+
+
+def _save(writer: DataFrameWriter, path: str, partition_by: Sequence[str], fmt: str) -> None:
+    writer = writer.format(fmt)
     if fmt == "csv":
-        # Text is kept exactly: no trimming of surrounding blanks.
-        writer = (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
-                  .option("ignoreTrailingWhiteSpace", "false"))
+        writer = writer.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -64,8 +80,12 @@ def _snapshots(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
 
 def latest_snapshot(spark: SparkSession, table: str) -> str | None:
     """Path of the newest committed snapshot, or None for a new table."""
-    committed = [n for n, ok in _snapshots(spark, table) if ok]
-    return f"{table}/snapshot={committed[-1]}" if committed else None
+    return next(reversed(committed_snapshots(spark, table)), None)
+
+
+def committed_snapshots(spark: SparkSession, table: str) -> list[str]:
+    """Paths of all committed snapshots, oldest first."""
+    return [f"{table}/snapshot={n}" for n, ok in _snapshots(spark, table) if ok]
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
@@ -75,6 +95,15 @@ def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_snapshot(spark: SparkSession, table: str, df: DataFrame, partition_by: Sequence[str] = (),
+                   fmt: str = "parquet") -> str:
+    """Writes ``df`` as the next snapshot of ``table`` and returns the snapshot's path."""
+    taken = [n for n, _ in _snapshots(spark, table)]
+    target = f"{table}/snapshot={(max(taken) + 1) if taken else 0}"
+    _save(df.write.mode("errorifexists"), target, partition_by, fmt)
+    return target
+
+
 def merge_snapshot(spark: SparkSession, table: str, incoming: DataFrame,
                    merge: Callable[[DataFrame], DataFrame]) -> str:
     """Writes ``merge(previous snapshot + incoming)`` as the next snapshot.
@@ -84,7 +113,4 @@ def merge_snapshot(spark: SparkSession, table: str, incoming: DataFrame,
     """
     current = latest_snapshot(spark, table)
     combined = incoming if current is None else spark.read.parquet(current).unionByName(incoming)
-    taken = [n for n, _ in _snapshots(spark, table)]
-    target = f"{table}/snapshot={(max(taken) + 1) if taken else 0}"
-    merge(combined).write.mode("errorifexists").parquet(target)
-    return target
+    return write_snapshot(spark, table, merge(combined))

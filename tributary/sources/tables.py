@@ -80,13 +80,14 @@ CLEANED_SCHEMA = (
 
 def read_cleaned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Reads a cleaned, labelled table back (Parquet, or headed CSV with the
-    cleaned schema, so nothing is inferred).  Raises FileNotFoundError when
-    it is missing."""
-    from tributary.sources.sinks import path_exists
+    cleaned schema, so nothing is inferred): the newest snapshot in ``path``,
+    or the files themselves where there are no snapshots.  Raises
+    FileNotFoundError when it is missing."""
+    from tributary.sources import sinks
 
-    if not path_exists(spark, path):
+    if not sinks.path_exists(spark, path):
         raise FileNotFoundError(f"cleaned table not found: {path}")
+    path = sinks.latest_snapshot(spark, path) or path
     if fmt == "csv":
-        return (spark.read.schema(CLEANED_SCHEMA).option("header", "true").option("nullValue", "")
-                .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+        return spark.read.schema(CLEANED_SCHEMA).options(**sinks.CSV_OPTIONS).option("multiLine", "true").csv(path)
     return spark.read.format(fmt).load(path)

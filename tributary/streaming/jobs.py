@@ -18,10 +18,11 @@ from tributary import presets
 from tributary.functions.rules import label_expression
 from tributary.session import run_dir
 from tributary.sources import sinks
-from tributary.sources.tables import current_versions
+from tributary.sources.tables import current_versions, first_versions
 
 LABEL = presets.LABEL_COLUMN
-LATE_LOAD = "30 days"
+LATE_LOAD_DAYS = 30
+MONTHLY_KEY = ["month", "water_body_type", LABEL]
 
 
 def sample_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,26 +36,21 @@ def sample_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def _run(writer, checkpoint: str) -> dict:
+def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return query.lastProgress or {}
 
 
-def labelled_versions(stream: DataFrame, delay: str = "1 day") -> DataFrame:
+def labelled_versions(stream: DataFrame) -> DataFrame:
     """(sample_id, batch_id, loaded_at, water_quality) once per loaded version.
 
-    Exact repeats share loaded_at, so deduplicating on the version key with
-    loaded_at under a watermark keeps the state bounded.
+    The keys of all versions seen stay in the state store, because a file may
+    arrive any time after newer ones; keep them on disk with the RocksDB store.
     """
-    return (
-        stream.withColumn("_loaded_event", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_loaded_event", delay)
-        .dropDuplicates([presets.SAMPLE_KEY, "batch_id", "_loaded_event"])
-        .select(presets.SAMPLE_KEY, "batch_id", "loaded_at", label_expression().alias(LABEL))
-    )
+    return stream.dropDuplicates([presets.SAMPLE_KEY, "batch_id"]).select(
+        presets.SAMPLE_KEY, "batch_id", "loaded_at", label_expression().alias(LABEL))
 
 
 def label_samples_stream(spark: SparkSession, landing_dir: str, output_dir: str | None = None,
@@ -82,8 +78,12 @@ def stream_upsert_current_samples(spark: SparkSession, landing_dir: str, table_d
     stream = sample_stream(spark, landing_dir, max_files_per_trigger).select(
         *UPSERT_COLUMNS, label_expression().alias(LABEL))
 
+    made: list[str] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sinks.merge_snapshot(batch.sparkSession, f"{table}/table", batch, lambda df: current_versions(df))
+        made.append(sinks.merge_snapshot(batch.sparkSession, f"{table}/table", batch, lambda df: current_versions(df)))
+        if len(made) > 2:  # this run's own snapshots, each superseded by the next
+            sinks.remove_folder(spark, made.pop(0))
 
     _run(stream.writeStream.foreachBatch(merge), f"{table}/_checkpoint")
     path = sinks.latest_snapshot(spark, f"{table}/table")
@@ -93,37 +93,20 @@ def stream_upsert_current_samples(spark: SparkSession, landing_dir: str, table_d
     return spark.read.parquet(path).select(*UPSERT_COLUMNS, LABEL)
 
 
-def first_versions(stream: DataFrame, delay: str = LATE_LOAD) -> DataFrame:
-    """The first loaded version of each sample, emitted once its sample time
-    is older than the watermark (latest sample time minus ``delay``).
+def monthly_counts(versions: DataFrame, delay_days: int = LATE_LOAD_DAYS) -> DataFrame:
+    """Counts per (month, water_body_type, class), each sample counted through
+    its first version if that was loaded within ``delay_days`` of sampling.
 
-    A version sampled before the watermark was loaded more than ``delay``
-    after sampling, so it could never count; Spark drops it as late.
+    ``is_final`` is true once load times have passed the month's end by
+    ``delay_days``: no later version can change the month then.
     """
-    version = F.struct("loaded_at", "batch_id")
-    payload = F.struct("sampled_at", "loaded_at", "batch_id", "water_body_type", *presets.LABEL_INPUTS)
-    return (
-        stream.withColumn("_sampled_event", F.col("sampled_at").cast("timestamp"))
-        .withWatermark("_sampled_event", delay)
-        .groupBy(presets.SAMPLE_KEY, "_sampled_event")
-        .agg(F.min_by(payload, version).alias("v"))
-        .select(presets.SAMPLE_KEY, "v.*")
-    )
-
-
-def monthly_counts(first: DataFrame, watermark: str | None, delay_days: int = 30) -> DataFrame:
-    """Counts per (month, water_body_type, class) of samples whose first
-    version was loaded within ``delay_days`` of sampling, for the months whose
-    end lies at or before the watermark."""
-    on_time = first.where(F.col("loaded_at") <= F.col("sampled_at") + F.expr(f"INTERVAL {delay_days} DAYS"))
-    counted = on_time.select(
-        F.trunc("sampled_at", "month").alias("month"), "water_body_type", label_expression().alias(LABEL))
-    if watermark is None:
-        counted = counted.where(F.lit(False))
-    else:
-        closed_before = F.to_timestamp_ntz(F.lit(watermark[:19].replace("T", " ")))
-        counted = counted.where(F.add_months(F.col("month"), 1).cast("timestamp_ntz") <= closed_before)
-    return counted.groupBy("month", "water_body_type", LABEL).agg(F.count(F.lit(1)).alias("n_rows"))
+    delay = F.expr(f"INTERVAL {delay_days} DAYS")
+    newest = versions.agg(F.max("loaded_at")).first()[0]
+    counted = first_versions(versions).where(F.col("loaded_at") <= F.col("sampled_at") + delay).select(
+        F.trunc("sampled_at", "month").alias("month"), "water_body_type", LABEL)
+    counts = counted.groupBy(*MONTHLY_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
+    month_end = F.add_months("month", 1).cast("timestamp_ntz")
+    return counts.withColumn("is_final", F.lit(newest).cast("timestamp_ntz") >= month_end + delay)
 
 
 def stream_monthly_class_counts(spark: SparkSession, landing_dir: str, output_dir: str | None = None,
@@ -131,17 +114,16 @@ def stream_monthly_class_counts(spark: SparkSession, landing_dir: str, output_di
     """Monthly class counts per water body type, each sample counted once.
 
     A sample counts through its first version, and only when that version
-    was loaded at most 30 days after sampling.  First versions stream into
-    a table as the watermark closes them; a month's counts are written once
-    the stream's sample times have passed its end by 30 days.  The counts
-    table is rebuilt from the first-version table on every run, so a resumed
-    run neither loses nor doubles counts.
+    was loaded at most 30 days after sampling.  Labelled versions are appended
+    to a narrow table exactly once; every run then counts that table anew and
+    writes a snapshot of all months, open ones included, with ``is_final``
+    telling them apart.  So late files, a stop or a run without new files
+    neither lose nor double counts.
     """
     out = output_dir or run_dir(spark, "monthly_class_counts")
-    stream = first_versions(sample_stream(spark, landing_dir, max_files_per_trigger))
-    progress = _run(stream.writeStream.format("parquet").outputMode("append").option("path", f"{out}/first_versions"),
-                    f"{out}/_checkpoint")
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    first = spark.read.parquet(f"{out}/first_versions")
-    sinks.write_table(monthly_counts(first, watermark), f"{out}/counts")
-    return spark.read.parquet(f"{out}/counts")
+    stream = sample_stream(spark, landing_dir, max_files_per_trigger).select(
+        presets.SAMPLE_KEY, "batch_id", "loaded_at", "sampled_at", "water_body_type", label_expression().alias(LABEL))
+    _run(stream.writeStream.format("parquet").outputMode("append").option("path", f"{out}/versions"),
+         f"{out}/_checkpoint")
+    counts = monthly_counts(spark.read.parquet(f"{out}/versions"))
+    return spark.read.parquet(sinks.write_snapshot(spark, f"{out}/counts", counts)).select(*MONTHLY_KEY, "n_rows")
