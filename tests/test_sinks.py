@@ -41,10 +41,24 @@ def test_export_rewrite_replaces_rows(spark, sf_small, scratch):
     first = run_jobs.export_run_predictions(spark, sf_small, out).count()
     again = run_jobs.export_run_predictions(spark, sf_small, out).count()
     assert first == again > 0
-    folders = sorted(os.listdir(out))
+    assert run_jobs.exported_predictions(spark, out).count() == first
+    folders = sorted(os.listdir(sinks.latest_snapshot(spark, out)))
     assert any(f.startswith("model_name=") for f in folders)
 
 
+def test_export_of_one_run_leaves_the_others(spark, scratch):
+    row = "run_id long, model_name string, variant string, fold int, sample_id long, proba_0 double, proba_1 double, " \
+          "proba_2 double, y_true int, y_pred int, y_pred_confidence double"
+    first = [(run, "tree", "007", None, s, 0.5, 0.5, None, 0, 0, 0.5) for run in (1, 2) for s in (1, 2)]
+    spark.createDataFrame(first, row).write.parquet(f"{scratch}/a/predictions.parquet")
+    spark.createDataFrame([(2, "tree", "007", None, 9, 0.1, 0.9, None, 1, 1, 0.9)], row).write.parquet(f"{scratch}/b/predictions.parquet")
+    written = run_jobs.export_run_predictions(spark, f"{scratch}/a", f"{scratch}/out")
+    run_jobs.export_run_predictions(spark, f"{scratch}/b", f"{scratch}/out")
+    got = run_jobs.exported_predictions(spark, f"{scratch}/out").collect()
+    assert sorted((r.run_id, r.variant, r.sample_id) for r in got) == [(1, "007", 1), (1, "007", 2), (2, "007", 9)]
+    assert written.count() == 4  # still readable after the later export
+
+
 def test_missing_input_stops(spark, scratch):
     with pytest.raises(FileNotFoundError):
         sample_jobs.clean_and_label_samples(spark, f"{scratch}/nowhere")
@@ -67,3 +81,21 @@ def test_cleaned_csv_round_trip(spark, sf_small, scratch):
     assert list(a.columns) == list(b.columns) and len(a) == len(b)
     for c in a.columns:
         assert ((a[c] == b[c]) | (a[c].isna() & b[c].isna())).all(), c
+
+
+def test_cleaned_csv_keeps_odd_text(spark, scratch):
+    from tributary.sources.tables import CLEANED_SCHEMA, read_cleaned
+
+    texts = ["", None, " padded ", "two\nlines", "a\r\nb", 'say "hi", twice', "back\\slash", '\\"', "NULL"]
+    rows = [(i, t, t, None, 1.5, None, 7.0, 0.15, 1) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, CLEANED_SCHEMA)
+    sinks.write_snapshot(spark, f"{scratch}/odd", table, fmt="csv")
+    got = read_cleaned(spark, f"{scratch}/odd", "csv")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
+
+
+def test_default_tables_persist(spark, sf_small):
+    first = sample_jobs.upsert_current_samples(spark, sf_small)
+    again = sample_jobs.upsert_current_samples(spark, sf_small)
+    assert os.path.dirname(first.inputFiles()[0].rsplit("/", 1)[0]) == os.path.dirname(again.inputFiles()[0].rsplit("/", 1)[0])
+    assert first.count() == again.count() == first.select("sample_id").distinct().count()

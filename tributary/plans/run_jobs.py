@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tributary import presets
 from tributary.operators import metrics
-from tributary.session import run_dir
+from tributary.session import table_dir
 from tributary.sources import sinks
 from tributary.sources.tables import current_samples, read_table
 from tributary.plans.sqlparts import current_cte
@@ -105,16 +105,31 @@ EXPORT_COLUMNS = ["run_id", "model_name", "variant", presets.SAMPLE_KEY, "proba_
 def export_run_predictions(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes every run's test rows under model_name=/variant=/run_id= folders.
 
-    Writing a run again replaces that run's folder and leaves other runs
-    alone (dynamic partition overwrite).  Returns the rows written.
+    Each export is a new snapshot in ``output_dir``, by default one table per
+    ``base_dir``; :func:`exported_predictions` reads every run from the newest
+    export that holds it, so writing a run again replaces its rows and leaves
+    other runs alone.  Returns the rows written.
     """
     rows = _tests(spark, base_dir).select(*EXPORT_COLUMNS)
-    path = output_dir or run_dir(spark, "run_predictions")
-    sinks.overwrite_partitions(rows, path, ["model_name", "variant", "run_id"])
+    table = output_dir or table_dir(spark, "run_predictions", base_dir)
+    # A run's rows go to few tasks, a large run's to several, so that not every task writes a file per run.
+    path = sinks.write_snapshot(spark, table, rows.hint("rebalance", F.col("run_id")), ["model_name", "variant", "run_id"])
     # With the schema given, folder names such as variant=007 stay text.
     return spark.read.schema(rows.schema).parquet(path).select(*EXPORT_COLUMNS)
 
 
+def exported_predictions(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of every exported run, each from the newest export that holds the run."""
+    exports = sinks.committed_snapshots(spark, table)
+    if not exports:
+        raise FileNotFoundError(f"no exported predictions in {table}")
+    schema = ("run_id bigint, model_name string, variant string, sample_id bigint, proba_0 double, proba_1 double, "
+              "proba_2 double, y_true int, y_pred int, y_pred_confidence double, snapshot int")
+    rows = spark.read.schema(schema).option("basePath", table).parquet(*exports)
+    newest = rows.groupBy("run_id").agg(F.max("snapshot").alias("snapshot"))
+    return rows.join(newest, ["run_id", "snapshot"]).select(*EXPORT_COLUMNS)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 def _stats_sql(keys: str = "run_id", where: str = "fold IS NULL", source: str = "predictions") -> str:
     """CTEs t (rows), pairs, st (per class s, p, tp, precision, recall, f1)."""

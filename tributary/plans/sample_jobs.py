@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tributary import presets
 from tributary.functions.rules import label_expression, rule_columns
 from tributary.operators import cleaning
-from tributary.session import run_dir
+from tributary.session import run_dir, table_dir
 from tributary.sources import sinks
 from tributary.sources.tables import current_samples, current_versions, read_table
 
@@ -78,16 +78,15 @@ def clean_and_label_samples(spark: SparkSession, base_dir: str, output_dir: str
                             fmt: str = "parquet") -> DataFrame:
     """Writes the cleaned, labelled table of current samples and returns it.
 
-    Stops with FileNotFoundError when the sample table is missing; replaces
-    any earlier table at ``output_dir``.  ``fmt`` is ``parquet`` or ``csv``
-    (headed).
+    Stops with FileNotFoundError when the sample table is missing.  The new
+    snapshot replaces any earlier one in ``output_dir``, by default one table
+    per ``base_dir``.  ``fmt`` is ``parquet`` or ``csv`` (headed).
     """
     from tributary.sources.tables import read_cleaned
 
     cleaned = cleaned_current(spark, base_dir)
-    path = output_dir or run_dir(spark, "cleaned_samples")
-    sinks.write_table(cleaned, path, fmt=fmt)
-    return read_cleaned(spark, path, fmt)
+    table = output_dir or table_dir(spark, f"cleaned_samples_{fmt}", base_dir)
+    return read_cleaned(spark, sinks.write_snapshot(spark, table, cleaned, fmt=fmt), fmt)
 
 
 def label_by_rule_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,14 +101,15 @@ def label_by_rule_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.label_by_rule_sets(cur, rule_sets)
 
 
-def upsert_current_samples(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+def upsert_current_samples(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merges the loaded sample versions into a table of current versions.
 
     A stored row is replaced only by a newer version (greater loaded_at,
-    then batch_id); merging the same rows again changes nothing.
+    then batch_id); merging the same rows again changes nothing.  The table
+    is in ``output_dir``, by default one table per ``base_dir``.
     """
     incoming = read_table(spark, base_dir, "water_samples")
-    table = table_dir or run_dir(spark, "current_samples")
+    table = output_dir or table_dir(spark, "current_samples", base_dir)
     path = sinks.merge_snapshot(spark, table, incoming, lambda df: current_versions(df))
     return spark.read.parquet(path)
 
