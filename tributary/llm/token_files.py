@@ -32,7 +32,8 @@ from tributary.llm import perfect_hash
 SLOT = np.dtype([("fingerprint", "<u4"), ("n_ids", "<u4"), ("offset", "<i8"), ("copies", "<i8")])
 RECORD = np.dtype([("key", "<i8"), ("n_ids", "<i8")])
 _HEADER = 5 * 8
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
+_ENCODED_AT_ONCE = 10_000
 _CLOSING_MARKS = re.compile(rb"([A-Za-z0-9])([.,;:!?%&$#*]+)(?=[\x20\x09-\x0D]|$)")
 _CHUNK_CHARS = 4_000_000
 _READ_BYTES = 8 << 20
@@ -55,8 +56,8 @@ class WordEncoder:
 
     Right for tokenizers that never let a token span white space.  Words that
     differ only in A-Z case or in closing punctuation share their parts if the
-    tokenizer treats them so.  The memory of encoded words is emptied when it
-    holds ``_CACHED_WORDS``.
+    tokenizer treats them so.  When the memory of encoded words would exceed
+    ``_CACHED_WORDS``, only those of the texts at hand stay in it.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -90,13 +91,15 @@ class WordEncoder:
                 words.append(self._split(texts[end]))
                 chars += len(texts[end] or "")
                 end += 1
-            new = list(set().union(*words).difference(self.known))
+            distinct = set().union(*words)
+            new = list(distinct.difference(self.known))
             if len(self.known) + len(new) > _CACHED_WORDS:
-                self.known = {}
-                new = list(set().union(*words))
-            spelled = [w.decode("utf-8", "surrogatepass") for w in new]
-            for word, got in zip(new, self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-                self.known[word] = np.array(got.ids, self.kind).tobytes()
+                self.known = {w: self.known[w] for w in distinct.intersection(self.known)}
+            for at in range(0, len(new), _ENCODED_AT_ONCE):
+                part = new[at:at + _ENCODED_AT_ONCE]
+                spelled = [w.decode("utf-8", "surrogatepass") for w in part]
+                for word, got in zip(part, self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
+                    self.known[word] = np.array(got.ids, self.kind).tobytes()
             for own in words:
                 yield b"".join(map(self.known.__getitem__, own))
             start = end
