@@ -27,7 +27,8 @@ from tributary.session import materialize
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH_BITS = 512
 _WIDEST = 1 << 17
-_BLOCK = 512
+#: So many pairs of a run are compared at once.
+_BLOCK_PAIRS = 1 << 17
 _OUT_ROWS = 20_000
 #: Up to so many pairs of keys, some 50 MB, go to every executor; more are joined by a shuffle.
 _BROADCAST_ROWS = 2_000_000
@@ -113,7 +114,7 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 found.append(signatures(own, percent).view(np.int64))
                 keys.append(np.full(len(found[-1]), key, np.int64))
                 rows += len(found[-1])
-                if rows > 50 * _OUT_ROWS:
+                if rows > 10 * _OUT_ROWS:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(keys))], names=["signature", "key"])
                     keys, found, rows = [], [], 0
             if found:
@@ -136,10 +137,13 @@ def _run_pairs(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, labels
     Without ``every``, a text is paired with the first text that is close to
     it and each of those with the first one closer to the front.
     """
-    for start in range(0, len(keys), _BLOCK):
-        close = _close(sketches, sizes, slice(start, start + _BLOCK), percent)
-        close &= labels[start:start + _BLOCK, None] != labels[None]
-        close &= np.arange(len(keys))[None] < np.arange(start, min(start + _BLOCK, len(keys)))[:, None]
+    block = _BLOCK_PAIRS // len(keys) + 1
+    for start in range(0, len(keys), block):
+        end = min(start + block, len(keys))
+        # Only texts further ahead are partners, so the rest of the run isn't looked at.
+        close = _close(sketches[:end], sizes[:end], slice(start, end), percent)
+        close &= labels[start:end, None] != labels[None, :end]
+        close &= np.arange(end)[None] < np.arange(start, end)[:, None]
         if every:
             a, b = np.nonzero(close)
         else:
