@@ -100,10 +100,10 @@ def _plausible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame
 
 
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """A row for each signature of each text; copies within a batch sign once."""
+    """A row for each signature of each text; copies within a partition sign once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
         for batch in batches:
-            seen: set[bytes] = set()
             keys, found, rows = [], [], 0
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = shingle_set(text, words)
