@@ -34,6 +34,12 @@ _OUT_ROWS = 20_000
 _BROADCAST_ROWS = 2_000_000
 #: The first looks at the runs read one in so many signatures: similar texts share dozens.
 _SAMPLED = 8
+#: In runs of more texts, long texts bring their wide sketches along: short ones would let nearly all pairs pass.
+_FEW = 16
+#: Longer runs are cut into pieces of about so many texts, and every two pieces are compared on their own.
+_PIECE = 2048
+#: So many bytes of wide sketches are compared at once.
+_BLOCK_BYTES = 1 << 23
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -123,6 +129,28 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "signature long, key long")
 
 
+def _crowded(shared: DataFrame, known: DataFrame) -> DataFrame:
+    """Runs for a look at every pair, from rows (signature, key).
+
+    Long runs are dealt out: each text goes to one run for every two pieces
+    that its own piece is part of, and ``side`` tells the two apart (0 where a
+    piece is compared with itself).
+    """
+    crowds = materialize(shared.groupBy("signature").agg(F.count("*").alias("n")).where(F.col("n") > _FEW), "long-runs")
+    if crowds.count() <= _BROADCAST_ROWS:
+        crowds = F.broadcast(crowds)
+    pieces = F.ceil(F.col("n") / _PIECE)
+    own = F.pmod(F.xxhash64("node"), pieces)
+    pairs = F.when(F.col("n") > _PIECE, F.transform(F.sequence(F.lit(0).cast("long"), pieces - 1), lambda other: F.struct(
+        F.xxhash64("signature", F.least(own, other), F.greatest(own, other)).alias("signature"),
+        F.when(own == other, 0).when(own < other, 1).otherwise(2).cast("byte").alias("side"))))
+    alone = F.array(F.struct("signature", F.lit(0).cast("byte").alias("side")))
+    sketches = F.when((F.col("n") > _FEW) & (F.col("size") > _SKETCH_BITS), F.col("wide")).otherwise(F.col("sketch"))
+    return (shared.join(crowds, "signature", "left").join(known, "key")
+            .select(F.explode(F.coalesce(pairs, alone)).alias("run"), "node", "size", sketches.alias("sketch"), "component")
+            .select("run.signature", F.col("node").alias("key"), "size", "sketch", "component", "run.side"))
+
+
 def _close(sketches: np.ndarray, sizes: np.ndarray, rows: slice, percent: int) -> np.ndarray:
     """Which pairs of ``rows`` with all texts of a run may be similar enough."""
     bits = np.bitwise_count(sketches[rows, None] ^ sketches[None]).sum(axis=2, dtype=np.int64)
@@ -130,22 +158,39 @@ def _close(sketches: np.ndarray, sizes: np.ndarray, rows: slice, percent: int) -
     return (100 + percent) * bits <= (100 - percent) * total
 
 
-def _run_pairs(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, labels: np.ndarray, percent: int,
+def _still_close(wide: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the pairs (a, b) the wide sketches of a run do not rule out."""
+    step = _BLOCK_BYTES // wide[0].nbytes + 1
+    bits = [np.bitwise_count(wide[a[i:i + step]] ^ wide[b[i:i + step]]).sum(axis=1, dtype=np.int64) for i in range(0, len(a), step)]
+    return (100 + percent) * np.concatenate([np.empty(0, np.int64), *bits]) <= (100 - percent) * (sizes[a] + sizes[b])
+
+
+def _run_pairs(keys: np.ndarray, sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, sides: np.ndarray, percent: int,
                every: bool) -> Iterator[np.ndarray]:
-    """Pairs of a run to verify, between texts of different labels.
+    """Pairs of a run to verify, between texts of different labels and sides.
 
     Without ``every``, a text is paired with the first text that is close to
     it and each of those with the first one closer to the front.
     """
+    width = min(map(len, sketches))
+    wide = np.frombuffer(b"".join(s if len(s) == width else fold(s, width).tobytes() for s in sketches), np.uint64).reshape(len(keys), -1)
+    short = wide
+    while short.shape[1] > _SKETCH_BITS // 64:
+        short = short[:, :short.shape[1] // 2] ^ short[:, short.shape[1] // 2:]
     block = _BLOCK_PAIRS // len(keys) + 1
     for start in range(0, len(keys), block):
         end = min(start + block, len(keys))
         # Only texts further ahead are partners, so the rest of the run isn't looked at.
-        close = _close(sketches[:end], sizes[:end], slice(start, end), percent)
+        close = _close(short[:end], sizes[:end], slice(start, end), percent)
         close &= labels[start:end, None] != labels[None, :end]
         close &= np.arange(end)[None] < np.arange(start, end)[:, None]
+        if sides[0]:
+            close &= sides[start:end, None] != sides[None, :end]
         if every:
             a, b = np.nonzero(close)
+            if short is not wide:
+                kept = _still_close(wide, sizes, start + a, b, percent)
+                a, b = a[kept], b[kept]
         else:
             a = np.flatnonzero(close.any(axis=1))
             b = close[a].argmax(axis=1)
@@ -154,40 +199,47 @@ def _run_pairs(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, labels
 
 
 def _candidates(runs: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Distinct pairs to verify from rows (signature, key, size, sketch, component)."""
+    """Distinct pairs to verify from rows (signature, key, size, sketch, component, side)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(table: pa.Table) -> Iterator[np.ndarray]:
-            signature, keys, sizes, labels = (table.column(c).to_numpy() for c in ("signature", "key", "size", "component"))
-            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(keys), -1)
+            signature, keys, sizes, labels, sides = (table.column(c).to_numpy() for c in ("signature", "key", "size", "component", "side"))
             starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
             for a, b in zip(starts.tolist(), np.append(starts[1:], len(keys)).tolist()):
                 if b - a > 1 and (labels[a:b] != labels[a]).any():
-                    yield from _run_pairs(keys[a:b], sizes[a:b], sketches[a:b], labels[a:b], percent, every)
+                    sketches = table.column("sketch").slice(a, b - a).to_pylist()
+                    yield from _run_pairs(keys[a:b], sizes[a:b], sketches, labels[a:b], sides[a:b], percent, every)
 
-        def rows(found: list[np.ndarray]) -> pa.RecordBatch:
-            unique = np.unique(np.concatenate([np.empty((0, 2), np.int64), *found]), axis=0)
+        def complete() -> Iterator[np.ndarray]:
+            waiting = None
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                table = pa.Table.from_batches([batch])
+                table = pa.concat_tables([waiting, table]) if waiting is not None else table
+                signature = table.column("signature").to_numpy()
+                cut = int(np.searchsorted(signature, signature[-1]))  # the last run may go on
+                if cut:
+                    yield from pairs(table.slice(0, cut))
+                waiting = table.slice(cut)
+            if waiting is not None:
+                yield from pairs(waiting)
+
+        def rows(unique: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(unique[:, 0]), pa.array(unique[:, 1])], names=["a", "b"])
 
-        waiting, found = None, []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([waiting, table]) if waiting is not None else table
-            signature = table.column("signature").to_numpy()
-            cut = int(np.searchsorted(signature, signature[-1]))  # the last run may go on
-            found += pairs(table.slice(0, cut)) if cut else []
-            waiting = table.slice(cut)
-            if sum(map(len, found)) > _OUT_ROWS:
+        found, n = [np.empty((0, 2), np.int64)], 0
+        for some in complete():
+            found.append(some)
+            n += len(some)
+            if n > _OUT_ROWS:
                 found = [np.unique(np.concatenate(found), axis=0)]
-                if len(found[0]) > _OUT_ROWS:
-                    yield rows(found)
-                    found = []
-        if waiting is not None:
-            found += pairs(waiting)
-        yield rows(found)
-
-    ordered = runs.select("signature", "key", "size", "sketch", "component").repartition("signature").sortWithinPartitions("signature", "key")
+                n = len(found[0])
+                if n > _OUT_ROWS // 2:
+                    yield rows(found[0])
+                    found, n = [found[0][:0]], 0
+        yield rows(np.unique(np.concatenate(found), axis=0))
+
+    ordered = runs.repartition("signature").sortWithinPartitions("signature", "key")
     pairs = ordered.mapInArrow(run, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("n"))
     if every:
         return pairs.select("a", "b")
@@ -239,11 +291,14 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     links, labels = None, None
     for sampled in (True, True, False):
         # Texts with equal sets answer to the first of them.
-        known = profiles.select("key", F.col("first").alias("node"), "size", "sketch")
+        known = profiles.select("key", F.col("first").alias("node"), "size", "sketch", "wide")
         known = (known.withColumn("component", F.col("node")) if labels is None else
                  known.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        runs = shared.where(F.pmod("signature", F.lit(_SAMPLED)) == 0) if sampled else shared
-        runs = runs.join(known, "key").select("signature", F.col("node").alias("key"), "size", "sketch", "component")
+        if sampled:
+            runs = (shared.where(F.pmod("signature", F.lit(_SAMPLED)) == 0).join(known, "key")
+                    .select("signature", F.col("node").alias("key"), "size", "sketch", "component", F.lit(0).cast("byte").alias("side")))
+        else:
+            runs = _crowded(shared, known)
         pairs = materialize(_plausible(_candidates(runs, percent, every=not sampled), profiles, percent), "similar-pairs")
         if not pairs.isEmpty():
             found = materialize(_links(pairs, source, words, percent), "similar-pairs")
