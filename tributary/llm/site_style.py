@@ -5,14 +5,15 @@ text repeats from page to page, or whose children always look alike, carries
 little information: entropy measures both, and branches in which nothing is
 informative are removed from every page.  Elements that name their purpose
 (navigation, forms, adverts, comments and the like) go in any case, so pages
-of small sites are cleaned too.
+of small sites are cleaned too.  Only where such an element wraps nearly all of
+a site's text, or the only article of a page, what it holds is judged instead.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -30,7 +31,7 @@ INLINE = frozenset(
 #: Elements that never hold main text.
 REMOVED = frozenset(
     "head title script style noscript template iframe object svg math canvas audio video map nav menu header footer aside "
-    "form button select option textarea input dialog datalist".split())
+    "button select option textarea input dialog datalist".split())
 #: Words of a class, id or role that name a purpose other than main text.
 PURPOSES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu "
@@ -53,7 +54,8 @@ class StyleRules:
     ``min_pages`` different pages.  ``decay`` is the weight that a node's
     children have against the node itself, to the power of their number.  A
     style with over ``main_share`` of a site's different texts, by length, is
-    never removed."""
+    never removed, nor is an element for its purpose if no more than that
+    share lies outside."""
 
     min_importance: float = 0.4
     min_pages: int = 10
@@ -67,16 +69,26 @@ class _Element:
     style: str
     removed: bool
     content: bool
+    purposes: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Block:
-    """A run of text between block elements, with the style path that leads to it."""
+    """A run of text between block elements, with the style path that leads to it.
+
+    ``purposes`` are the paths of the elements around it that name a purpose.
+    """
 
     path: str
     text: str
     removed: bool
     in_content: bool
+    purposes: tuple[str, ...] = ()
+
+
+def _names_purpose(tag: str, words: Iterable[str]) -> bool:
+    """Whether an element's tag or names say that it isn't main text; only comments are articles too."""
+    return tag == "form" or tag not in ("html", "body") and not (COMMENTS if tag in CONTENT else PURPOSES).isdisjoint(words)
 
 
 class PageBlocks(HTMLParser):
@@ -102,7 +114,7 @@ class PageBlocks(HTMLParser):
         if text:
             top = self.open[-1] if self.open else _Element("", "", False, False)
             path = "/".join(e.style for e in self.open if e.tag not in INLINE)
-            self.blocks.append(Block(path, text, top.removed, top.content))
+            self.blocks.append(Block(path, text, top.removed, top.content, top.purposes))
 
     def _close_to(self, tags: set[str], scope: set[str]) -> None:
         """Ends the innermost open element of ``tags``, unless one of ``scope`` lies inside it."""
@@ -133,11 +145,12 @@ class PageBlocks(HTMLParser):
         hidden = ("hidden" in named or named.get("aria-hidden") == "true"
                   or "display:none" in named.get("style", "").replace(" ", "").lower())
         above = self.open[-1] if self.open else None
-        # A page or an article may be styled by what stands beside it ("has-sidebar"); only comments are articles too.
-        purpose = not words.isdisjoint(COMMENTS if tag in CONTENT else PURPOSES) and tag not in ("html", "body")
         style = tag + "".join("." + w for w in sorted(words))
-        self.open.append(_Element(tag, style, bool(above and above.removed) or tag in REMOVED or hidden or purpose,
-                                  bool(above and above.content) or tag in CONTENT))
+        purposes, purpose = above.purposes if above else (), _names_purpose(tag, words)
+        if purpose and tag not in INLINE:
+            purposes += ("/".join([*(e.style for e in self.open if e.tag not in INLINE), style]),)
+        self.open.append(_Element(tag, style, bool(above and above.removed) or tag in REMOVED or hidden or purpose and tag in INLINE,
+                                  bool(above and above.content) or tag in CONTENT, purposes))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
@@ -207,8 +220,25 @@ def noisy_branches(nodes: pd.DataFrame, rules: StyleRules) -> list[str]:
     return sorted(p for p, bad in noisy.items() if bad and not ("/" in p and noisy.get(p.rpartition("/")[0])))
 
 
+def wrappers(chars: Mapping[str, int], rules: StyleRules) -> list[str]:
+    """The styles that name a purpose ("has-sidebar") but hold nearly all text, from the characters of each style."""
+    total, inside = 0, {}
+    for path, n in chars.items():
+        styles = [s.split(".") for s in path.split("/")]
+        if any(tag in REMOVED for tag, *_ in styles):
+            continue
+        total += n
+        at = -1
+        for tag, *words in styles:
+            at = path.find("/", at + 1)
+            if _names_purpose(tag, words):
+                branch = path[:at] if at >= 0 else path
+                inside[branch] = inside.get(branch, 0) + n
+    return sorted(p for p, n in inside.items() if n >= (1 - rules.main_share) * total)
+
+
 def site_noise(pages: DataFrame, rules: StyleRules = StyleRules(), url: str = "url", html: str = "html") -> DataFrame:
-    """One row per host with noise: ``host`` and ``noise``, its noisy style branches.
+    """One row per host with either: ``noise``, its noisy style branches, and ``wrappers``.
 
     Pages with the same text count once, so copies do not make a text look
     like a template.
@@ -224,7 +254,9 @@ def site_noise(pages: DataFrame, rules: StyleRules = StyleRules(), url: str = "u
                 [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, _FEATURE.types)], schema=_FEATURE)
 
     def judge(nodes: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": nodes["host"].iloc[:1], "noise": [noisy_branches(nodes, rules)]})
+        content = nodes[nodes["kind"] == "content"]
+        return pd.DataFrame({"host": nodes["host"].iloc[:1], "noise": [noisy_branches(nodes, rules)],
+                             "wrappers": [wrappers(dict(zip(content["path"], content["chars"])), rules)]})
 
     rows = pages.select(host_of(pages[url]).alias("host"), pages[html].alias("html")).where("host is not null and html is not null")
     seen = (rows.mapInArrow(features, "host string, page long, path string, kind string, feature long, chars long")
@@ -241,7 +273,8 @@ def site_noise(pages: DataFrame, rules: StyleRules = StyleRules(), url: str = "u
     entropy = F.when(F.col("pages") > 1, 1 - F.col("node.log") / (F.col("node.n") * F.log("pages"))).otherwise(1.0)
     nodes = (sums.select("host", "path", "pages", kinds).where("node.n is not null")
              .select("host", "path", "pages", "node.kind", "node.chars", entropy.alias("importance")))
-    return nodes.groupBy("host").applyInPandas(judge, "host string, noise array<string>").where(F.size("noise") > 0)
+    return nodes.groupBy("host").applyInPandas(judge, "host string, noise array<string>, wrappers array<string>").where(
+        (F.size("noise") > 0) | (F.size("wrappers") > 0))
 
 
 _FEATURE = pa.schema([("host", pa.string()), ("page", pa.int64()), ("path", pa.string()), ("kind", pa.string()),
@@ -253,17 +286,34 @@ def host_of(url: Column) -> Column:
     return F.lower(F.nullif(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def main_text(html: str | None, noise: list[str]) -> str:
+def main_text(html: str | None, noise: list[str], wrapping: list[str] | None, rules: StyleRules = StyleRules()) -> str:
     """The main text, one line per block; empty if there is none.
 
     Where an article or main element holds text, only what it holds counts.
+    Without ``wrapping``, the site's wrappers, the page's own are taken.
     """
-    kept = [b for b in PageBlocks.read(html)
-            if not b.removed and not any(b.path == n or b.path.startswith(n + "/") for n in noise)]
+    read = [b for b in PageBlocks.read(html) if not b.removed]
+    if wrapping is None:
+        chars: dict[str, int] = {}
+        for b in read:
+            chars[b.path] = chars.get(b.path, 0) + len(b.text)
+        wrapping = wrappers(chars, rules)
+    informative = [b for b in read if not any(b.path == n or b.path.startswith(n + "/") for n in noise)]
+    depth = [sum(p not in wrapping for p in b.purposes) for b in informative]
+    kept = [b for b, d in zip(informative, depth) if not d]
     inside = [b for b in kept if b.in_content]
+    if not inside:  # an article in an element that names a purpose, unless it is a comment itself
+        articles = [(d, b) for b, d in zip(informative, depth) if b.in_content and _outside_article(b)]
+        inside = [b for d, b in articles if d == min(articles, key=lambda a: a[0])[0]]
     return "\n".join(b.text for b in inside or kept)
 
 
+def _outside_article(block: Block) -> bool:
+    """Whether all purposes around a block are named outside its article or main element."""
+    last = max(i for i, style in enumerate(block.path.split("/")) if style.split(".")[0] in CONTENT)
+    return all(p.count("/") < last for p in block.purposes)
+
+
 def extract_main_text(pages: DataFrame, rules: StyleRules = StyleRules(), key: str = "page_id", url: str = "url",
                       html: str = "html") -> DataFrame:
     """One row per page: its key, url, ``text`` and ``n_chars`` (code points).
@@ -273,11 +323,11 @@ def extract_main_text(pages: DataFrame, rules: StyleRules = StyleRules(), key: s
     """
     noise = materialize(site_noise(pages, rules, url, html), "site-noise")
     rows = (pages.select(pages[key].alias("key"), pages[url].alias("url"), pages[html].alias("html"), host_of(pages[url]).alias("host"))
-            .join(noise, "host", "left").select("key", "url", "html", "noise"))
+            .join(noise, "host", "left").select("key", "url", "html", "noise", F.when(F.col("host").isNotNull(), F.coalesce("wrappers", F.array().cast("array<string>")))))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h, n or []) for h, n in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = [main_text(h, n or [], w, rules) for h, n, w in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 names=["key", "url", "text", "n_chars"])
