@@ -69,20 +69,22 @@ def fit_language_model(labelled: DataFrame, text: str = "text", label: str = "la
     """Fits on at most ``max_samples`` texts, spread evenly over the labels.
 
     The sample follows a hash of the text, so copies count once and re-runs
-    agree.  Rows without a label or a letter teach nothing; None when no row
+    agree.  Every label has a text in it.  Rows without a label or a letter teach nothing; None when no row
     is left.  Only the sampled texts' distinct n-grams reach the driver.
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[label].alias("label")).where(
         F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().limit(max_samples + 1).collect()}
+    rows = rows.withColumn("at", F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE)))
+    different = rows.select("label", "at").distinct().groupBy("label").agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    counts = {r["label"]: (r["n"], r["first"]) for r in different.limit(max_samples + 1).collect()}
     if not counts:
         return None
     if len(counts) > max_samples:
         raise ValueError(f"more than {max_samples} labels; raise max_samples")
     share = max_samples // len(counts)
     chosen = F.lit(False)
-    for name, n in counts.items():  # half as much again, so that the cut below finds enough
-        chosen |= (F.col("label") == name) & (F.col("at") < int(min(1.0, 1.5 * share / n) * _HASH_RANGE))
+    for name, (n, first) in counts.items():  # half as much again, so that the cut below finds enough
+        chosen |= (F.col("label") == name) & (F.col("at") <= max(first, int(min(1.0, 1.5 * share / n) * _HASH_RANGE)))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,9 +93,8 @@ def fit_language_model(labelled: DataFrame, text: str = "text", label: str = "la
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())],
                                              names=["at", "label", "grams"])
 
-    sample = (rows.withColumn("at", F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE))).where(chosen)
-              .select("at", "label", "text").mapInArrow(grams, "at long, label string, grams binary")
-              .toPandas().drop_duplicates("at").sort_values("at"))
+    sample = (rows.where(chosen).groupBy("at", "label").agg(F.min("text").alias("text"))
+              .mapInArrow(grams, "at long, label string, grams binary").toPandas().sort_values(["at", "label"]))
     sample = sample.groupby("label", sort=True).head(share).reset_index(drop=True)
     labels = sorted(sample["label"].unique())
     codes = [np.frombuffer(g, np.int32) for g in sample["grams"]]
