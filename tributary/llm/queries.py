@@ -1,7 +1,8 @@
 """The corpus operators applied to whole tables.
 
 Every function takes ``(spark, base_dir)``, where ``base_dir`` holds
-``documents.parquet``, ``pages.parquet`` and ``benchmark.parquet``.
+``documents.parquet``, ``pages.parquet``, ``benchmark.parquet`` and
+``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import benchmark_tiling, language_kernel, repeated_bytes, repetition, secret_scan, shingle_join, site_style, source_mix, token_files
+from tributary.llm import (
+    benchmark_tiling, histogram_shards, language_kernel, pivot_clusters, repeated_bytes, repetition, secret_scan, shingle_join,
+    site_style, source_mix, token_files,
+)
 from tributary.session import run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -81,3 +85,17 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without 100-byte strings that came earlier."""
     return repeated_bytes.remove_repeated_bytes(_table(spark, base_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of each embedding, to balance a training mix over topics."""
+    return pivot_clusters.cluster_vectors(_table(spark, base_dir, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", pivot_clusters.centroid_digest().alias("centroid_sha256"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard of each document and its slot there, for shards of nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    return histogram_shards.shard_by_bytes(_table(spark, base_dir, "documents")).select(
+        "doc_id", histogram_shards.row_bytes(F.col("text")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
