@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -40,6 +41,7 @@ PURPOSES = frozenset(
     "comment comments reply replies respond disqus pagination pager toolbar widget skip".split())
 COMMENTS = frozenset("comment comments reply replies".split())
 CONTENT = frozenset(("article", "main"))
+_DEPTH = 512  # below this many elements, styles are no longer told apart by place; browsers nest no deeper either
 _CLOSES_P = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main "
     "menu nav ol p pre section table ul".split())
@@ -65,11 +67,14 @@ class StyleRules:
 
 @dataclass
 class _Element:
+    """An open element; ``content`` is the article or main element it lies in, ``path`` its style path."""
+
     tag: str
-    style: str
     removed: bool
-    content: bool
+    content: str
     purposes: tuple[str, ...] = ()
+    path: str = ""
+    depth: int = 0
 
 
 @dataclass(frozen=True)
@@ -91,12 +96,23 @@ def _names_purpose(tag: str, words: Iterable[str]) -> bool:
     return tag == "form" or tag not in ("html", "body") and not (COMMENTS if tag in CONTENT else PURPOSES).isdisjoint(words)
 
 
+def _purpose_words(names: str, in_content: bool) -> set[str]:
+    """The words of an element's names that may tell its purpose.
+
+    Inside an article a name must be made of such words alone ("ad-banner", not
+    "section-header"), unless it speaks of comments.
+    """
+    parts = [set(re.findall(r"[a-z]+", name)) for name in names.split()]
+    return set().union(*(p for p in parts if not in_content or p <= PURPOSES or p & COMMENTS))
+
+
 class PageBlocks(HTMLParser):
     """Reads a page, however broken, into text blocks in page order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[_Element] = []
+        self.tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.blocks: list[Block] = []
 
@@ -112,16 +128,25 @@ class PageBlocks(HTMLParser):
         text = " ".join("".join(self.pieces).split())
         self.pieces.clear()
         if text:
-            top = self.open[-1] if self.open else _Element("", "", False, False)
-            path = "/".join(e.style for e in self.open if e.tag not in INLINE)
-            self.blocks.append(Block(path, text, top.removed, top.content, top.purposes))
+            top = self.open[-1] if self.open else _Element("", False, "")
+            self.blocks.append(Block(top.path, text, top.removed, bool(top.content), top.purposes))
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, 0)  # as browsers do, whatever stands in <![...]>
+
+    def _close(self, at: int) -> None:
+        """Ends the open elements from number ``at`` on."""
+        self.tags.subtract(e.tag for e in self.open[at:])
+        del self.open[at:]
 
     def _close_to(self, tags: set[str], scope: set[str]) -> None:
         """Ends the innermost open element of ``tags``, unless one of ``scope`` lies inside it."""
+        if not any(self.tags[t] for t in tags):
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at].tag in tags:
                 self._end_block()
-                del self.open[at:]
+                self._close(at)
                 return
             if self.open[at].tag in scope:
                 return
@@ -140,17 +165,21 @@ class PageBlocks(HTMLParser):
         if tag in VOID:
             return
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "style", "hidden", "aria-hidden")}
-        names = " ".join(named.get(k, "") for k in ("class", "id", "role")).lower()
-        words = set(re.findall(r"[a-z]+", names))
+        names = " ".join(named.get(k, "") for k in ("class", "id", "role")).lower() if named else ""
         hidden = ("hidden" in named or named.get("aria-hidden") == "true"
                   or "display:none" in named.get("style", "").replace(" ", "").lower())
-        above = self.open[-1] if self.open else None
-        style = tag + "".join("." + w for w in sorted(words))
-        purposes, purpose = above.purposes if above else (), _names_purpose(tag, words)
-        if purpose and tag not in INLINE:
-            purposes += ("/".join([*(e.style for e in self.open if e.tag not in INLINE), style]),)
-        self.open.append(_Element(tag, style, bool(above and above.removed) or tag in REMOVED or hidden or purpose and tag in INLINE,
-                                  bool(above and above.content) or tag in CONTENT, purposes))
+        above = self.open[-1] if self.open else _Element("", False, "")
+        path, depth = above.path, above.depth
+        purposes, purpose = above.purposes, _names_purpose(tag, _purpose_words(names, bool(above.content)) if names else ())
+        if tag not in INLINE and depth < _DEPTH:
+            style = ".".join((tag, *sorted(set(re.findall(r"[a-z]+", names))))) if names else tag
+            path, depth = f"{path}/{style}" if depth else style, depth + 1
+            if purpose:
+                purposes += (path,)
+        unwanted = tag in REMOVED and (tag != "header" or above.content != "article")  # an article's header has its title
+        self.tags[tag] += 1
+        self.open.append(_Element(tag, above.removed or unwanted or hidden or purpose and tag in INLINE,
+                                  tag if tag in CONTENT else above.content, purposes, path, depth))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
@@ -159,14 +188,14 @@ class PageBlocks(HTMLParser):
         if tag in INLINE:
             for at in range(len(self.open) - 1, -1, -1):
                 if self.open[at].tag == tag:
+                    self.tags[tag] -= 1
                     del self.open[at]
                     return
                 if self.open[at].tag not in INLINE:
                     return
-        elif any(e.tag == tag for e in self.open):
+        elif self.tags[tag]:
             self._end_block()
-            while self.open.pop().tag != tag:
-                pass
+            self._close(max(i for i, e in enumerate(self.open) if e.tag == tag))
         elif tag == "p":
             self._end_block()
 
@@ -179,18 +208,24 @@ def _digest(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def _ancestors(path: str) -> Iterator[tuple[str, str]]:
+    """Each style above ``path`` with the child that leads there."""
+    while "/" in path:
+        path, _, last = path.rpartition("/")
+        yield path, last
+
+
 def page_features(blocks: list[Block]) -> dict[tuple[str, str, int], int]:
     """What a page adds to its site's tree: the texts of each style and the
     order of each style's children, with their numbers of characters."""
     found: dict[tuple[str, str, int], int] = {}
     children: dict[str, list[str]] = {}
+    above: dict[str, list[tuple[str, str]]] = {}
     for block in blocks:
         text = (block.path, "content", _digest(block.text))
         found[text] = found.get(text, 0) + len(block.text)
-        path = block.path
-        children.setdefault(path, []).append("#text")
-        while "/" in path:
-            path, _, last = path.rpartition("/")
+        children.setdefault(block.path, []).append("#text")
+        for path, last in above.get(block.path) or above.setdefault(block.path, list(_ancestors(block.path))):
             children.setdefault(path, []).append(last)
     return found | {(path, "presentation", _digest(" ".join(order))): 0 for path, order in children.items()}
 
