@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tributary import presets
 from tributary.functions.binning import equal_width_bin
+from tributary.operators import running
 from tributary.operators.ranking import global_rank
+from tributary.session import materialize
 
 LABEL = presets.LABEL_COLUMN
 
@@ -42,15 +44,13 @@ def _finite(c: Column) -> Column:
 def box_stats(labelled: DataFrame, value: str = "temp_max") -> DataFrame:
     """Quartiles (linear interpolation), whiskers at 1.5 IQR and outlier count per class.
 
-    Exact percentiles keep each class's distinct values in memory, which
-    suits readings of limited precision; see :func:`approx_box_stats` for
-    continuous inputs.
+    The quartiles are exact, and no class's values are gathered in one task.
     """
-    vals = labelled.select(LABEL, F.col(value).alias("v")).where(F.col("v").isNotNull())
-    quart = vals.groupBy(LABEL).agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-    ).select(
+    vals = materialize(labelled.select(LABEL, F.col(value).alias("v")).where(F.col("v").isNotNull()), "box-values")
+    quart = running.exact_quantiles(
+        vals.select(LABEL, F.col("v").cast("double").alias("value")), [LABEL], [0.25, 0.5, 0.75],
+        running.value_cuts(vals, ["v"]), F.lit("v"),
+    ).withColumnRenamed("quantiles", "q").select(
         LABEL, "n_values",
         F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
     )

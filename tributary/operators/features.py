@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary import presets
+from tributary.operators import running
 from tributary.operators.ranking import global_rank
+from tributary.session import materialize
 
 LABEL = presets.LABEL_COLUMN
 VOCAB_SCHEMA = "feature_pos int, feature string, source_column string, category string"
@@ -74,22 +76,22 @@ def one_hot(cleaned: DataFrame, vocabulary: DataFrame,
     return long.join(vocab, ["source_column", "category"]).select(presets.SAMPLE_KEY, "feature", "feature_pos")
 
 
+def values_long(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, feature, value): one row per row and feature."""
+    pairs = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]
+    return rows.select(*keys, F.explode(F.array(*pairs)).alias("f")).select(*keys, "f.*")
+
+
 def feature_medians(cleaned: DataFrame, features: Sequence[str] = presets.NUMERIC_FEATURES) -> DataFrame:
     """(feature, n_values, median) with the exact median (mean of the middle two).
 
-    Features with no value get no row.  Exact medians keep each feature's
-    distinct values in memory; :func:`approx_feature_medians` bounds it.
+    Features with no value get no row.  No feature's values are gathered in
+    one task.
     """
-    aggs = []
-    for f in features:
-        aggs += [F.count(F.col(f)).alias(f"{f}__n"), F.median(F.col(f)).alias(f"{f}__m")]
-    wide = cleaned.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f"{f}__n").cast("long").alias("n_values"),
-                 F.col(f"{f}__m").cast("double").alias("median"))
-        for f in features
-    ]))
-    return wide.select(rows.alias("r")).select("r.*").where(F.col("n_values") > 0)
+    cleaned = materialize(cleaned.select(*features), "feature-values")
+    found = running.exact_quantiles(values_long(cleaned, features), ["feature"], [0.5],
+                                    running.value_cuts(cleaned, features), F.col("feature"))
+    return found.select("feature", "n_values", F.col("quantiles")[0].alias("median"))
 
 
 def approx_feature_medians(cleaned: DataFrame, features: Sequence[str] = presets.NUMERIC_FEATURES,

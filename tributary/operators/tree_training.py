@@ -10,9 +10,10 @@ calibration and SHAP read.  This trainer reproduces exact CART instead:
 2. Per (tree, node, feature, value) the rows of each class are counted.
    Counts stay integers and class weights apply afterwards, so results do
    not depend on partitioning.
-3. Cumulative counts in value order give every threshold (midpoints of
+3. Running counts in value order give every threshold (midpoints of
    adjacent distinct values; ``x <= t`` goes left); each side needs
-   ``min_leaf`` rows.  Indicators split a category from the rest.
+   ``min_leaf`` rows.  A node's values are cut into stretches, so that no
+   feature is gathered in one task.  Indicators split a category from the rest.
 4. The largest weighted Gini decrease wins; decreases equal to 12 decimals
    tie, going to the lower feature position, then the lower threshold.
 
@@ -23,16 +24,16 @@ cross-validation share each level's queries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary import presets
-from tributary.session import materialize
+from tributary.operators import features as features_of, running
 from tributary.operators.trees import FeatureSpec, TreeModel, TreeNode, sql_col, sql_double, sql_string
+from tributary.session import materialize
 
 TREE = "_tree"
 N_CLASSES = 3
@@ -122,7 +123,7 @@ def fit_trees(
     max_depth: int = presets.MAX_DEPTH,
     min_leaf: int = presets.MIN_SAMPLES_LEAF,
     balanced: bool = True,
-    driver_histogram_rows: int = 2_000_000,
+    stretches: int = running.STRETCHES,
 ) -> dict[int, GrownTree]:
     """Grows one tree per distinct ``_tree`` key of ``train``.
 
@@ -131,46 +132,33 @@ def fit_trees(
     weights are learned per tree from its own rows.  ``vocabulary`` gives
     feature positions (fit_vocabulary's columns); ``allowed`` optionally
     limits each tree to a set of feature names.  With ``balanced=False``
-    every row weighs 1.
-
-    A level's histogram (class counts per node, feature and value) is
-    aggregate state, usually far smaller than the rows.  When its size bound
-    (active nodes times distinct feature values) is at most
-    ``driver_histogram_rows`` it is collected and the split search runs in
-    pandas; beyond that the search runs as Spark windows and aggregates.
+    every row weighs 1.  ``train`` is read once per level and not stored again,
+    so it should come from a written table.  The values of a feature are dealt
+    out in up to ``stretches`` pieces per node.
     """
     spark = train.sparkSession
     numeric = list(numeric)
     categorical = list(categorical)
 
-    # One aggregate per tree: medians, class counts and distinct values.
-    feats = [*numeric, *categorical]
-    stats = train.groupBy(TREE).agg(
-        *[F.median(F.col(f)).alias(f"m_{f}") for f in numeric],
-        *[F.count_if(F.col(label) == c).alias(f"n_{c}") for c in CLASSES],
-        *[F.count_distinct(F.col(f)).alias(f"d_{f}") for f in feats],
-    ).collect()
+    cuts = running.value_cuts(train, numeric, stretches)
     trees: dict[int, GrownTree] = {}
-    # A node's histogram has at most one row per distinct value of each feature
-    # (imputation adds one value per numeric feature) plus its total: this
-    # bounds every level's histogram before it is computed.
-    rows_per_node = 1
-    for r in stats:
+    for r in train.groupBy(TREE).agg(*[F.count_if(F.col(label) == c).alias(f"n_{c}") for c in CLASSES]).collect():
         cls = {c: int(r[f"n_{c}"]) for c in CLASSES if r[f"n_{c}"]}
         n, kk = sum(cls.values()), len(cls)
-        w = {c: n / (kk * m) for c, m in cls.items()} if balanced else {c: 1.0 for c in cls}
-        trees[r[TREE]] = GrownTree(r[TREE], w, {f: r[f"m_{f}"] for f in numeric if r[f"m_{f}"] is not None})
-        rows_per_node = max(rows_per_node, 1 + len(numeric) + sum(int(r[f"d_{f}"] or 0) for f in feats))
+        trees[r[TREE]] = GrownTree(r[TREE], {c: n / (kk * m) for c, m in cls.items()} if balanced else {c: 1.0 for c in cls}, {})
+    if numeric:
+        for r in running.exact_quantiles(features_of.values_long(train, numeric, [TREE]), [TREE, "feature"], [0.5],
+                                         cuts, F.col("feature")).collect():
+            trees[r[TREE]].medians[r["feature"]] = r["quantiles"][0]
 
-    # Impute with each tree's medians, then materialise: every level reads it.
+    # Every level fills missing values with each tree's medians.
     def filled(f: str):
         cases = " ".join(f"WHEN {int(k)} THEN {sql_double(t.medians[f])}" for k, t in trees.items() if f in t.medians)
         if not cases:
             return F.col(f).cast("double").alias(f)
         return F.expr(f"coalesce(CAST({sql_col(f)} AS DOUBLE), CASE {sql_col(TREE)} {cases} END)").alias(f)
 
-    base = materialize(train.select(TREE, F.col(label).cast("int").alias(label), *[filled(f) for f in numeric],
-                                    *[F.col(c) for c in categorical]), "tree_training_rows")
+    base = train.select(TREE, F.col(label).cast("int").alias(label), *[filled(f) for f in numeric], *[F.col(c) for c in categorical])
 
     weight_rows = [(k, *[float(t.weights.get(c, 0.0)) for c in CLASSES]) for k, t in trees.items()]
     weight_df = F.broadcast(spark.createDataFrame(weight_rows, f"{TREE} int, " + ", ".join(f"w{c} double" for c in CLASSES)))
@@ -200,15 +188,11 @@ def fit_trees(
             hist = hist.join(marks, [TREE, "feature"], "left").where(
                 (F.col("kind") == KIND_TOTAL) | ~F.col(TREE).isin(restricted) | F.col("_allowed").isNotNull()
             ).drop("_allowed")
-        bound = rows_per_node * sum(len(a) for a in active.values())
-        if not searching or bound <= driver_histogram_rows:
-            rows = _search_locally([r.asDict() for r in hist.collect()], trees, min_leaf)
+        if searching:
+            found = _best_splits(materialize(hist, "tree-histogram"), weight_df, cuts, min_leaf)
         else:
-            # Read by several branches; lost blocks are recomputed from the
-            # materialised rows.
-            hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
-            rows = [r.asDict(recursive=True) for r in _search_distributed(hist, weight_df, min_leaf).collect()]
-            hist.unpersist()
+            found = hist.select(TREE, "_node", *[F.col(f"c{c}").alias(f"t{c}") for c in CLASSES], F.lit(None).alias("b"))
+        rows = [r.asDict(recursive=True) for r in found.collect()]  # one per active node
         splittable: dict[int, set[str]] = {}
         for r in rows:
             node = trees[r[TREE]].nodes[r["_node"]]
@@ -283,17 +267,14 @@ def _histogram(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[st
         *[F.count_if(F.col(label) == c).alias(f"c{c}") for c in CLASSES])
 
 
-def _numeric_candidates(hist: DataFrame, totals: DataFrame) -> DataFrame:
+def _numeric_candidates(hist: DataFrame, totals: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
     """Threshold candidates of numeric features with left/right class counts."""
-    part = Window.partitionBy(TREE, "_node", "feature_pos")
-    ordered = part.orderBy("value")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = hist.where(F.col("kind") == KIND_NUMERIC).join(totals, [TREE, "_node"]).select(
-        TREE, "_node", "feature_pos", "feature", "value",
-        F.lead("value").over(ordered).alias("next_value"),
-        *[F.sum(f"c{c}").over(running).alias(f"l{c}") for c in CLASSES],
-        *[F.col(f"t{c}") for c in CLASSES],
-    ).where(F.col("next_value").isNotNull())
+    counts = [f"c{c}" for c in CLASSES]
+    values = (hist.where(F.col("kind") == KIND_NUMERIC).select(TREE, "_node", "feature_pos", "feature", "value", *counts)
+              .withColumn("stretch", running.stretch_of(F.col("value"), cuts, F.col("feature"))))
+    cand = (running.running_sums(values, [TREE, "_node", "feature_pos"], "value", "stretch", counts)
+            .where(F.col("next_value").isNotNull()).withColumnsRenamed({f"c{c}_upto": f"l{c}" for c in CLASSES})
+            .join(totals, [TREE, "_node"]))
     mid = (F.col("value") + F.col("next_value")) / F.lit(2.0)
     # A midpoint that rounds up to the upper value falls back to the lower one.
     threshold = F.when((mid == F.col("next_value")) | F.isnan(mid) | (F.abs(mid) == F.lit(float("inf"))),
@@ -337,76 +318,13 @@ def _with_indicator_names(hist: DataFrame, vocab: DataFrame) -> DataFrame:
     )
 
 
-def _round12(x: float) -> float:
-    """Rounds like Spark's ``round(x, 12)`` (half up on the decimal form)."""
-    from decimal import ROUND_HALF_UP, Decimal
-
-    return float(Decimal(repr(float(x))).quantize(Decimal("1e-12"), rounding=ROUND_HALF_UP))
-
-
-def _search_locally(hist_rows: list[dict], trees: dict[int, GrownTree], min_leaf: int) -> list[dict]:
-    """Node totals and the best split per node from a collected histogram."""
-    import numpy as np
-    import pandas as pd
-
-    cols = [TREE, "_node", "kind", "feature_pos", "feature", "source_column", "category", "value", "c0", "c1", "c2"]
-    pdf = pd.DataFrame([tuple(r.get(c) for c in cols) for r in hist_rows], columns=cols)
-    totals = pdf[pdf.kind == KIND_TOTAL][[TREE, "_node", "c0", "c1", "c2"]].rename(
-        columns={"c0": "t0", "c1": "t1", "c2": "t2"})
-    out = {(r[TREE], r["_node"]): {TREE: r[TREE], "_node": r["_node"], "t0": int(r.t0), "t1": int(r.t1),
-                                   "t2": int(r.t2), "b": None} for _, r in totals.iterrows()}
-    parts = []
-    num = pdf[pdf.kind == KIND_NUMERIC].sort_values([TREE, "_node", "feature_pos", "value"])
-    if len(num):
-        g = num.groupby([TREE, "_node", "feature_pos"], sort=False)
-        left = g[["c0", "c1", "c2"]].cumsum()
-        num = num.assign(l0=left.c0, l1=left.c1, l2=left.c2, next_value=g["value"].shift(-1))
-        num = num[num.next_value.notna()].merge(totals, on=[TREE, "_node"])
-        mid = (num.value + num.next_value) / 2.0
-        bad = (mid == num.next_value) | ~np.isfinite(mid)
-        num = num.assign(threshold=np.where(bad, num.value, mid),
-                         r0=num.t0 - num.l0, r1=num.t1 - num.l1, r2=num.t2 - num.l2)
-        parts.append(num)
-    cat = pdf[pdf.kind == KIND_CATEGORY]
-    if len(cat):
-        cat = cat.merge(totals, on=[TREE, "_node"])
-        cat = cat.assign(threshold=0.5, l0=cat.t0 - cat.c0, l1=cat.t1 - cat.c1, l2=cat.t2 - cat.c2,
-                         r0=cat.c0, r1=cat.c1, r2=cat.c2)
-        parts.append(cat)
-    if parts:
-        cand = pd.concat(parts, ignore_index=True)
-        nl = cand.l0 + cand.l1 + cand.l2
-        nr = cand.r0 + cand.r1 + cand.r2
-        cand = cand[(nl >= min_leaf) & (nr >= min_leaf)].copy()
-        if len(cand):
-            w = {c: cand[TREE].map(lambda k, c=c: trees[k].weights.get(c, 0.0)).astype(float) for c in CLASSES}
-            wl = [w[c] * cand[f"l{c}"] for c in CLASSES]
-            wr = [w[c] * cand[f"r{c}"] for c in CLASSES]
-            wn = [a + b for a, b in zip(wl, wr)]
-
-            def sq_over(p):
-                t = p[0] + p[1] + p[2]
-                sq = p[0] * p[0] + p[1] * p[1] + p[2] * p[2]
-                return np.where(t > 0, sq / t.where(t > 0, 1.0), 0.0)
-
-            cand["gain_key"] = [_round12(x) for x in (sq_over(wl) + sq_over(wr) - sq_over(wn))]
-            cand = cand.sort_values([TREE, "_node", "gain_key", "feature_pos", "threshold"],
-                                    ascending=[True, True, False, True, True])
-            for _, r in cand.drop_duplicates([TREE, "_node"]).iterrows():
-                out[(r[TREE], r["_node"])]["b"] = {
-                    "feature_pos": int(r.feature_pos), "feature": r.feature,
-                    "source_column": None if pd.isna(r.source_column) else r.source_column,
-                    "category": None if pd.isna(r.category) else r.category, "threshold": float(r.threshold)}
-    return list(out.values())
-
-
-def _search_distributed(hist: DataFrame, weight_df: DataFrame, min_leaf: int) -> DataFrame:
-    """The same search as Spark windows and aggregates, for histograms too big to collect."""
+def _best_splits(hist: DataFrame, weight_df: DataFrame, cuts: Mapping[str, Sequence[float]], min_leaf: int) -> DataFrame:
+    """Class counts and the best split, if any, of every node in a stored histogram."""
     totals = hist.where(F.col("kind") == KIND_TOTAL).select(
         TREE, "_node", *[F.col(f"c{c}").alias(f"t{c}") for c in CLASSES])
     # One row per active node: a bounded broadcast.
     node_totals = F.broadcast(totals)
-    candidates = _numeric_candidates(hist, node_totals).unionByName(_category_candidates(hist, node_totals))
+    candidates = _numeric_candidates(hist, node_totals, cuts).unionByName(_category_candidates(hist, node_totals))
     n_left = sum(F.col(f"l{c}") for c in CLASSES)
     n_right = sum(F.col(f"r{c}") for c in CLASSES)
     candidates = candidates.where((n_left >= min_leaf) & (n_right >= min_leaf))
