@@ -21,11 +21,11 @@ def values(spark):
     return rows, spark.createDataFrame(rows, "name string, value double").repartition(6)
 
 
-@pytest.mark.parametrize("stretches", [1, 5, 64])
-def test_quantiles_equal_those_of_sorted_values(values, stretches):
+@pytest.mark.parametrize("per_stretch", [10_000, 1500, 100])
+def test_quantiles_equal_those_of_sorted_values(values, per_stretch):
     rows, frame = values
-    cuts = running.value_cuts(frame, ["value"], stretches)
-    assert len(cuts["value"]) <= stretches - 1 and (stretches == 1 or cuts["value"])
+    cuts = running.value_cuts(frame, ["value"], per_stretch)
+    assert len(cuts["value"]) <= len(rows) / per_stretch and (per_stretch > 5000 or cuts["value"])
     shares = [0, 0.25, 0.5, 0.9, 1]
     got = {r["name"]: (r["n_values"], r["quantiles"]) for r in
            running.exact_quantiles(frame, ["name"], shares, cuts, F.lit("value")).collect()}

@@ -80,8 +80,8 @@ def test_unweighted_textbook_split(spark):
     assert np.allclose(table["R"][5:], (0.6, 0.4, 0.0))
 
 
-@pytest.mark.parametrize("stretches", [64, 3, 1])
-def test_made_up_rows_match_brute_force(spark, stretches):
+@pytest.mark.parametrize("per_stretch", [1000, 150, 1])
+def test_made_up_rows_match_brute_force(spark, per_stretch):
     rng = np.random.default_rng(7)
     n = 400
     x0 = rng.integers(0, 30, n).astype(float)
@@ -93,7 +93,7 @@ def test_made_up_rows_match_brute_force(spark, stretches):
     rows = [(i, float(x0[i]), float(x1[i]), str(cat[i]), int(y[i])) for i in range(n)]
     df = spark.createDataFrame(rows, "sample_id bigint, x0 double, x1 double, cat string, water_quality int")
     vocab = features.fit_vocabulary(df, numeric=["x0", "x1"], categorical=["cat"])
-    grown = fit_trees(df.withColumn(TREE, F.lit(0)), ["x0", "x1"], ["cat"], vocab, stretches=stretches)[0]
+    grown = fit_trees(df.withColumn(TREE, F.lit(0)), ["x0", "x1"], ["cat"], vocab, per_stretch=per_stretch)[0]
     cats = sorted(set(cat))
     names = ["x0", "x1"] + [f"cat_{c}" for c in cats]
     x = np.column_stack([x0, x1] + [(cat == c).astype(float) for c in cats])

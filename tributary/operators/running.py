@@ -8,22 +8,25 @@ the values; they only deal out the work, so results are exact wherever they fall
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-STRETCHES = 64
+STRETCHES = 256
+ROWS_PER_STRETCH = 250_000
 
 
-def value_cuts(rows: DataFrame, columns: Sequence[str], stretches: int = STRETCHES) -> dict[str, list[float]]:
-    """For each column up to ``stretches - 1`` values with about as many rows between them."""
-    shares = [i / stretches for i in range(1, stretches)]
-    if not columns or not shares:
-        return {c: [] for c in columns}
-    found = rows.agg(*(F.percentile_approx(F.col(c).cast("double"), shares, 10 * stretches).alias(f"c{i}")
-                       for i, c in enumerate(columns))).first()
-    return {c: sorted(set(found[i] or ())) for i, c in enumerate(columns)}
+def value_cuts(rows: DataFrame, columns: Sequence[str], per_stretch: int = ROWS_PER_STRETCH) -> dict[str, list[float]]:
+    """For each column the values that leave at least ``per_stretch`` rows between them, up to ``STRETCHES - 1`` of them."""
+    shares = [i / STRETCHES for i in range(1, STRETCHES)]
+    if not columns:
+        return {}
+    found = rows.agg(F.count("*").alias("n"), *(F.percentile_approx(F.col(c).cast("double"), shares, 10 * STRETCHES).alias(f"c{i}")
+                                                for i, c in enumerate(columns))).first()
+    step = math.ceil(STRETCHES * per_stretch / max(found["n"], 1))
+    return {c: sorted(set((found[f"c{i}"] or ())[step - 1::step])) for i, c in enumerate(columns)}
 
 
 def _count_upto(value: Column, cuts: Sequence[float], before: int = 0) -> Column:

@@ -17,8 +17,9 @@ calibration and SHAP read.  This trainer reproduces exact CART instead:
 4. The largest weighted Gini decrease wins; decreases equal to 12 decimals
    tie, going to the lower feature position, then the lower threshold.
 
-Only the class counts per node and the winning split per node reach the
-driver: at most ``2 ** depth`` rows per tree per level.  All trees of a
+Only the winning split per node reaches the driver: at most ``2 ** depth``
+rows per tree per level.  Its counts on both sides are those of the child
+nodes, so the leaves need no further pass over the rows.  All trees of a
 cross-validation share each level's queries.
 """
 
@@ -47,7 +48,6 @@ class GrownNode:
     counts: tuple[int, ...] = ()
     feature: FeatureSpec | None = None
     threshold: float | None = None
-    done: bool = False
 
     @property
     def n_rows(self) -> int:
@@ -90,11 +90,7 @@ def route_sql(trees: dict[int, GrownTree], active: dict[int, set[str]]) -> str:
     return f"(CASE {branches} ELSE CAST(NULL AS STRING) END)" if branches else "CAST(NULL AS STRING)"
 
 
-def _class_count_cols(label: str) -> list:
-    return [F.sum(F.when(F.col(label) == c, F.col("n")).otherwise(F.lit(0))).alias(f"c{c}") for c in CLASSES]
-
-
-def _gain(weights: DataFrame) -> DataFrame:
+def _gain(candidates: DataFrame) -> DataFrame:
     """Adds the weighted Gini decrease to candidate rows with counts l0.., r0.. and weights w0.."""
     wl = [F.col(f"w{c}") * F.col(f"l{c}") for c in CLASSES]
     wr = [F.col(f"w{c}") * F.col(f"r{c}") for c in CLASSES]
@@ -110,7 +106,7 @@ def _gain(weights: DataFrame) -> DataFrame:
         return F.when(total > 0, sq / total).otherwise(F.lit(0.0))
 
     gain = sq_over(wl) + sq_over(wr) - sq_over(wn)
-    return weights.withColumn("gain", gain).withColumn("gain_key", F.round(F.col("gain"), 12))
+    return candidates.withColumn("gain", gain).withColumn("gain_key", F.round(F.col("gain"), 12))
 
 
 def fit_trees(
@@ -123,7 +119,7 @@ def fit_trees(
     max_depth: int = presets.MAX_DEPTH,
     min_leaf: int = presets.MIN_SAMPLES_LEAF,
     balanced: bool = True,
-    stretches: int = running.STRETCHES,
+    per_stretch: int = running.ROWS_PER_STRETCH,
 ) -> dict[int, GrownTree]:
     """Grows one tree per distinct ``_tree`` key of ``train``.
 
@@ -133,19 +129,20 @@ def fit_trees(
     feature positions (fit_vocabulary's columns); ``allowed`` optionally
     limits each tree to a set of feature names.  With ``balanced=False``
     every row weighs 1.  ``train`` is read once per level and not stored again,
-    so it should come from a written table.  The values of a feature are dealt
-    out in up to ``stretches`` pieces per node.
+    so it should come from a written table.  A node's values are dealt out in
+    stretches of at least ``per_stretch`` rows.
     """
     spark = train.sparkSession
     numeric = list(numeric)
     categorical = list(categorical)
 
-    cuts = running.value_cuts(train, numeric, stretches)
+    cuts = running.value_cuts(train, numeric, per_stretch)
     trees: dict[int, GrownTree] = {}
     for r in train.groupBy(TREE).agg(*[F.count_if(F.col(label) == c).alias(f"n_{c}") for c in CLASSES]).collect():
         cls = {c: int(r[f"n_{c}"]) for c in CLASSES if r[f"n_{c}"]}
         n, kk = sum(cls.values()), len(cls)
         trees[r[TREE]] = GrownTree(r[TREE], {c: n / (kk * m) for c, m in cls.items()} if balanced else {c: 1.0 for c in cls}, {})
+        trees[r[TREE]].nodes[""] = GrownNode("", 0, tuple(cls.get(c, 0) for c in CLASSES))
     if numeric:
         for r in running.exact_quantiles(features_of.values_long(train, numeric, [TREE]), [TREE, "feature"], [0.5],
                                          cuts, F.col("feature")).collect():
@@ -160,8 +157,6 @@ def fit_trees(
 
     base = train.select(TREE, F.col(label).cast("int").alias(label), *[filled(f) for f in numeric], *[F.col(c) for c in categorical])
 
-    weight_rows = [(k, *[float(t.weights.get(c, 0.0)) for c in CLASSES]) for k, t in trees.items()]
-    weight_df = F.broadcast(spark.createDataFrame(weight_rows, f"{TREE} int, " + ", ".join(f"w{c} double" for c in CLASSES)))
     numeric_specs = {f: FeatureSpec(i, f, f) for i, f in enumerate(numeric)}
     restricted: list[int] = []
     if allowed is not None:
@@ -170,111 +165,63 @@ def fit_trees(
     vocab_ind = vocabulary.where(F.col("category").isNotNull()).select(
         "source_column", "category", "feature", "feature_pos")
 
-    for t in trees.values():
-        t.nodes[""] = GrownNode("", 0)
-    for depth in range(max_depth + 1):
-        active = {k: {p for p, n in t.nodes.items() if n.depth == depth and not n.done} for k, t in trees.items()}
+    for depth in range(max_depth):
+        active = {k: {p for p, n in t.nodes.items() if n.depth == depth and n.n_rows >= 2 * min_leaf and max(n.counts) < n.n_rows}
+                  for k, t in trees.items()}
         if not any(active.values()):
             break
         routed = base.withColumn("_node", F.expr(route_sql(trees, active))).where(F.col("_node").isNotNull())
-        searching = depth < max_depth
-        hist = _histogram(routed, numeric, categorical, label, with_values=searching)
-        if searching and categorical:
-            hist = _with_indicator_names(hist, vocab_ind)
-        else:
-            hist = hist.withColumn("source_column", F.lit(None).cast("string"))
-        if searching and restricted:
+        hist = _with_indicator_names(_histogram(routed, numeric, categorical, label), vocab_ind)
+        if restricted:
             marks = allowed.withColumn("_allowed", F.lit(True))
             hist = hist.join(marks, [TREE, "feature"], "left").where(
-                (F.col("kind") == KIND_TOTAL) | ~F.col(TREE).isin(restricted) | F.col("_allowed").isNotNull()
-            ).drop("_allowed")
-        if searching:
-            found = _best_splits(materialize(hist, "tree-histogram"), weight_df, cuts, min_leaf)
-        else:
-            found = hist.select(TREE, "_node", *[F.col(f"c{c}").alias(f"t{c}") for c in CLASSES], F.lit(None).alias("b"))
-        rows = [r.asDict(recursive=True) for r in found.collect()]  # one per active node
-        splittable: dict[int, set[str]] = {}
-        for r in rows:
-            node = trees[r[TREE]].nodes[r["_node"]]
-            node.counts = tuple(int(r[f"t{c}"]) for c in CLASSES)
-        for k, t in trees.items():
-            for p in active[k]:
-                node = t.nodes[p]
-                if not node.counts:
-                    node.counts = (0,) * N_CLASSES
-                pure = sum(1 for x in node.counts if x > 0) <= 1
-                if pure or depth >= max_depth or node.n_rows < 2 * min_leaf:
-                    node.done = True
-                else:
-                    splittable.setdefault(k, set()).add(p)
-        best = [dict(r["b"], **{TREE: r[TREE], "_node": r["_node"]}) for r in rows
-                if r["b"] is not None and r["_node"] in splittable.get(r[TREE], set())]
-        chosen = {(r[TREE], r["_node"]): r for r in best}
-        for k, paths in splittable.items():
-            t = trees[k]
-            for p in paths:
-                node = t.nodes[p]
-                r = chosen.get((k, p))
-                if r is None:
-                    node.done = True
-                    continue
-                if r["category"] is None:
-                    node.feature = numeric_specs[r["feature"]]
-                else:
-                    node.feature = FeatureSpec(r["feature_pos"], r["feature"], r["source_column"], r["category"])
-                node.threshold = float(r["threshold"])
-                node.done = True
-                t.nodes[p + "L"] = GrownNode(p + "L", depth + 1)
-                t.nodes[p + "R"] = GrownNode(p + "R", depth + 1)
-    # Children that were never reached (cannot happen with min_leaf >= 1) stay empty leaves.
-    for t in trees.values():
-        for node in t.nodes.values():
-            if not node.counts:
-                node.counts = (0,) * N_CLASSES
+                ~F.col(TREE).isin(restricted) | F.col("_allowed").isNotNull()).drop("_allowed")
+        nodes = [(k, p, *trees[k].nodes[p].counts, *(trees[k].weights.get(c, 0.0) for c in CLASSES)) for k, paths in active.items() for p in paths]
+        for r in _best_splits(materialize(hist, "tree-histogram"), nodes, cuts, min_leaf).collect():
+            t, path, best = trees[r[TREE]], r["_node"], r["b"]
+            node = t.nodes[path]
+            node.feature = (numeric_specs[best["feature"]] if best["category"] is None else
+                            FeatureSpec(best["feature_pos"], best["feature"], best["source_column"], best["category"]))
+            node.threshold = float(best["threshold"])
+            for side in "lr":
+                child = path + side.upper()
+                t.nodes[child] = GrownNode(child, depth + 1, tuple(int(best[f"{side}{c}"]) for c in CLASSES))
     return trees
 
 
-KIND_TOTAL, KIND_NUMERIC, KIND_CATEGORY = 0, 1, 2
+KIND_NUMERIC, KIND_CATEGORY = 1, 2
 
 
-def _histogram(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str,
-               with_values: bool = True) -> DataFrame:
+def _histogram(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str) -> DataFrame:
     """Class counts per (tree, node, item) in one aggregate.
 
-    Items are the node itself (kind 0), each (numeric feature, value)
-    (kind 1) and each (categorical column, category) (kind 2).  The
-    aggregate combines on the map side, so a hot node or value costs no more
-    than a rare one.
+    Items are each (numeric feature, value) (kind 1) and each (categorical
+    column, category) (kind 2).  The aggregate combines on the map side, so a
+    hot node or value costs no more than a rare one.
     """
-    items = [F.struct(F.lit(KIND_TOTAL).alias("kind"), F.lit(-1).alias("feature_pos"), F.lit(None).cast("string").alias("feature"),
-                      F.lit(None).cast("string").alias("category"), F.lit(None).cast("double").alias("value"))]
-    if with_values:
-        items += [
-            F.struct(F.lit(KIND_NUMERIC).alias("kind"), F.lit(i).alias("feature_pos"), F.lit(f).alias("feature"),
-                     F.lit(None).cast("string").alias("category"), F.col(f).cast("double").alias("value"))
-            for i, f in enumerate(numeric)
-        ]
-        items += [
-            F.struct(F.lit(KIND_CATEGORY).alias("kind"), F.lit(-1).alias("feature_pos"), F.lit(c).alias("feature"),
-                     F.col(c).alias("category"), F.lit(None).cast("double").alias("value"))
-            for c in categorical
-        ]
+    items = [
+        F.struct(F.lit(KIND_NUMERIC).alias("kind"), F.lit(i).alias("feature_pos"), F.lit(f).alias("feature"),
+                 F.lit(None).cast("string").alias("category"), F.col(f).cast("double").alias("value"))
+        for i, f in enumerate(numeric)
+    ] + [
+        F.struct(F.lit(KIND_CATEGORY).alias("kind"), F.lit(-1).alias("feature_pos"), F.lit(c).alias("feature"),
+                 F.col(c).alias("category"), F.lit(None).cast("double").alias("value"))
+        for c in categorical
+    ]
     exploded = rows.select(TREE, "_node", label, F.explode(F.array(*items)).alias("i")).select(
         TREE, "_node", label, "i.*")
-    keep = ((F.col("kind") == KIND_TOTAL) | ((F.col("kind") == KIND_NUMERIC) & F.col("value").isNotNull())
-            | ((F.col("kind") == KIND_CATEGORY) & F.col("category").isNotNull()))
-    return exploded.where(keep).groupBy(TREE, "_node", "kind", "feature_pos", "feature", "category", "value").agg(
+    return exploded.where(F.col("value").isNotNull() | F.col("category").isNotNull()).groupBy(
+        TREE, "_node", "kind", "feature_pos", "feature", "category", "value").agg(
         *[F.count_if(F.col(label) == c).alias(f"c{c}") for c in CLASSES])
 
 
-def _numeric_candidates(hist: DataFrame, totals: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
+def _numeric_candidates(hist: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
     """Threshold candidates of numeric features with left/right class counts."""
     counts = [f"c{c}" for c in CLASSES]
     values = (hist.where(F.col("kind") == KIND_NUMERIC).select(TREE, "_node", "feature_pos", "feature", "value", *counts)
               .withColumn("stretch", running.stretch_of(F.col("value"), cuts, F.col("feature"))))
     cand = (running.running_sums(values, [TREE, "_node", "feature_pos"], "value", "stretch", counts)
-            .where(F.col("next_value").isNotNull()).withColumnsRenamed({f"c{c}_upto": f"l{c}" for c in CLASSES})
-            .join(totals, [TREE, "_node"]))
+            .where(F.col("next_value").isNotNull()).withColumnsRenamed({f"c{c}_upto": f"l{c}" for c in CLASSES}))
     mid = (F.col("value") + F.col("next_value")) / F.lit(2.0)
     # A midpoint that rounds up to the upper value falls back to the lower one.
     threshold = F.when((mid == F.col("next_value")) | F.isnan(mid) | (F.abs(mid) == F.lit(float("inf"))),
@@ -283,15 +230,13 @@ def _numeric_candidates(hist: DataFrame, totals: DataFrame, cuts: Mapping[str, S
         TREE, "_node", F.col("feature_pos").cast("int"), "feature", F.lit(None).cast("string").alias("source_column"),
         F.lit(None).cast("string").alias("category"), threshold.alias("threshold"),
         *[F.col(f"l{c}").cast("long").alias(f"l{c}") for c in CLASSES],
-        *[(F.col(f"t{c}") - F.col(f"l{c}")).cast("long").alias(f"r{c}") for c in CLASSES],
+        *[(F.col(f"c{c}_total") - F.col(f"l{c}")).cast("long").alias(f"r{c}") for c in CLASSES],
     )
 
 
-def _category_candidates(hist: DataFrame, totals: DataFrame) -> DataFrame:
-    """Indicator candidates: the rows of one category (right) against the rest (left)."""
-    per_cat = hist.where(F.col("kind") == KIND_CATEGORY)
-    joined = per_cat.join(totals, [TREE, "_node"])
-    return joined.select(
+def _category_candidates(hist: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Indicator candidates: the rows of one category (right) against the rest of the node (left)."""
+    return hist.where(F.col("kind") == KIND_CATEGORY).join(nodes, [TREE, "_node"]).select(
         TREE, "_node", F.col("feature_pos").cast("int"), "feature", "source_column", "category",
         F.lit(0.5).alias("threshold"),
         *[(F.col(f"t{c}") - F.col(f"c{c}")).cast("long").alias(f"l{c}") for c in CLASSES],
@@ -318,22 +263,23 @@ def _with_indicator_names(hist: DataFrame, vocab: DataFrame) -> DataFrame:
     )
 
 
-def _best_splits(hist: DataFrame, weight_df: DataFrame, cuts: Mapping[str, Sequence[float]], min_leaf: int) -> DataFrame:
-    """Class counts and the best split, if any, of every node in a stored histogram."""
-    totals = hist.where(F.col("kind") == KIND_TOTAL).select(
-        TREE, "_node", *[F.col(f"c{c}").alias(f"t{c}") for c in CLASSES])
-    # One row per active node: a bounded broadcast.
-    node_totals = F.broadcast(totals)
-    candidates = _numeric_candidates(hist, node_totals, cuts).unionByName(_category_candidates(hist, node_totals))
+def _best_splits(hist: DataFrame, nodes: Sequence[tuple], cuts: Mapping[str, Sequence[float]], min_leaf: int) -> DataFrame:
+    """(tree, node, best split) from a stored histogram; nodes without a candidate are missing.
+
+    ``nodes`` has the tree, path, class counts and class weights of every active node.
+    """
+    counts, weights = [f"t{c}" for c in CLASSES], [f"w{c}" for c in CLASSES]
+    values = ", ".join("({}, {}, {}, {}, {}, {}, {}, {})".format(k, sql_string(p), *n[:N_CLASSES], *map(sql_double, n[N_CLASSES:])) for k, p, *n in nodes)
+    known = F.broadcast(hist.sparkSession.sql(f"SELECT * FROM VALUES {values} AS t({', '.join([TREE, '_node', *counts, *weights])})"))
+    candidates = _numeric_candidates(hist, cuts).unionByName(_category_candidates(hist, known.drop(*weights)))
     n_left = sum(F.col(f"l{c}") for c in CLASSES)
     n_right = sum(F.col(f"r{c}") for c in CLASSES)
     candidates = candidates.where((n_left >= min_leaf) & (n_right >= min_leaf))
-    scored = _gain(candidates.join(weight_df, TREE))
+    scored = _gain(candidates.join(known.drop(*counts), [TREE, "_node"]))
     # Largest rounded decrease, then lowest position, then lowest threshold.
     order = F.struct(F.col("gain_key"), -F.col("feature_pos"), -F.col("threshold"))
-    pick = F.struct("feature_pos", "feature", "source_column", "category", "threshold")
-    best = scored.groupBy(TREE, "_node").agg(F.max_by(pick, order).alias("b"))
-    return totals.join(best, [TREE, "_node"], "left").select(TREE, "_node", *[f"t{c}" for c in CLASSES], "b")
+    pick = F.struct("feature_pos", "feature", "source_column", "category", "threshold", *(f"{s}{c}" for s in "lr" for c in CLASSES))
+    return scored.groupBy(TREE, "_node").agg(F.max_by(pick, order).alias("b"))
 
 
 def node_table(tree: GrownTree) -> list[tuple]:
