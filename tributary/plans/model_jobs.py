@@ -134,11 +134,11 @@ class ModellingStudy:
         scored = score_keyed(rows, {tree.model_id: tree}, TREE, value_of=_value, keep=[presets.SAMPLE_KEY, LABEL])
         return scored.withColumnRenamed(LABEL, "y_true").select(*PREDICTION_COLUMNS)
 
-    def write_predictions(self, scored: DataFrame, variant: str) -> DataFrame:
-        rows = scored.select(F.lit(presets.MODEL_NAME).alias("model_name"), F.lit(variant).alias("variant"),
+    def write_predictions(self, scored: DataFrame, variant: str, model_name: str = presets.MODEL_NAME) -> DataFrame:
+        rows = scored.select(F.lit(model_name).alias("model_name"), F.lit(variant).alias("variant"),
                              *PREDICTION_COLUMNS)
         sinks.overwrite_partitions(rows, f"{self.out}/predictions", ["model_name", "variant"])
-        path = f"{self.out}/predictions/model_name={presets.MODEL_NAME}/variant={variant}"
+        path = f"{self.out}/predictions/model_name={model_name}/variant={variant}"
         return self.spark.read.parquet(path).select(*[F.col(c).cast(t) for c, t in scored.dtypes])
 
     def report(self, name: str, df: DataFrame) -> DataFrame:
@@ -146,15 +146,16 @@ class ModellingStudy:
         sinks.write_table(df, path)
         return self.spark.read.parquet(path)
 
-    def test_reports(self, scored: DataFrame, variant: str, full: bool) -> None:
+    def test_reports(self, scored: DataFrame, variant: str, full: bool, model_name: str | None = None) -> None:
+        """Writes the reports on test rows, in a folder of their own for a named model."""
         rows = scored.withColumn("variant", F.lit(variant))
-        keys = ["variant"]
-        self.report(f"test_metrics_{variant}", metrics.all_metrics(rows, keys))
-        self.report(f"classification_report_{variant}", metrics.classification_report(rows, keys))
-        self.report(f"calibration_{variant}", metrics.calibration_table(rows, keys))
+        keys, folder = ["variant"], f"{model_name}/" if model_name else ""
+        self.report(f"{folder}test_metrics_{variant}", metrics.all_metrics(rows, keys))
+        self.report(f"{folder}classification_report_{variant}", metrics.classification_report(rows, keys))
+        self.report(f"{folder}calibration_{variant}", metrics.calibration_table(rows, keys))
         if full:
-            self.report(f"confidence_histogram_{variant}", metrics.confidence_histogram(rows, keys))
-            self.report(f"confusion_matrix_{variant}", metrics.confusion_matrix(rows, keys))
+            self.report(f"{folder}confidence_histogram_{variant}", metrics.confidence_histogram(rows, keys))
+            self.report(f"{folder}confusion_matrix_{variant}", metrics.confusion_matrix(rows, keys))
 
     # -- cross-validation --------------------------------------------------
     def cross_validation(self, variants: tuple[str, ...] = VARIANTS) -> DataFrame:
