@@ -19,6 +19,7 @@ CASES = [
     ("profile_text_columns", sa.profile_text_columns, sa.TEXT_COLUMN_PROFILE_SQL, ["column_name"]),
     ("label_input_coverage", sa.label_input_coverage, sa.LABEL_INPUT_COVERAGE_SQL, ["station_code"]),
     ("token_census", sa.token_census, sa.TOKEN_CENSUS_SQL, ["column_name", "token"]),
+    ("unsafe_spells", sa.unsafe_spells, sa.UNSAFE_SPELLS_SQL, ["first_sample_id"]),
     ("clean_and_label_samples", sa.clean_and_label_samples, sa.CLEANED_SAMPLES_SQL, ["sample_id"]),
     ("upsert_current_samples", sa.upsert_current_samples, sa.CURRENT_SAMPLES_SQL, ["sample_id"]),
     ("class_changes_from_corrections", sa.class_changes_from_corrections, sa.CLASS_CHANGES_SQL, ["sample_id"]),

@@ -74,7 +74,9 @@ def _route_sql(tree: GrownTree, node_path: str, active: set[str]) -> str:
     node = tree.nodes[node_path]
     if node.feature is not None:
         x = node.feature.value_sql()
-        return (f"(CASE WHEN coalesce({x} <= {sql_double(node.threshold)}, false) "
+        median = tree.medians.get(node.feature.feature) if node.feature.category is None else None
+        missing = "true" if median is not None and median <= node.threshold else "false"
+        return (f"(CASE WHEN coalesce({x} <= {sql_double(node.threshold)}, {missing}) "
                 f"THEN {_route_sql(tree, node_path + 'L', active)} ELSE {_route_sql(tree, node_path + 'R', active)} END)")
     if node_path in active:
         return sql_string(node_path)
@@ -148,14 +150,14 @@ def fit_trees(
                                          cuts, F.col("feature")).collect():
             trees[r[TREE]].medians[r["feature"]] = r["quantiles"][0]
 
-    # Every level fills missing values with each tree's medians.
+    # Missing values count as the tree's median; routes test the plain columns, which keeps them short.
     def filled(f: str):
         cases = " ".join(f"WHEN {int(k)} THEN {sql_double(t.medians[f])}" for k, t in trees.items() if f in t.medians)
         if not cases:
             return F.col(f).cast("double").alias(f)
         return F.expr(f"coalesce(CAST({sql_col(f)} AS DOUBLE), CASE {sql_col(TREE)} {cases} END)").alias(f)
 
-    base = train.select(TREE, F.col(label).cast("int").alias(label), *[filled(f) for f in numeric], *[F.col(c) for c in categorical])
+    base = train.select(TREE, F.col(label).cast("int").alias(label), *numeric, *categorical)
 
     numeric_specs = {f: FeatureSpec(i, f, f) for i, f in enumerate(numeric)}
     restricted: list[int] = []
@@ -171,7 +173,8 @@ def fit_trees(
         if not any(active.values()):
             break
         routed = base.withColumn("_node", F.expr(route_sql(trees, active))).where(F.col("_node").isNotNull())
-        hist = _with_indicator_names(_histogram(routed, numeric, categorical, label), vocab_ind)
+        counted = routed.select(TREE, "_node", label, *map(filled, numeric), *categorical)
+        hist = _with_indicator_names(_histogram(counted, numeric, categorical, label), vocab_ind)
         if restricted:
             marks = allowed.withColumn("_allowed", F.lit(True))
             hist = hist.join(marks, [TREE, "feature"], "left").where(

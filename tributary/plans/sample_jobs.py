@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary import presets
+from tributary.functions.readings import reading
 from tributary.functions.rules import label_expression, rule_columns
-from tributary.operators import cleaning
+from tributary.operators import cleaning, spellings, spells
 from tributary.session import run_dir, table_dir
 from tributary.sources import sinks
 from tributary.sources.tables import current_samples, current_versions, read_table
@@ -62,6 +63,21 @@ def label_input_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.label_input_coverage(cur)
 
 
+def unsafe_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each station's water became unsafe, for how many samples, and when it recovered.
+
+    Samples that cannot be labelled from their readings are passed over.
+    """
+    cur = current_samples(spark, base_dir, ["station_code", "sampled_at", *presets.LABEL_INPUTS])
+    usable = cur.select("*", label_expression().alias(presets.LABEL_COLUMN), *(reading(c).alias(f"_{c}") for c in presets.LABEL_INPUTS))
+    return spells.class_spells(usable.dropna(subset=[f"_{c}" for c in presets.LABEL_INPUTS]))
+
+
+def merge_category_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One spelling for each water body type and state, so that reports do not split them."""
+    return spellings.merge_spellings(current_samples(spark, base_dir, presets.CATEGORICAL_FEATURES))
+
+
 def profile_text_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nulls, 'BDL' values and unreadable values per text reading, over all loaded rows."""
     raw = read_table(spark, base_dir, "water_samples", presets.TEXT_READINGS)
@@ -154,6 +170,17 @@ LABEL_INPUT_PROBLEMS_SQL = (
     + "], lambda x: x IS NOT NULL) AS problems FROM cur) SELECT * FROM p WHERE len(problems) > 0"
 )
 
+UNSAFE_SPELLS_SQL = (
+    f"WITH {current_cte()}, usable AS (SELECT station_code, sample_id, sampled_at, {label_sql()} AS q FROM cur WHERE "
+    + " AND ".join(f"{reading_sql(c)} IS NOT NULL" for c in presets.LABEL_INPUTS)
+    + "), placed AS (SELECT *, row_number() OVER (PARTITION BY station_code ORDER BY sampled_at, sample_id) "
+    "- row_number() OVER (PARTITION BY station_code, q ORDER BY sampled_at, sample_id) AS spell, "
+    "lead(sampled_at) OVER (PARTITION BY station_code ORDER BY sampled_at, sample_id) AS next_at FROM usable) "
+    "SELECT station_code, arg_min(sample_id, (sampled_at, sample_id)) AS first_sample_id, min(sampled_at) AS started_at, "
+    "max(sampled_at) AS last_unsafe_at, count(*) AS n_samples, "
+    "list(next_at ORDER BY sampled_at, sample_id)[-1] AS recovered_at FROM placed WHERE q = 0 GROUP BY station_code, spell"
+)
+
 TEXT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
     f"count(*) FILTER (WHERE {c} = 'BDL') AS n_bdl, "
