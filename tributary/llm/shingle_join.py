@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from tributary.llm.components import connected_components
+from tributary.llm.memory import tidy
 from tributary.llm.part_enum import signatures
 from tributary.llm.shared_rows import rows_in_company
 from tributary.llm.words import fold_ascii
@@ -76,6 +77,7 @@ def fold(own: bytes, size: int) -> np.ndarray:
 
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
     """Key, size, fingerprint, short and wide sketch of every text's shingle set."""
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
@@ -91,6 +93,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
 
 def _plausible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """The pairs that their wide sketches do not rule out."""
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -107,6 +110,7 @@ def _plausible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame
 
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """A row for each signature of each text; copies within a partition sign once."""
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
@@ -200,6 +204,7 @@ def _run_pairs(keys: np.ndarray, sizes: np.ndarray, sketches: list[bytes], label
 
 def _candidates(runs: DataFrame, percent: int, every: bool) -> DataFrame:
     """Distinct pairs to verify from rows (signature, key, size, sketch, component, side)."""
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(table: pa.Table) -> Iterator[np.ndarray]:
             signature, keys, sizes, labels, sides = (table.column(c).to_numpy() for c in ("signature", "key", "size", "component", "side"))
@@ -251,6 +256,7 @@ def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataF
 
     Each text travels once per pair to the group of its ``a``, which comes first there.
     """
+    @tidy
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, first = None, np.empty(0, np.uint64)
         for batch in batches:

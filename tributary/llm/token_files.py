@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import perfect_hash
+from tributary.llm import memory, perfect_hash
 
 SLOT = np.dtype([("fingerprint", "<u4"), ("n_ids", "<u4"), ("offset", "<i8"), ("copies", "<i8")])
 RECORD = np.dtype([("key", "<i8"), ("n_ids", "<i8")])
@@ -107,7 +107,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder per Python worker, shared by its tasks."""
+    """One encoder per Python worker, shared by its tasks until it idles."""
     return WordEncoder(tokenizer_file)
 
 
@@ -146,6 +146,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             .repartitionByRange("key").sortWithinPartitions("key", "text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory.keep(word_encoder.cache_clear)
         encoder = word_encoder(tokenizer_file)
         end = np.array([end_id], encoder.kind).tobytes()
         task = TaskContext.get()
@@ -167,6 +168,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             out.write(_index_bytes(own, np.array(n_ids, np.int64), n_null, encoder.kind.itemsize))
         for ending in ("ids", "idx"):
             system.move(f"{attempt}.{ending}", f"{name}.{ending}")
+        memory.clear_when_idle(word_encoder.cache_clear)
         known = own[n_null:]
         ends = (int(known[0]), int(known[-1])) if len(known) else (None, None)
         yield pa.RecordBatch.from_pylist(
