@@ -40,7 +40,7 @@ def keep(clear: Callable[[], object]) -> None:
         timer.cancel()
 
 
-def clear_when_idle(clear: Callable[[], object], seconds: float = 5) -> None:
+def clear_when_idle(clear: Callable[[], object], seconds: float = 30) -> None:
     """Calls ``clear`` unless :func:`keep` is called within ``seconds``."""
     def run() -> None:
         clear()
