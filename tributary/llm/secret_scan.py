@@ -12,9 +12,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -93,8 +95,9 @@ def pattern_spans(text: str) -> list[Span]:
 
 def entropy_spans(text: str, known: Sequence[Span], classes: Sequence[CharacterClass],
                   allowed: re.Pattern) -> list[Span]:
-    """Random-looking stretches that no known span already covers."""
+    """Random-looking stretches that none of the known spans, sorted by start, already covers."""
     spans: list[Span] = []
+    starts, reach = [s for _, s, _ in known], list(accumulate((e for _, _, e in known), max))
     for m in _CANDIDATE.finditer(text):
         value, at = m[0], m.start()
         if allowed.fullmatch(value):
@@ -103,7 +106,8 @@ def entropy_spans(text: str, known: Sequence[Span], classes: Sequence[CharacterC
         if kind is None:
             continue
         for a, b in random_stretches(value, kind.window, kind.min_entropy):
-            if not any(s <= at + a and at + b <= e for _, s, e in known):
+            before = bisect_right(starts, at + a)
+            if not before or reach[before - 1] < at + b:
                 spans.append((kind.name, at + a, at + b))
     return spans
 
