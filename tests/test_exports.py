@@ -8,7 +8,10 @@ import os
 import pandas as pd
 import pytest
 
+from tests.compare import assert_same_rows, duck
 from tributary import presets
+from tributary.plans import sample_jobs
+from tributary.plans.sqlparts import cleaned_cte, number_sql
 from tributary.sources.exports import scan_exports
 
 
@@ -96,3 +99,32 @@ def test_fields_split_like_the_csv_module(spark):
     assert fields == {i: next(csv.reader([t])) or [""] for i, t in enumerate(lines)}
     unclosed = spark.createDataFrame([('a,"b,c',)], "line string")
     assert unclosed.select(split_fields(unclosed.line)).first()[0] == ["a", '"b,c']
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_ingested_rows_are_cleaned_and_labelled(spark, request, folder, scratch, tmp_path):
+    base = request.getfixturevalue(folder)
+    rows, bad = _python_scan(pd.read_parquet(os.path.join(base, "upload_lines.parquet")))
+    table = pd.DataFrame([{"file_id": f, "line_no": n, **row} for (f, n), row in rows.items()])
+    table.astype({c: "string" for c in presets.EXPORT_HEADERS}).to_parquet(tmp_path / "rows.parquet")
+    numbers = ", ".join(f"{number_sql(c)} AS {c}" for c in presets.EXPORT_HEADERS if c[:4] in ("temp", "ph_m"))
+    expected = duck(f"WITH cur AS (SELECT *, 0 AS sample_id FROM (SELECT * REPLACE ({numbers}) FROM '{tmp_path}/rows.parquet')), "
+                    f"{cleaned_cte().replace('SELECT sample_id', 'SELECT file_id, line_no')} SELECT * FROM cleaned", base)
+    assert_same_rows(sample_jobs.ingest_sample_exports(spark, base, scratch), expected, ["file_id", "line_no"])
+    assert {(r.file_id, r.line_no) for r in sample_jobs.quarantined_lines(spark, scratch).collect()} == bad
+
+
+def test_a_file_loaded_again_replaces_its_rows(spark, scratch):
+    # Made-up exports: file 1 is loaded again with one line fewer and a malformed one.
+    def load(*lines):
+        return sample_jobs.load_exports(spark.createDataFrame(lines, "file_id bigint, line_no int, line string"), scratch)
+
+    load((1, 1, "Dissolved - Min,pH - Min"), (1, 2, "BDL,7"), (1, 3, "6,1d"))
+    load((2, 1, "pH - Min,Dissolved - Min"), (2, 2, "7.5,9"))
+    for _ in range(2):
+        got = load((1, 1, "Dissolved - Min,pH - Min"), (1, 2, "5,BDL"), (1, 3, "6"))
+        assert sorted((r.file_id, r.line_no, r.do_min, r.ph_min, r.water_quality) for r in got.collect()) == [
+            (1, 2, 5.0, None, 0), (2, 2, 9.0, 7.5, 0)]
+        assert [tuple(r) for r in sample_jobs.quarantined_lines(spark, scratch).collect()] == [(1, 3, "too few fields")]
+    load((1, 1, "Dissolved - Min"))
+    assert sample_jobs.quarantined_lines(spark, scratch).count() == 0

@@ -10,28 +10,28 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duck
 from tributary.plans import run_jobs, sample_jobs
 from tributary.sources import sinks
-from tributary.sources.tables import current_versions
+from tributary.sources.buckets import BucketedTable
+from tributary.sources.tables import merge_versions
 
 
 def test_merge_in_any_order_and_again(spark, sf_small, scratch):
     rows = spark.read.parquet(os.path.join(sf_small, "water_samples.parquet"))
     parts = [rows.where(F.pmod(F.col("batch_id"), F.lit(3)) == i) for i in range(3)]
-    table = f"{scratch}/current"
+    table = BucketedTable(spark, f"{scratch}/current", ["sample_id"], n_buckets=4)
     for part in [parts[2], parts[0], parts[1], parts[0]]:
-        sinks.merge_snapshot(spark, table, part, lambda df: current_versions(df))
-    got = sinks.read_snapshot(spark, table)
+        merge_versions(table, part)
     expected = duck(sample_jobs.CURRENT_SAMPLES_SQL, sf_small)
-    assert_same_rows(got.select(*expected.columns), expected, ["sample_id"])
+    assert_same_rows(table.read().select(*expected.columns), expected, ["sample_id"])
 
 
 def test_uncommitted_snapshot_is_ignored(spark, scratch):
     table = f"{scratch}/t"
     df = spark.createDataFrame([(1, 1, 5)], "sample_id bigint, batch_id bigint, v int")
-    sinks.merge_snapshot(spark, table, df, lambda d: d)
+    sinks.write_snapshot(spark, table, df)
     # A folder without a commit marker, as left by a writer that died.
     os.makedirs(f"{table}/snapshot=7")
     assert sinks.latest_snapshot(spark, table).endswith("snapshot=0")
-    nxt = sinks.merge_snapshot(spark, table, df, lambda d: d.dropDuplicates())
+    nxt = sinks.write_snapshot(spark, table, df)
     assert nxt.endswith("snapshot=8")
     assert sinks.read_snapshot(spark, table).count() == 1
 
@@ -97,5 +97,6 @@ def test_cleaned_csv_keeps_odd_text(spark, scratch):
 def test_default_tables_persist(spark, sf_small):
     first = sample_jobs.upsert_current_samples(spark, sf_small)
     again = sample_jobs.upsert_current_samples(spark, sf_small)
-    assert os.path.dirname(first.inputFiles()[0].rsplit("/", 1)[0]) == os.path.dirname(again.inputFiles()[0].rsplit("/", 1)[0])
+    tables = {file.split("/merge=")[0] for df in (first, again) for file in df.inputFiles()}
+    assert len(tables) == 1
     assert first.count() == again.count() == first.select("sample_id").distinct().count()

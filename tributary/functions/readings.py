@@ -73,3 +73,8 @@ def reading(name: str, below_detection: dict[str, float] | None = None) -> Colum
     if name in presets.TEXT_READINGS:
         return parse_reading(name, subs.get(name))
     return nan_to_null(F.col(name).try_cast("double"))
+
+
+def text_reading(name: str) -> Column:
+    """A column of a raw export, where every reading is text, as a double."""
+    return parse_reading(name, presets.BELOW_DETECTION_VALUES.get(name))

@@ -6,9 +6,9 @@ none drops a row unless its description says so.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary import presets
@@ -110,14 +110,18 @@ def token_census(samples: DataFrame, columns: Sequence[str] = presets.TEXT_READI
     )
 
 
-def clean_samples(samples: DataFrame, rules: Sequence[Rule] = presets.DRINKING_SOURCE_RULES) -> DataFrame:
-    """The cleaned, labelled table: categories as given, features parsed, no imputation."""
+def clean_samples(samples: DataFrame, rules: Sequence[Rule] = presets.DRINKING_SOURCE_RULES,
+                  keys: Sequence[str] = (presets.SAMPLE_KEY,), value_of: Callable[[str], Column] = reading) -> DataFrame:
+    """The cleaned, labelled table: categories as given, features parsed, no imputation.
+
+    ``value_of`` turns a column into numbers; use ``readings.text_reading`` where every column is text.
+    """
     return samples.select(
-        presets.SAMPLE_KEY,
+        *keys,
         F.col("water_body_type"),
         F.col("state_name"),
-        *[reading(c).alias(c) for c in presets.NUMERIC_FEATURES],
-        label_expression(rules).alias(presets.LABEL_COLUMN),
+        *[value_of(c).alias(c) for c in presets.NUMERIC_FEATURES],
+        label_expression(rules, value_of).alias(presets.LABEL_COLUMN),
     )
 
 

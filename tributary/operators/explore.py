@@ -9,8 +9,10 @@ are joined back from a table with one row per class.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -263,24 +265,25 @@ def class_density(labelled: DataFrame, features: Sequence[str] = presets.KEY_REA
         .withColumn("step", ((F.col("hi") + F.lit(3.0) * F.col("h")) - F.col("start")) / F.lit(float(n_points - 1)))
     )
     # params has one row per class and feature: a bounded broadcast.
-    grid = distinct.join(F.broadcast(params), [LABEL, "feature"]).select(
-        LABEL, "feature", "x", "k", "h", "m", "big_m", "start", "step",
-        F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))).alias("point"),
-    )
-    gx = F.when(F.col("point") == n_points - 1, F.col("start") + F.col("step") * F.lit(float(n_points - 1))) \
-        .otherwise(F.col("start") + F.col("step") * F.col("point").cast("double"))
-    u = (gx - F.col("x")) / F.col("h")
-    summed = grid.groupBy(LABEL, "feature", "point").agg(
-        F.first(gx).alias("gx"),
-        F.sum(F.col("k") * F.exp(-u * u / F.lit(2.0))).alias("kernel_sum"),
-        F.first("h").alias("h"),
-        F.first("m").alias("m"),
-        F.first("big_m").alias("big_m"),
-    )
-    norm = F.lit(1.0 / math.sqrt(2.0 * math.pi))
-    density = (F.col("m") / F.col("big_m")) * norm / (F.col("m") * F.col("h")) * F.col("kernel_sum")
-    return summed.select(
-        F.col(LABEL).cast("int"), "feature", F.col("point").cast("int"), F.col("gx").alias("x"), density.alias("density"),
+    valued = distinct.join(F.broadcast(params), [LABEL, "feature"]).select(LABEL, "feature", "x", "k", "start", "step", "h")
+
+    def add_curves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One curve per class and feature: the kernels of all values in the task, added up."""
+        curves: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for group, rows in batch.groupby([LABEL, "feature"]):
+                start, step, h = rows[["start", "step", "h"]].iloc[0]
+                u = (start + step * np.arange(n_points) - rows["x"].to_numpy()[:, None]) / h
+                curves[group] = curves.get(group, 0.0) + rows["k"].to_numpy() @ np.exp(-u * u / 2)
+        yield pd.DataFrame([(*group, curve) for group, curve in curves.items()], columns=[LABEL, "feature", "curve"])
+
+    curves = valued.mapInPandas(add_curves, f"{LABEL} int, feature string, curve array<double>")
+    summed = (curves.select(LABEL, "feature", F.posexplode("curve").alias("point", "part"))
+              .groupBy(LABEL, "feature", "point").agg(F.sum("part").alias("kernel_sum")))
+    norm = F.lit(1.0 / math.sqrt(2.0 * math.pi)) / (F.col("big_m") * F.col("h"))
+    return summed.join(F.broadcast(params), [LABEL, "feature"]).select(
+        F.col(LABEL).cast("int"), "feature", "point", (F.col("start") + F.col("step") * F.col("point").cast("double")).alias("x"),
+        (norm * F.col("kernel_sum")).alias("density"),
     )
 
 

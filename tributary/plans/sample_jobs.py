@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary import presets
-from tributary.functions.readings import reading
+from tributary.functions.readings import reading, text_reading
 from tributary.functions.rules import label_expression, rule_columns
 from tributary.operators import cleaning, spellings, spells
 from tributary.session import run_dir, table_dir
 from tributary.sources import sinks
-from tributary.sources.tables import current_samples, current_versions, read_table
+from tributary.sources.buckets import BucketedTable
+from tributary.sources.tables import current_samples, merge_versions, read_table
 
 # Rule tables are configuration: a few rows per rule set.  Refuse anything
 # that is clearly not one rather than pull it into the driver.
@@ -124,10 +125,9 @@ def upsert_current_samples(spark: SparkSession, base_dir: str, output_dir: str |
     then batch_id); merging the same rows again changes nothing.  The table
     is in ``output_dir``, by default one table per ``base_dir``.
     """
-    incoming = read_table(spark, base_dir, "water_samples")
-    table = output_dir or table_dir(spark, "current_samples", base_dir)
-    path = sinks.merge_snapshot(spark, table, incoming, lambda df: current_versions(df))
-    return spark.read.parquet(path)
+    table = BucketedTable(spark, output_dir or table_dir(spark, "current_samples", base_dir), [presets.SAMPLE_KEY])
+    merge_versions(table, read_table(spark, base_dir, "water_samples"))
+    return table.read()
 
 
 def class_changes_from_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,6 +235,53 @@ def scan_sample_exports(spark: SparkSession, base_dir: str, output_dir: str | No
     fields.unpersist()
     return spark.read.parquet(f"{out}/rows")
 
+
+def ingest_sample_exports(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Raw CSV export lines to the cleaned, labelled table that models are trained on.
+
+    Every load replaces what the same files gave before, so files may be loaded in any
+    order and again.  Malformed lines are kept by file in a table of their own.  Both
+    tables are in ``output_dir``, by default one folder per ``base_dir``.  Stops with
+    FileNotFoundError when the line table is missing.
+    """
+    lines = read_table(spark, base_dir, "upload_lines", ["file_id", "line_no", "line"])
+    return load_exports(lines, output_dir or table_dir(spark, "ingested_exports", base_dir))
+
+
+def load_exports(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Loads whole files, given as (file_id, line_no, line), and returns the table of all files loaded so far.
+
+    ``quarantined_lines`` reads the lines that were set aside.
+    """
+    from pyspark import StorageLevel
+
+    from tributary.sources.exports import rows_and_quarantine, split_lines
+
+    fields = split_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)  # both tables are made from them
+    rows, bad = rows_and_quarantine(fields)
+    files = lines.select("file_id").distinct()
+    cleaned = cleaning.clean_samples(rows, keys=["file_id", "line_no"], value_of=text_reading)
+
+    def replace(table: BucketedTable, new: DataFrame) -> None:
+        table.merge(files, lambda stored: new if stored is None else stored.join(files, "file_id", "left_anti").unionByName(new))
+
+    # The quarantine first: whoever sees a file's rows can also see which lines are missing.
+    replace(_by_file(lines.sparkSession, f"{output_dir}/quarantine"), bad.select("file_id", "line_no", "reason"))
+    table = _by_file(lines.sparkSession, f"{output_dir}/rows")
+    replace(table, cleaned)
+    fields.unpersist()
+    return table.read()
+
+
+def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """(file_id, line_no, reason) of the malformed lines in the files loaded into ``output_dir``."""
+    return _by_file(spark, f"{output_dir}/quarantine").read()
+
+
+def _by_file(spark: SparkSession, path: str) -> BucketedTable:
+    return BucketedTable(spark, path, ["file_id"])
+
+
 LABEL_INPUT_COVERAGE_SQL = (
     f"WITH {current_cte()} SELECT station_code, count(*) AS n_rows, "
     + ", ".join(f"avg(CASE WHEN {reading_sql(c)} IS NULL THEN 1.0 ELSE 0.0 END) AS missing_{c}"

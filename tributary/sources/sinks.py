@@ -1,7 +1,7 @@
 """Writing tables: plain overwrites, partition overwrites and snapshots.
 
-Tables that outlive a run are folders of numbered snapshots, ``snapshot=<n>``.  A write
-or merge makes the next snapshot in full and Spark's commit marker
+Tables that a run replaces are folders of numbered snapshots, ``snapshot=<n>``.  A write
+makes the next snapshot in full and Spark's commit marker
 (``_SUCCESS``) makes it visible; readers take the newest committed snapshot.
 A write that dies part-way leaves an uncommitted folder that readers skip, so
 a re-run produces the same table.  Older snapshots stay for those still
@@ -10,7 +10,7 @@ reading them; remove them when no reader is left.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -33,6 +33,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    fs, jpath = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Removes a folder; only for folders that the caller made in the same run."""
     fs, jpath = _fs(spark, path)
@@ -102,15 +110,3 @@ def write_snapshot(spark: SparkSession, table: str, df: DataFrame, partition_by:
     target = f"{table}/snapshot={(max(taken) + 1) if taken else 0}"
     _save(df.write.mode("errorifexists"), target, partition_by, fmt)
     return target
-
-
-def merge_snapshot(spark: SparkSession, table: str, incoming: DataFrame,
-                   merge: Callable[[DataFrame], DataFrame]) -> str:
-    """Writes ``merge(previous snapshot + incoming)`` as the next snapshot.
-
-    ``merge`` must be idempotent (applying it to its own output changes
-    nothing), so merging the same rows twice leaves the same table.
-    """
-    current = latest_snapshot(spark, table)
-    combined = incoming if current is None else spark.read.parquet(current).unionByName(incoming)
-    return write_snapshot(spark, table, merge(combined))

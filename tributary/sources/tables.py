@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tributary import presets
+from tributary.sources.buckets import BucketedTable
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -52,6 +53,11 @@ def current_versions(samples: DataFrame, columns: Sequence[str] | None = None) -
     )
 
 
+def merge_versions(table: BucketedTable, incoming: DataFrame) -> None:
+    """Merges sample versions into a table of current ones, kept by sample_id."""
+    table.merge(incoming, lambda stored: current_versions(incoming if stored is None else stored.unionByName(incoming)))
+
+
 def first_versions(samples: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The first loaded version of every sample (least loaded_at, then batch_id)."""
     keep = list(columns) if columns else list(samples.columns)

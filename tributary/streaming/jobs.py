@@ -18,7 +18,8 @@ from tributary import presets
 from tributary.functions.rules import label_expression
 from tributary.session import run_dir
 from tributary.sources import sinks
-from tributary.sources.tables import current_versions, first_versions
+from tributary.sources.buckets import BucketedTable
+from tributary.sources.tables import first_versions, merge_versions
 
 LABEL = presets.LABEL_COLUMN
 LATE_LOAD_DAYS = 30
@@ -67,30 +68,19 @@ UPSERT_COLUMNS = [presets.SAMPLE_KEY, "batch_id", "loaded_at", "station_code"]
 
 
 def stream_upsert_current_samples(spark: SparkSession, landing_dir: str, table_dir: str | None = None,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None, n_buckets: int = 64) -> DataFrame:
     """Keeps a table with the current, labelled version of every sample.
 
     Each micro-batch is merged into the table keyed by sample_id; a stored
     version is replaced only by a newer one (greater loaded_at, then
     batch_id), so late old versions and replays change nothing.
     """
-    table = table_dir or run_dir(spark, "current_labelled_samples")
+    out = table_dir or run_dir(spark, "current_labelled_samples")
+    table = BucketedTable(spark, f"{out}/table", [presets.SAMPLE_KEY], n_buckets)
     stream = sample_stream(spark, landing_dir, max_files_per_trigger).select(
         *UPSERT_COLUMNS, label_expression().alias(LABEL))
-
-    made: list[str] = []
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        made.append(sinks.merge_snapshot(batch.sparkSession, f"{table}/table", batch, lambda df: current_versions(df)))
-        if len(made) > 2:  # this run's own snapshots, each superseded by the next
-            sinks.remove_folder(spark, made.pop(0))
-
-    _run(stream.writeStream.foreachBatch(merge), f"{table}/_checkpoint")
-    path = sinks.latest_snapshot(spark, f"{table}/table")
-    if path is None:
-        return spark.createDataFrame([], "sample_id bigint, batch_id bigint, loaded_at timestamp_ntz, "
-                                         "station_code bigint, water_quality int")
-    return spark.read.parquet(path).select(*UPSERT_COLUMNS, LABEL)
+    _run(stream.writeStream.foreachBatch(lambda batch, _: merge_versions(table, batch)), f"{out}/_checkpoint")
+    return table.read().select(*UPSERT_COLUMNS, LABEL)
 
 
 def monthly_counts(versions: DataFrame, delay_days: int = LATE_LOAD_DAYS) -> DataFrame:
