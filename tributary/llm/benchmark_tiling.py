@@ -24,7 +24,7 @@ _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 
 @dataclass(frozen=True)
 class TilingRules:
-    """``seed_words`` shared in a row start a comparison; marked runs have at
+    """``seed_words`` shared in a row, or all words of a shorter item, start a comparison; marked runs have at
     least ``min_tile`` words and must cover ``min_coverage`` of the item.
     Benchmarks are searched in blocks of about ``block_chars`` characters."""
 
@@ -91,24 +91,35 @@ class SeedIndex:
     def __init__(self, texts: list[str | None], rules: TilingRules) -> None:
         self.rules = rules
         self.items = [word_hashes(t) for t in texts]
-        seeds = [window_hashes(item, rules.seed_words) for item in self.items]
-        hashes = np.concatenate([np.empty(0, np.uint64), *seeds])
-        owners = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.owners = hashes[order], owners[order]
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.hashes >> np.uint64(44)] = True
+        lengths = np.array([min(len(item), rules.seed_words) for item in self.items], int)
+        #: For each length of seeds, the seeds' hashes in order, their items, and a first sieve.
+        self.seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            members = np.flatnonzero(lengths == length)
+            seeds = [window_hashes(self.items[i], length) for i in members]
+            hashes, owners = np.concatenate(seeds), np.repeat(members, [len(s) for s in seeds])
+            order = np.argsort(hashes, kind="stable")
+            maybe = np.zeros(1 << 20, bool)
+            maybe[hashes >> np.uint64(44)] = True
+            self.seeds[length] = hashes[order], owners[order], maybe
+
+    def _sharing(self, doc: np.ndarray) -> list[int]:
+        """Items that share a seed with ``doc``."""
+        found = []
+        for length, (hashes, owners, maybe) in self.seeds.items():
+            seeds = window_hashes(doc, length)
+            seeds = np.unique(seeds[maybe[seeds >> np.uint64(44)]])
+            left, right = np.searchsorted(hashes, seeds, "left"), np.searchsorted(hashes, seeds, "right")
+            found += [owners[a:b] for a, b in zip(left.tolist(), right.tolist()) if a < b]
+        return np.unique(np.concatenate(found)).tolist() if found else []
 
     def matches(self, text: str | None) -> Iterator[tuple[int, float, list[tuple[int, int, int]]]]:
         """Items held by ``text``: position, coverage and marked runs."""
         doc = word_hashes(text)
-        seeds = window_hashes(doc, self.rules.seed_words)
-        seeds = np.unique(seeds[self.maybe[seeds >> np.uint64(44)]])
-        left, right = np.searchsorted(self.hashes, seeds, "left"), np.searchsorted(self.hashes, seeds, "right")
-        owners = [self.owners[a:b] for a, b in zip(left.tolist(), right.tolist()) if a < b]
-        for at in np.unique(np.concatenate(owners)).tolist() if owners else []:
-            tiles = tile(doc, self.items[at], self.rules.min_tile)
-            coverage = sum(t[2] for t in tiles) / len(self.items[at])
+        for at in self._sharing(doc):
+            item = self.items[at]
+            tiles = tile(doc, item, min(self.rules.min_tile, len(item)))
+            coverage = sum(t[2] for t in tiles) / len(item)
             if coverage >= self.rules.min_coverage:
                 yield at, coverage, tiles
 
@@ -129,8 +140,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, rules: Tiling
     """One row per document and benchmark item that it holds: both keys,
     ``coverage`` of the item and the number of marked runs.
 
-    Items of fewer than ``seed_words`` words are too short to be told from
-    chance and match nothing, as do null texts.  Repeated documents are
+    Items of fewer than ``seed_words`` words match where all their words stand in a
+    row; leave items of a word or two out of ``benchmark`` if chance hits do harm.
+    Items without words and null texts match nothing.  Repeated documents are
     reported each, repeated items too.
     """
     source = docs.select(docs[key].alias("key"), docs[text].alias("text"))

@@ -47,12 +47,15 @@ CLASSES = (
     CharacterClass("random_text", r"[A-Za-z0-9+/_=-]+", 20, 3.7),
 )
 
+#: Words written together: capitals stand first or in rows, not scattered as in random letters.
+_WORDS = r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)++"
+
 #: Shapes that look random but are not secret: UUIDs, plain numbers, plain words, and file or URL paths of words.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     r"[0-9+/_=-]+",
-    r"[A-Za-z+/_=-]+",
-    r"/?([A-Za-z]{2,}|[0-9]+)([/_-]([A-Za-z]{2,}|[0-9]+))+/?",
+    rf"[+/_=-]*+(?:(?:{_WORDS}|[A-Za-z](?![A-Za-z]))[+/_=-]*+)++",
+    rf"/?(?:{_WORDS}|[0-9]+)(?:[/_-](?:{_WORDS}|[0-9]+))+/?",
 )
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
