@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import itertools
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tributary.functions.binning import equal_width_bin
 from tributary.operators import shap
 from tributary.operators.trees import NUMERIC_PREFIX, FeatureSpec, TreeModel, TreeNode
 from tributary.plans import saved_tree_jobs
+from tributary.session import shared_dir
 
 
 def _fixture_tree() -> TreeModel:
@@ -163,3 +166,30 @@ def test_prune_keeps_positive_or_the_top_ranks(spark):
     for floor, n_kept in [(1, 2), (3, 3), (25, 4)]:
         kept = shap.prune(imp, floor=floor).where("kept").count()
         assert kept == n_kept
+
+
+def test_summary_bins_every_row(spark):
+    values = [(i, float(i % 12), None if i % 5 == 0 else float(i % 30)) for i in range(600)]
+    rows = spark.createDataFrame(values, "sample_id bigint, x0 double, x1 double").repartition(3)
+    trees = [_fixture_tree()]
+    sums = shap.tree_shap_sums(rows, trees, 2, F.col, with_values=True)
+    importance = shap.shap_importance(sums, spark.createDataFrame([(1, "x0", 0), (1, "x1", 1), (1, "unused", 2)],
+                                                                  "model_id bigint, feature string, feature_pos int"))
+    got = {(r.feature, r.bin): r for r in shap.shap_summary(rows, trees, sums, importance, 2, F.col, n_bins=4).collect()}
+    long = shap.tree_shap(rows, trees, 2, F.col, with_values=True)
+    spans = long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    binned = long.join(spans, "feature").withColumn("bin", equal_width_bin(F.col("value"), F.col("lo"), F.col("hi"), 4))
+    want = binned.groupBy("feature", "bin").agg(F.count("*").alias("n"), F.avg("value").alias("v"), F.avg("shap").alias("s"),
+                                                F.min("shap").alias("least"), F.max("shap").alias("most")).collect()
+    assert set(got) == {(r.feature, r.bin) for r in want} and len(want) == 8
+    for r in want:
+        g = got[r.feature, r.bin]
+        assert (g.n_rows, g.min_shap, g.max_shap) == (r.n, r.least, r.most)
+        assert (g.mean_value, g.mean_shap) == pytest.approx((r.v, r.s))
+
+
+def test_summary_job_stores_less_than_its_shap_values(spark, sf_small):
+    stored = lambda: sum(f.stat().st_size for f in Path(shared_dir(spark)).rglob("*") if f.is_file())
+    before = stored()
+    assert saved_tree_jobs.shap_summary(spark, sf_small).count() > 0
+    assert stored() - before < 8 * saved_tree_jobs.tree_shap(spark, sf_small).count()

@@ -33,7 +33,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary import presets
-from tributary.functions.binning import equal_width_bin
 from tributary.functions.readings import reading
 from tributary.operators.trees import TreeModel, TreeNode, feature_frame, split_flags
 
@@ -149,7 +148,9 @@ def _batch_explainer():
     return batch_shap
 
 
-def _prepared(rows: DataFrame, trees: list[TreeModel], value_of: Callable[[str], Column], with_values: bool):
+def _prepared(rows: DataFrame, trees: list[TreeModel], value_of: Callable[[str], Column], with_values: bool,
+              wanted: set[tuple[int, str]] | None = None):
+    """``rows`` with their split flags and, ``with_values``, the values of all (or the ``wanted``) features of each tree."""
     keep = [presets.SAMPLE_KEY]
     frame = feature_frame(rows, trees, value_of, keep)
     value_cols: dict[tuple[int, str], str] = {}
@@ -159,6 +160,8 @@ def _prepared(rows: DataFrame, trees: list[TreeModel], value_of: Callable[[str],
         extra = []
         for t in trees:
             for i, f in enumerate(t.reported_features()):
+                if wanted is not None and (t.model_id, f) not in wanted:
+                    continue
                 name = f"_value_{t.model_id}_{i}"
                 value_cols[(t.model_id, f)] = name
                 extra.append(f"CAST({t.features[f].value_sql(NUMERIC_PREFIX)} AS DOUBLE) AS {sql_col(name)}")
@@ -197,16 +200,17 @@ def tree_shap(rows: DataFrame, trees: Iterable[TreeModel], class_index: int = 2,
 
 
 def tree_shap_sums(rows: DataFrame, trees: Iterable[TreeModel], class_index: int = 2,
-                   value_of: Callable[[str], Column] = reading) -> DataFrame:
-    """(model_id, feature, sum_abs_shap, n_rows) partial sums, one row per task batch.
+                   value_of: Callable[[str], Column] = reading, with_values: bool = False) -> DataFrame:
+    """(model_id, feature, sum_abs_shap, n_rows[, lo, hi]) over all rows; lo and hi span the feature's values.
 
     The per-row values never leave the task; Spark only adds up the partial
     sums, so importance costs one small aggregate however many rows there are.
     """
     trees = list(trees)
-    flagged, names, _ = _prepared(rows, trees, value_of, False)
+    flagged, names, value_cols = _prepared(rows, trees, value_of, with_values)
     compiled = [_compile(t, names, class_index) for t in trees]
     batch_shap = _batch_explainer()
+    columns = ["model_id", "feature", "sum_abs_shap", "n_rows", *(["lo", "hi"] if with_values else [])]
 
     def summed(batches):
         for pdf in batches:
@@ -214,22 +218,24 @@ def tree_shap_sums(rows: DataFrame, trees: Iterable[TreeModel], class_index: int
             for ct in compiled:
                 acc = batch_shap(pdf, ct)
                 for f in ct[3]:
-                    out.append((ct[0], f, float(np.abs(acc[f]).sum()), len(pdf)))
+                    span = (pdf[value_cols[(ct[0], f)]].min(), pdf[value_cols[(ct[0], f)]].max()) if with_values else ()
+                    out.append((ct[0], f, float(np.abs(acc[f]).sum()), len(pdf), *span))
             if out:
-                yield pd.DataFrame(out, columns=["model_id", "feature", "sum_abs_shap", "n_rows"])
+                yield pd.DataFrame(out, columns=columns)
 
-    partial = flagged.mapInPandas(summed, "model_id bigint, feature string, sum_abs_shap double, n_rows bigint")
+    spans = (F.min("lo").alias("lo"), F.max("hi").alias("hi")) if with_values else ()
+    partial = flagged.mapInPandas(summed, "model_id bigint, feature string, sum_abs_shap double, n_rows bigint"
+                                  + (", lo double, hi double" if with_values else ""))
     return partial.groupBy("model_id", "feature").agg(
-        F.sum("sum_abs_shap").alias("sum_abs_shap"), F.sum("n_rows").alias("n_rows"))
+        F.sum("sum_abs_shap").alias("sum_abs_shap"), F.sum("n_rows").alias("n_rows"), *spans)
 
 
 def shap_importance(shap_sums: DataFrame, features: DataFrame, keys: Sequence[str] = ("model_id",)) -> DataFrame:
     """Mean |SHAP| per (keys, feature) over all explained rows, ranked.
 
     ``shap_sums`` holds (keys, feature, sum_abs_shap, n_rows) as from
-    :func:`tree_shap_sums` or :func:`sums_from_long`; ``features`` lists
-    (keys, feature, feature_pos) of every model feature, and features
-    without SHAP rows get 0.  Ties rank by feature_pos.  With keys the
+    :func:`tree_shap_sums`; ``features`` lists (keys, feature, feature_pos)
+    of every model feature, and features without SHAP rows get 0.  Ties rank by feature_pos.  With keys the
     ranking window runs per model over its feature list; without, a
     distributed global rank is used.
     """
@@ -247,12 +253,6 @@ def shap_importance(shap_sums: DataFrame, features: DataFrame, keys: Sequence[st
     return joined.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
 
 
-def sums_from_long(shap_long: DataFrame, keys: Sequence[str] = ("model_id",)) -> DataFrame:
-    """(keys, feature, sum_abs_shap, n_rows) from a long SHAP table."""
-    return shap_long.groupBy(*keys, "feature").agg(
-        F.sum(F.abs("shap")).alias("sum_abs_shap"), F.count(F.lit(1)).alias("n_rows"))
-
-
 def prune(importance: DataFrame, keys: Sequence[str] = ("model_id",),
           threshold: float = presets.PRUNE_THRESHOLD, floor: int = presets.PRUNE_MIN_FEATURES) -> DataFrame:
     """Adds ``kept``: importance strictly above the threshold, or, when fewer
@@ -266,31 +266,76 @@ def prune(importance: DataFrame, keys: Sequence[str] = ("model_id",),
     return importance.withColumn("kept", F.when(passing < floor, F.col("rank") <= floor).otherwise(above))
 
 
-def shap_summary(shap_long: DataFrame, importance: DataFrame, keys: Sequence[str] = ("model_id",),
+def _bin_summariser(n_bins: int):
+    """A self-contained function (values, SHAP values, lo, hi) -> one tuple per bin that has rows.
+
+    Bins are those of :func:`tributary.functions.binning.equal_width_bin`; a
+    missing value falls in the first.  Like the explainer it ships by value.
+    """
+
+    def summarise(x, shap, lo, hi):
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        with np.errstate(invalid="ignore", over="ignore"):
+            width = (hi - lo) / n_bins
+            at = np.clip(np.nan_to_num(np.floor((x - lo) / width), nan=0.0), 0, n_bins - 1)
+            at -= (at > 0) & (x < lo + at * width)
+            at += (at < n_bins - 1) & (x >= lo + (at + 1) * width)
+        at = at.astype(np.uint8 if n_bins < 256 else np.int64)
+        order = np.argsort(at, kind="stable")
+        bins, starts, sizes = np.unique(at[order], return_index=True, return_counts=True)
+        x, shap = x[order], shap[order]
+        known = ~np.isnan(x)
+        return zip(bins.tolist(), sizes.tolist(), np.add.reduceat(known.astype(np.int64), starts).tolist(),
+                   np.add.reduceat(np.where(known, x, 0.0), starts).tolist(), np.add.reduceat(shap, starts).tolist(),
+                   np.minimum.reduceat(shap, starts).tolist(), np.maximum.reduceat(shap, starts).tolist())
+
+    return summarise
+
+
+def shap_summary(rows: DataFrame, trees: Iterable[TreeModel], shap_sums: DataFrame, importance: DataFrame,
+                 class_index: int = 2, value_of: Callable[[str], Column] = reading,
                  top: int = 20, n_bins: int = 10) -> DataFrame:
-    """The numbers behind a SHAP summary chart, for the ``top`` features.
+    """The numbers behind a SHAP summary chart, for the ``top`` features of each tree.
 
     Per feature: its rank, and per equal-width bin of the feature's value
     the row count, mean value and the mean, minimum and maximum SHAP value.
-    ``shap_long`` needs the ``value`` column of :func:`tree_shap`.
+    ``shap_sums`` are those of :func:`tree_shap_sums` over the same rows, with
+    values.  Every task sums up its rows by bin, so what is shuffled does not
+    grow with the rows.
     """
-    keys = list(keys)
-    best = importance.where(F.col("rank") <= top).select(*keys, "feature", "rank")
-    picked = shap_long.join(best, [*keys, "feature"], "left_semi")
-    ranges = picked.groupBy(*keys, "feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    binned = picked.join(ranges, [*keys, "feature"]).withColumn(
-        "bin", equal_width_bin(F.col("value"), F.col("lo"), F.col("hi"), n_bins))
-    stats = binned.groupBy(*keys, "feature", "bin").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.avg("value").alias("mean_value"),
-        F.avg("shap").alias("mean_shap"),
-        F.min("shap").alias("min_shap"),
-        F.max("shap").alias("max_shap"),
-    )
-    return stats.join(best, [*keys, "feature"]).select(
-        *keys, "feature", F.col("rank").cast("int"), F.col("bin").cast("int"), "n_rows",
-        "mean_value", "mean_shap", "min_shap", "max_shap",
-    )
+    # One row per tree and top feature: small fitted state, like the trees.
+    best = {(r["model_id"], r["feature"]): (r["rank"], *(math.nan if v is None else v for v in (r["lo"], r["hi"])))
+            for r in importance.where(F.col("rank") <= top).join(shap_sums, ["model_id", "feature"])
+            .select("model_id", "feature", "rank", "lo", "hi").collect()}
+    trees = list(trees)
+    flagged, names, value_cols = _prepared(rows, trees, value_of, True, set(best))
+    compiled = [_compile(t, names, class_index) for t in trees]
+    batch_shap, summarise = _batch_explainer(), _bin_summariser(n_bins)
+    columns = ["model_id", "feature", "rank", "bin", "n_rows", "n_values", "sum_value", "sum_shap", "min_shap", "max_shap"]
+
+    def binned(batches):
+        for pdf in batches:
+            out = []
+            for ct in compiled if len(pdf) else ():
+                acc = batch_shap(pdf, ct)
+                for f in ct[3]:
+                    if (ct[0], f) in best:
+                        rank, lo, hi = best[(ct[0], f)]
+                        x = pdf[value_cols[(ct[0], f)]].to_numpy(dtype=np.float64)
+                        out += [(ct[0], f, rank, *b) for b in summarise(x, acc[f], lo, hi)]
+            if out:
+                yield pd.DataFrame(out, columns=columns)
+
+    partial = flagged.mapInPandas(binned, "model_id bigint, feature string, rank int, bin int, n_rows bigint, n_values bigint, "
+                                  "sum_value double, sum_shap double, min_shap double, max_shap double")
+    total = partial.groupBy("model_id", "feature", "rank", "bin").agg(
+        *(F.sum(c).alias(c) for c in ("n_rows", "n_values", "sum_value", "sum_shap")),
+        F.min("min_shap").alias("min_shap"), F.max("max_shap").alias("max_shap"))
+    return total.select(
+        "model_id", "feature", "rank", "bin", "n_rows",
+        F.when(F.col("n_values") > 0, F.col("sum_value") / F.col("n_values")).alias("mean_value"),
+        (F.col("sum_shap") / F.col("n_rows")).alias("mean_shap"), "min_shap", "max_shap")
 
 
 def linear_shap(rows: DataFrame, coefficients: dict[str, float], means: dict[str, float],

@@ -16,6 +16,7 @@ from tributary.operators import metrics, shap
 from tributary.operators.trees import TreeModel, leaf_table, load_saved_trees, score
 from tributary.plans.run_jobs import metrics_sql
 from tributary.plans.sqlparts import current_cte, label_sql, reading_sql
+from tributary.session import materialize
 from tributary.sources.tables import current_samples, read_table
 
 
@@ -93,10 +94,10 @@ def prune_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def shap_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spread of SHAP values against feature values for each tree's top 20 features."""
     trees = saved_trees(spark, base_dir)
-    long = shap.tree_shap(_current_for(spark, base_dir, trees, False), trees, class_index=2, with_values=True)
-    long = long.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else long
-    imp = shap.shap_importance(shap.sums_from_long(long), _model_feature_list(spark, base_dir))
-    return shap.shap_summary(long, imp)
+    rows = materialize(_current_for(spark, base_dir, trees, False), "explained-samples")
+    sums = materialize(shap.tree_shap_sums(rows, trees, class_index=2, with_values=True), "shap-sums")
+    imp = shap.shap_importance(sums, _model_feature_list(spark, base_dir))
+    return shap.shap_summary(rows, trees, sums, imp, class_index=2)
 
 
 # Reference SQL (DuckDB): a recursive walk down tree_nodes per model and
