@@ -159,3 +159,16 @@ def test_joint_fold_training_equals_separate_fits(spark, sf_small, scratch):
         b = joint[st.fold_key("full", fold)]
         assert {n.path: (n.feature, n.threshold, n.n_rows, n.values) for n in a.nodes.values()} == \
                {n.path: (n.feature, n.threshold, n.n_rows, n.values) for n in b.nodes.values()}
+
+
+def test_rows_of_several_trees_are_read_once_for_all(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, float(x), None if i % 7 == 0 else str(rng.choice(["a", "b"])), int(x + rng.normal() > 1), [1, 2] if i % 3 else [2])
+            for i, x in enumerate(rng.normal(size=300))]  # hardly a value twice
+    df = spark.createDataFrame(rows, f"sample_id bigint, x double, c string, water_quality int, {TREE} array<int>")
+    vocab = features.fit_vocabulary(df, numeric=["x"], categorical=["c"])
+    together = fit_trees(df, ["x"], ["c"], vocab)
+    for key in (1, 2):
+        own = df.where(F.array_contains(TREE, key)).withColumn(TREE, F.lit(key))
+        assert node_table(fit_trees(own, ["x"], ["c"], vocab)[key]) == node_table(together[key])
+        assert len(together[key].nodes) > 5

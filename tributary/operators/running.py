@@ -73,9 +73,14 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], shares: Sequence[flo
     0, in proportion between two neighbours.  ``cuts`` are those of
     :func:`value_cuts`, by the ``name`` that a row's value belongs to.
     """
-    counted = (values.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count("*").alias("n"))
-               .withColumn("stretch", stretch_of(F.col("value"), cuts, name)))
-    placed = running_sums(counted, keys, "value", "stretch", ["n"])
+    counted = values.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count("*").alias("n"))
+    return quantiles_of_counts(counted, keys, shares, cuts, name)
+
+
+def quantiles_of_counts(counted: DataFrame, keys: Sequence[str], shares: Sequence[float], cuts: Mapping[str, Sequence[float]],
+                        name: Column) -> DataFrame:
+    """:func:`exact_quantiles` of values counted before: one row per group and ``value``, that occurs ``n`` times."""
+    placed = running_sums(counted.withColumn("stretch", stretch_of(F.col("value"), cuts, name)), keys, "value", "stretch", ["n"])
     found = []
     for i, share in enumerate(shares):
         place = F.lit(float(share)) * (F.col("n_total") - 1)

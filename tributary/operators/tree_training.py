@@ -4,12 +4,12 @@ MLlib's tree merges sibling leaves that predict the same class and limits
 thresholds to ``maxBins``, which changes the probabilities that log loss,
 calibration and SHAP read.  This trainer reproduces exact CART instead:
 
-1. Rows carry a tree key ``_tree`` (a fold, a variant, ...) and are routed to
-   their current node by an expression compiled from the splits chosen so
-   far; rows in finished leaves drop out.
-2. Per (tree, node, feature, value) the rows of each class are counted.
-   Counts stay integers and class weights apply afterwards, so results do
-   not depend on partitioning.
+1. Rows carry the keys ``_tree`` of the trees that learn from them (a fold, a
+   variant, ...).  Tasks walk each row down the splits chosen so far; rows in
+   finished leaves drop out.
+2. Per (tree, node, feature, value) the tasks count their rows of each class,
+   and Spark adds up these counts.  Counts stay integers and class weights
+   apply afterwards, so results do not depend on partitioning.
 3. Running counts in value order give every threshold (midpoints of
    adjacent distinct values; ``x <= t`` goes left); each side needs
    ``min_leaf`` rows.  A node's values are cut into stretches, so that no
@@ -20,20 +20,23 @@ calibration and SHAP read.  This trainer reproduces exact CART instead:
 Only the winning split per node reaches the driver: at most ``2 ** depth``
 rows per tree per level.  Its counts on both sides are those of the child
 nodes, so the leaves need no further pass over the rows.  All trees of a
-cross-validation share each level's queries.
+cross-validation share each level's pass: a row is read once for all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tributary import presets
-from tributary.operators import features as features_of, running
-from tributary.operators.trees import FeatureSpec, TreeModel, TreeNode, sql_col, sql_double, sql_string
+from tributary.operators import running
+from tributary.operators.trees import FeatureSpec, TreeModel, TreeNode, sql_double, sql_string
 from tributary.session import materialize
 
 TREE = "_tree"
@@ -70,26 +73,46 @@ class GrownTree:
         return tuple((x / total) if total > 0 else 0.0 for x in w)
 
 
-def _route_sql(tree: GrownTree, node_path: str, active: set[str]) -> str:
-    node = tree.nodes[node_path]
-    if node.feature is not None:
-        x = node.feature.value_sql()
-        median = tree.medians.get(node.feature.feature) if node.feature.category is None else None
-        missing = "true" if median is not None and median <= node.threshold else "false"
-        return (f"(CASE WHEN coalesce({x} <= {sql_double(node.threshold)}, {missing}) "
-                f"THEN {_route_sql(tree, node_path + 'L', active)} ELSE {_route_sql(tree, node_path + 'R', active)} END)")
-    if node_path in active:
-        return sql_string(node_path)
-    return "CAST(NULL AS STRING)"
-
-
-def route_sql(trees: dict[int, GrownTree], active: dict[int, set[str]]) -> str:
-    """SQL text giving each row's active node path, or null when it sits in a finished leaf."""
-    branches = " ".join(
-        f"WHEN {sql_col(TREE)} = {int(k)} THEN {_route_sql(t, '', active.get(k, set()))}"
-        for k, t in trees.items() if active.get(k)
-    )
-    return f"(CASE {branches} ELSE CAST(NULL AS STRING) END)" if branches else "CAST(NULL AS STRING)"
+@dataclass(frozen=True)
+class Step:
+    """One split on the way of a row: from node ``at`` to ``left`` or ``right``, by its value in ``column``."""
+
+    at: int
+    column: str
+    threshold: float
+    category: str | None
+    missing_left: bool
+    left: int
+    right: int
+
+    def goes_left(self, values: pa.Array) -> np.ndarray:
+        """For each of the column's distinct values, and last for a missing one, whether it goes left."""
+        if self.category is None:
+            known = values.to_numpy(zero_copy_only=False) <= self.threshold
+        else:
+            known = np.array([(1.0 if v == self.category else 0.0) <= self.threshold for v in values.to_pylist()], dtype=bool)
+        return np.append(known, self.missing_left)
+
+
+@dataclass(frozen=True)
+class Walk:
+    """The splits of a tree so far, parents first, and the nodes whose rows are to be counted."""
+
+    key: int
+    steps: list[Step]
+    active: dict[int, str]
+
+
+def _walk(tree: GrownTree, active: set[str]) -> Walk:
+    number = {p: i for i, p in enumerate(sorted(tree.nodes, key=lambda p: (len(p), p)))}
+    steps = []
+    for path, i in number.items():
+        f, threshold = tree.nodes[path].feature, tree.nodes[path].threshold
+        if f is not None:
+            fill = tree.medians.get(f.feature) if f.category is None else 0.0
+            steps.append(Step(i, f.source_column, threshold, f.category, fill is not None and fill <= threshold,
+                              number[path + "L"], number[path + "R"]))
+    return Walk(tree.key, steps, {number[p]: p for p in sorted(active)})
 
 
 def _gain(candidates: DataFrame) -> DataFrame:
@@ -125,39 +148,43 @@ def fit_trees(
 ) -> dict[int, GrownTree]:
     """Grows one tree per distinct ``_tree`` key of ``train``.
 
-    ``train`` holds ``_tree``, the label, the numeric features (not yet
+    ``train`` holds ``_tree`` (the key of a row's tree, or an array of keys for a
+    row that several trees learn from), the label, the numeric features (not yet
     imputed) and the categorical columns.  Medians and balanced class
     weights are learned per tree from its own rows.  ``vocabulary`` gives
     feature positions (fit_vocabulary's columns); ``allowed`` optionally
     limits each tree to a set of feature names.  With ``balanced=False``
     every row weighs 1.  ``train`` is read once per level and not stored again,
-    so it should come from a written table.  A node's values are dealt out in
-    stretches of at least ``per_stretch`` rows.
+    so it should come from a written table.  A node's distinct values are dealt
+    out in stretches, of about ``per_stretch`` over all features.
     """
     spark = train.sparkSession
     numeric = list(numeric)
     categorical = list(categorical)
 
-    cuts = running.value_cuts(train, numeric, per_stretch)
+    if not isinstance(train.schema[TREE].dataType, ArrayType):
+        train = train.withColumn(TREE, F.array(TREE))
+    base = train.select(TREE, F.col(label).cast("int").alias(label), *(F.col(f).cast("double").alias(f) for f in numeric),
+                        *categorical).where(F.col(label).isin(*CLASSES))
+    sizes = base.groupBy(TREE).agg(*[F.count_if(F.col(label) == c).alias(f"n_{c}") for c in CLASSES])
     trees: dict[int, GrownTree] = {}
-    for r in train.groupBy(TREE).agg(*[F.count_if(F.col(label) == c).alias(f"n_{c}") for c in CLASSES]).collect():
+    for r in sizes.withColumn(TREE, F.explode(TREE)).groupBy(TREE).agg(*[F.sum(f"n_{c}").alias(f"n_{c}") for c in CLASSES]).collect():
         cls = {c: int(r[f"n_{c}"]) for c in CLASSES if r[f"n_{c}"]}
         n, kk = sum(cls.values()), len(cls)
         trees[r[TREE]] = GrownTree(r[TREE], {c: n / (kk * m) for c, m in cls.items()} if balanced else {c: 1.0 for c in cls}, {})
         trees[r[TREE]].nodes[""] = GrownNode("", 0, tuple(cls.get(c, 0) for c in CLASSES))
+
+    # The roots' counts also give the medians, which stand for missing values from then on.
+    roots = materialize(_added_up(_histogram(base, [_walk(t, {""}) for t in trees.values()], numeric, categorical, label)), "tree-values")
+    values = roots.where((F.col("kind") == KIND_NUMERIC) & F.col("value").isNotNull())
+    cuts = running.value_cuts(values.select(*(F.when(F.col("feature") == f, F.col("value")).alias(f) for f in numeric)), numeric, per_stretch)
     if numeric:
-        for r in running.exact_quantiles(features_of.values_long(train, numeric, [TREE]), [TREE, "feature"], [0.5],
-                                         cuts, F.col("feature")).collect():
+        counted = values.select(TREE, "feature", "value", sum(F.col(f"c{c}") for c in CLASSES).alias("n"))
+        for r in running.quantiles_of_counts(counted, [TREE, "feature"], [0.5], cuts, F.col("feature")).collect():
             trees[r[TREE]].medians[r["feature"]] = r["quantiles"][0]
-
-    # Missing values count as the tree's median; routes test the plain columns, which keeps them short.
-    def filled(f: str):
-        cases = " ".join(f"WHEN {int(k)} THEN {sql_double(t.medians[f])}" for k, t in trees.items() if f in t.medians)
-        if not cases:
-            return F.col(f).cast("double").alias(f)
-        return F.expr(f"coalesce(CAST({sql_col(f)} AS DOUBLE), CASE {sql_col(TREE)} {cases} END)").alias(f)
-
-    base = train.select(TREE, F.col(label).cast("int").alias(label), *numeric, *categorical)
+    medians = {(k, f): m for k, t in trees.items() for f, m in t.medians.items()}
+    cases = " ".join(f"WHEN {TREE} = {int(k)} AND feature = {sql_string(f)} THEN {sql_double(m)}" for (k, f), m in medians.items())
+    filled = F.expr(f"CASE WHEN kind = {KIND_NUMERIC} THEN coalesce(value, CASE {cases} END) END" if cases else "value")
 
     numeric_specs = {f: FeatureSpec(i, f, f) for i, f in enumerate(numeric)}
     restricted: list[int] = []
@@ -172,9 +199,10 @@ def fit_trees(
                   for k, t in trees.items()}
         if not any(active.values()):
             break
-        routed = base.withColumn("_node", F.expr(route_sql(trees, active))).where(F.col("_node").isNotNull())
-        counted = routed.select(TREE, "_node", label, *map(filled, numeric), *categorical)
-        hist = _with_indicator_names(_histogram(counted, numeric, categorical, label), vocab_ind)
+        walks = [_walk(trees[k], paths) for k, paths in active.items() if paths]
+        counted = _histogram(base, walks, numeric, categorical, label) if depth else roots
+        known = counted.withColumn("value", filled).where(F.col("value").isNotNull() | F.col("category").isNotNull())
+        hist = _with_indicator_names(_added_up(known), vocab_ind)
         if restricted:
             marks = allowed.withColumn("_allowed", F.lit(True))
             hist = hist.join(marks, [TREE, "feature"], "left").where(
@@ -195,27 +223,87 @@ def fit_trees(
 KIND_NUMERIC, KIND_CATEGORY = 1, 2
 
 
-def _histogram(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str) -> DataFrame:
-    """Class counts per (tree, node, item) in one aggregate.
-
-    Items are each (numeric feature, value) (kind 1) and each (categorical
-    column, category) (kind 2).  The aggregate combines on the map side, so a
-    hot node or value costs no more than a rare one.
+# Rows that a task counts at once: enough for most values to repeat, few enough for its memory.
+ROWS_AT_ONCE = 400_000
+_ITEM = [TREE, "_node", "kind", "feature_pos", "feature", "category", "value"]
+_HISTOGRAM_SCHEMA = (f"{TREE} int, _node string, kind int, feature_pos int, feature string, category string, value double, "
+                     + ", ".join(f"c{c} bigint" for c in CLASSES))
+
+
+def _count_cells(cells: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The groups of ``N_CLASSES`` cells that occur, and how often each of their cells does."""
+    if size <= 4 * len(cells):
+        counts = np.bincount(cells, minlength=size).reshape(-1, N_CLASSES)
+        groups = counts.any(axis=1).nonzero()[0]
+        return groups, counts[groups]
+    found, n = np.unique(cells, return_counts=True)
+    groups, at = np.unique(found // N_CLASSES, return_inverse=True)
+    counts = np.zeros((len(groups), N_CLASSES), dtype=np.int64)
+    counts[at, found % N_CLASSES] = n
+    return groups, counts
+
+
+def _class_counts(rows: pa.Table, walks: Sequence[Walk], numeric: Sequence[str], categorical: Sequence[str],
+                  label: str) -> Iterator[pa.RecordBatch]:
+    """Class counts of ``rows`` per (tree, node, item), walking them down each tree."""
+    labels = rows.column(label).to_numpy().astype(np.int64)
+    columns = {}
+    for name in (*numeric, *categorical):
+        coded = rows.column(name).combine_chunks().dictionary_encode()
+        columns[name] = coded.dictionary, coded.indices.fill_null(len(coded.dictionary)).to_numpy(zero_copy_only=False)
+    for i, walk in enumerate(walks):
+        node = np.where(rows.column(f"_in_{i}").to_numpy(), 0, -1).astype(np.int32)
+        for step in walk.steps:
+            here = np.flatnonzero(node == step.at)
+            values, codes = columns[step.column]
+            node[here] = np.where(step.goes_left(values)[codes[here]], step.left, step.right)
+        place = np.full(max([0, *walk.active, *(s.right for s in walk.steps)]) + 2, -1)
+        place[list(walk.active)] = range(len(walk.active))
+        place = place[node]
+        own = np.flatnonzero(place >= 0)
+        if not len(own):
+            continue
+        paths, place, own_labels = pa.array(walk.active.values()), place[own], labels[own]
+        for kind, names in ((KIND_NUMERIC, numeric), (KIND_CATEGORY, categorical)):
+            for pos, name in enumerate(names):
+                values, codes = columns[name]
+                width = len(values) + 1
+                groups, counts = _count_cells((place * width + codes[own]) * N_CLASSES + own_labels, len(paths) * width * N_CLASSES)
+                n, code = len(groups), groups % width
+                taken = values.take(pa.array(code, mask=code == len(values)))
+                is_number = kind == KIND_NUMERIC
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, walk.key), pa.int32()), paths.take(pa.array(groups // width)),
+                     pa.array(np.full(n, kind), pa.int32()), pa.array(np.full(n, pos if is_number else -1), pa.int32()),
+                     pa.repeat(name, n), pa.nulls(n, pa.string()) if is_number else taken.cast(pa.string()),
+                     taken if is_number else pa.nulls(n, pa.float64()), *map(pa.array, counts.T.copy())],
+                    [*_ITEM, *(f"c{c}" for c in CLASSES)])
+
+
+def _histogram(rows: DataFrame, walks: Sequence[Walk], numeric: Sequence[str], categorical: Sequence[str], label: str) -> DataFrame:
+    """Class counts per (tree, node, item), to be added up.
+
+    Items are each (numeric feature, value) (kind 1; a null value counts the
+    missing ones) and each (categorical column, category) (kind 2).  Every task
+    counts its own rows, so a hot node or value costs no more than a rare one.
     """
-    items = [
-        F.struct(F.lit(KIND_NUMERIC).alias("kind"), F.lit(i).alias("feature_pos"), F.lit(f).alias("feature"),
-                 F.lit(None).cast("string").alias("category"), F.col(f).cast("double").alias("value"))
-        for i, f in enumerate(numeric)
-    ] + [
-        F.struct(F.lit(KIND_CATEGORY).alias("kind"), F.lit(-1).alias("feature_pos"), F.lit(c).alias("feature"),
-                 F.col(c).alias("category"), F.lit(None).cast("double").alias("value"))
-        for c in categorical
-    ]
-    exploded = rows.select(TREE, "_node", label, F.explode(F.array(*items)).alias("i")).select(
-        TREE, "_node", label, "i.*")
-    return exploded.where(F.col("value").isNotNull() | F.col("category").isNotNull()).groupBy(
-        TREE, "_node", "kind", "feature_pos", "feature", "category", "value").agg(
-        *[F.count_if(F.col(label) == c).alias(f"c{c}") for c in CLASSES])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= ROWS_AT_ONCE:
+                yield from _class_counts(pa.Table.from_batches(held), walks, numeric, categorical, label)
+                held, n = [], 0
+        if n:
+            yield from _class_counts(pa.Table.from_batches(held), walks, numeric, categorical, label)
+
+    members = [F.array_contains(TREE, int(w.key)).alias(f"_in_{i}") for i, w in enumerate(walks)]
+    return rows.select(label, *numeric, *categorical, *members).mapInArrow(count, _HISTOGRAM_SCHEMA)
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_ITEM).agg(*[F.sum(f"c{c}").alias(f"c{c}") for c in CLASSES])
 
 
 def _numeric_candidates(hist: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:

@@ -84,10 +84,10 @@ class ModellingStudy:
         return (0 if variant == "full" else 100) + fold
 
     def _training_rows(self, variant: str) -> DataFrame:
-        """Each training row once for the final tree and for every fold that does not hold it out."""
+        """The training rows, each for the final tree and for every fold that does not hold it out."""
         keys = F.array(F.lit(self.FINAL[variant]),
                        *[F.when(F.col("fold") != f, F.lit(self.fold_key(variant, f))) for f in range(self.n_folds)])
-        return self.folds.withColumn(TREE, F.explode(F.filter(keys, lambda x: x.isNotNull()))).drop("fold")
+        return self.folds.withColumn(TREE, F.filter(keys, lambda x: x.isNotNull())).drop("fold")
 
     def _fit(self, rows: DataFrame, allowed: DataFrame | None = None) -> dict[int, TreeModel]:
         grown = fit_trees(rows, presets.NUMERIC_FEATURES, presets.CATEGORICAL_FEATURES, self.vocabulary,
