@@ -79,3 +79,12 @@ def test_shap_sums_equal_those_of_single_rows(rows):
     expected = np.abs((dense - dense.mean(axis=0)) * (table[2] - table.mean(axis=0))).sum(axis=0)
     got = {r["feature"]: r["sum_abs_shap"] for r in logistic.shap_sums(frame, fit, vocabulary, NUMERIC, CATEGORICAL, 2).collect()}
     assert [got[f] for f in ("x0", "x1", "kind_a", "kind_b", "kind_c")] == pytest.approx(expected[:5].tolist())
+
+
+def test_curvature_is_that_of_all_pairs():
+    rng = np.random.default_rng(5)
+    at = np.column_stack([np.tile([0, 1, 8], (50, 1)), rng.integers(2, 5, 50), rng.integers(5, 8, 50)])
+    values, bend, rows = rng.normal(size=at.shape), rng.random(50), np.zeros((50, 10))
+    np.put_along_axis(rows, at, values, axis=1)
+    found = logistic._curvature(at, values, bend, 3, 10)
+    assert np.allclose(found + found.T - np.diag(found.diagonal()), rows.T @ (rows * bend[:, None]))

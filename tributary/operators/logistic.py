@@ -94,15 +94,33 @@ def _sums(fit: LogisticFit, at: np.ndarray, values: np.ndarray, labels: np.ndarr
     for k in others:
         off = weight * (probabilities[:, k] - (labels == k))
         parts.append(np.bincount(at.ravel(), (values * off[:, None]).ravel(), size))
-    one, two = np.triu_indices(at.shape[1])
-    cells, products = (at[:, one] * size + at[:, two]).ravel(), values[:, one] * values[:, two]
     for k in others:
         for other in range(k, len(fit.classes)):
             bend = weight * probabilities[:, k] * ((k == other) - probabilities[:, other])
-            parts.append(np.bincount(cells, (products * bend[:, None]).ravel(), size * size))
+            parts.append(_curvature(at, values, bend, len(fit.centers) + 1, size).ravel())
     return np.concatenate(parts)
 
 
+def _curvature(at: np.ndarray, values: np.ndarray, bend: np.ndarray, n_fixed: int, size: int) -> np.ndarray:
+    """The sum over the rows of ``bend`` times each pair of their features, every pair once.
+
+    The first ``n_fixed`` features, numbers and intercept, are the same in every
+    row, so their pairs are a matrix product; only categories are dealt out by place.
+    """
+    found = np.zeros((size, size))
+    fixed, numbers = at[0, :n_fixed], values[:, :n_fixed]
+    bent = numbers * bend[:, None]
+    found[np.ix_(fixed, fixed)] = np.triu(numbers.T @ bent)
+    for one in range(n_fixed, at.shape[1]):
+        place, value = at[:, one], values[:, one]
+        for i, row in enumerate(fixed):
+            found[row] += np.bincount(place, bent[:, i] * value, size)
+        found[np.diag_indices(size)] += np.bincount(place, bend * value * value, size)
+        for two in range(one + 1, at.shape[1]):
+            found += np.bincount(place * size + at[:, two], bend * value * values[:, two], size * size).reshape(size, size)
+    return found
+
+
 def _advance(fit: LogisticFit, sums: np.ndarray, total: float, enough: float) -> None:
     """Takes the next Newton step from the sums at the current coefficients, or half the last one if the loss rose."""
     size, n = len(fit.used), len(fit.classes) - 1
