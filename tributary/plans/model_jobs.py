@@ -173,7 +173,8 @@ class ModellingStudy:
         labels = self.spark.createDataFrame(names, f"{TREE} int, variant string, fold int")
         # One row per fold tree: a bounded broadcast.
         scored = scored.withColumnRenamed(LABEL, "y_true").join(F.broadcast(labels), TREE)
-        per_fold = metrics.all_metrics(scored, ["variant", "fold"])
+        # The metrics read the scores several times.
+        per_fold = metrics.all_metrics(materialize(scored.drop(TREE), "held-out-scores"), ["variant", "fold"])
         return metrics.metric_long(per_fold, ["variant", "fold"])
 
     def cv_report(self, variants: tuple[str, ...] = VARIANTS) -> DataFrame:
