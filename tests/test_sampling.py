@@ -40,3 +40,16 @@ def test_folds_are_balanced(spark):
         assert s.max() - s.min() <= 1
     again = sampling.stratified_folds(df.repartition(3)).toPandas()
     assert folds.sort_values("sample_id").fold.tolist() == again.sort_values("sample_id").fold.tolist()
+
+
+def test_split_takes_the_first_places_of_each_class_without_a_shuffle(spark):
+    df = spark.range(3000).select(F.col("id").alias("sample_id"), (F.col("id") % 7 % 3).cast("int").alias("water_quality"))
+    split = sampling.stratified_split(df)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    for rows in (df, df.withColumn("sample_id", F.col("sample_id") % 3)):  # the second has copies on both sides
+        ranked = sampling.rank_in_class(rows, 42, "split").toPandas()
+        quota = sampling.train_quotas(ranked.groupby("water_quality").size().to_dict())
+        want = ranked[ranked["class_rank"] <= ranked["water_quality"].map(quota)]
+        got = sampling.stratified_split(rows).where("split = 'train'").toPandas()
+        columns = ["water_quality", "sample_id"]
+        assert sorted(map(tuple, got[columns].to_numpy())) == sorted(map(tuple, want[columns].to_numpy()))

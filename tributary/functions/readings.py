@@ -18,6 +18,8 @@ from tributary import presets
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INFINITY_PATTERN = r"^(?i)[+-]?inf(inity)?$"
 EDGE_WHITESPACE = r"^\s+|\s+$"
+# Only texts like these can still be numbers when NUMBER_PATTERN fails on them as they are.
+PADDED_OR_INFINITE = r"^\s|\s$|[iI][nN][fF]"
 
 
 def _col(c: str | Column) -> Column:
@@ -36,13 +38,17 @@ def is_number_text(c: str | Column) -> Column:
 
 
 def parse_number(c: str | Column) -> Column:
-    """Text to double under the number rule; anything else is null."""
-    s = stripped(c)
-    return (
+    """Text to double under the number rule; anything else is null.
+
+    Most texts are plain numbers, which one pattern settles; only the others are stripped.
+    """
+    plain, s = _col(c), stripped(c)
+    padded = (
         F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
         .when(s.rlike(INFINITY_PATTERN),
               F.when(s.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
     )
+    return F.when(plain.rlike(NUMBER_PATTERN), plain.try_cast("double")).when(plain.rlike(PADDED_OR_INFINITE), padded)
 
 
 def parse_reading(c: str | Column, below_detection: float | None = None) -> Column:

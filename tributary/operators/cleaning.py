@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tributary import presets
 from tributary.functions.readings import is_number_text, nan_to_null, parse_reading, reading
-from tributary.functions.rules import label_expression, rule_holds
+from tributary.functions.rules import label_expression, rule_columns, rule_holds
 from tributary.presets import Rule
 
 
@@ -115,13 +115,20 @@ def clean_samples(samples: DataFrame, rules: Sequence[Rule] = presets.DRINKING_S
     """The cleaned, labelled table: categories as given, features parsed, no imputation.
 
     ``value_of`` turns a column into numbers; use ``readings.text_reading`` where every column is text.
+    Each column is parsed once, for the features and all rules together.
     """
-    return samples.select(
+    parsed = samples.select(
         *keys,
         F.col("water_body_type"),
         F.col("state_name"),
-        *[value_of(c).alias(c) for c in presets.NUMERIC_FEATURES],
-        label_expression(rules, value_of).alias(presets.LABEL_COLUMN),
+        *[value_of(c).alias(f"_parsed_{c}") for c in dict.fromkeys((*presets.NUMERIC_FEATURES, *rule_columns(rules)))],
+    )
+    return parsed.select(
+        *keys,
+        "water_body_type",
+        "state_name",
+        *[F.col(f"_parsed_{c}").alias(c) for c in presets.NUMERIC_FEATURES],
+        label_expression(rules, lambda c: F.col(f"_parsed_{c}")).alias(presets.LABEL_COLUMN),
     )
 
 

@@ -59,19 +59,57 @@ def train_quotas(class_counts: dict[int, int], test_size: float = presets.TEST_S
     return quota
 
 
+def _last_places(labelled: DataFrame, quota: dict[int, int], h: Column, sizes: dict[int, list[tuple[int, int]]]) -> list | None:
+    """(class, hash, key) of the row that takes each class's last place, or None if its copies take the next one too.
+
+    Only the rows of the bucket in which a class's places run out are ranked.
+    """
+    key = presets.SAMPLE_KEY
+    wanted = []
+    for c, places in quota.items():
+        for bucket, n in sorted(sizes[c]):
+            if 0 < places <= n:
+                wanted.append((c, bucket, places))
+            places -= n
+    if not wanted:
+        return []
+    near = F.lit(False)
+    for c, bucket, _ in wanted:
+        near = near | ((F.col(LABEL) == c) & (F.col("_bucket") == bucket))
+    ranked = (labelled.select(LABEL, key, h.alias("_h")).withColumn("_bucket", F.shiftright("_h", 64 - BUCKET_BITS)).where(near)
+              .withColumn("_n", F.row_number().over(Window.partitionBy(LABEL, "_bucket").orderBy("_h", key))))
+    places = {c: n for c, _, n in wanted}
+    at = F.element_at(F.create_map(*[F.lit(x) for pair in places.items() for x in pair]), F.col(LABEL))
+    found = {(int(r[LABEL]), r["_n"] - places[int(r[LABEL])]): (r["_h"], r[key])
+             for r in ranked.where((F.col("_n") == at) | (F.col("_n") == at + 1)).collect()}
+    if any(found[c, 0] == found.get((c, 1)) for c in places):
+        return None
+    return [(c, *found[c, 0]) for c in places]
+
+
 def stratified_split(labelled: DataFrame, test_size: float = presets.TEST_SIZE, seed: int = presets.SEED) -> DataFrame:
     """Adds ``split`` ('train' or 'test') with exact per-class proportions.
 
-    The class sizes (one number per class) are collected to fix the quotas.
+    The sizes of the hash buckets are collected to fix the quotas and to find the row
+    that takes each class's last place.  Comparing with it then needs no shuffle.
     """
-    counts = {int(r[LABEL]): int(r["n"]) for r in
-              labelled.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quota = train_quotas(counts, test_size)
-    limit = F.element_at(F.create_map(*[x for c, q in quota.items() for x in (F.lit(c), F.lit(q))]), F.col(LABEL)) \
-        if quota else F.lit(0)
-    ranked = rank_in_class(labelled, seed, "split")
-    return ranked.withColumn("split", F.when(F.col("class_rank") <= limit, F.lit("train")).otherwise(F.lit("test"))) \
-        .drop("class_rank")
+    h, key = seeded_hash(seed, "split"), F.col(presets.SAMPLE_KEY)
+    sizes: dict[int, list[tuple[int, int]]] = {}
+    for r in (labelled.groupBy(LABEL, F.shiftright(h, 64 - BUCKET_BITS).alias("_bucket"))
+              .agg(F.count(F.lit(1)).alias("n")).collect()):
+        sizes.setdefault(int(r[LABEL]), []).append((r["_bucket"], int(r["n"])))
+    quota = train_quotas({c: sum(n for _, n in found) for c, found in sizes.items()}, test_size)
+    last = _last_places(labelled, quota, h, sizes)
+    if last is None:
+        limit = F.element_at(F.create_map(*[F.lit(x) for pair in quota.items() for x in pair]), F.col(LABEL))
+        ranked = rank_in_class(labelled, seed, "split")
+        return ranked.withColumn("split", F.when(F.col("class_rank") <= limit, "train").otherwise("test")).drop("class_rank")
+    train = F.lit(False)
+    for c, last_hash, last_key in last:
+        # Nulls come first.
+        upto = key.isNull() if last_key is None else F.coalesce(key <= last_key, F.lit(True))
+        train = train | ((F.col(LABEL) == c) & ((h < last_hash) | ((h == last_hash) & upto)))
+    return labelled.withColumn("split", F.when(train, "train").otherwise("test"))
 
 
 def stratified_folds(train: DataFrame, n_folds: int = presets.N_FOLDS, seed: int = presets.SEED) -> DataFrame:

@@ -2,7 +2,7 @@
 explanation-based pruning, the reduced model and the full study.
 
 :class:`ModellingStudy` holds the steps of one study run and computes each
-at most once: the cleaned table, the split and folds are written to the
+at most once: the cleaned table and the folds are written to the
 run's folder, the trees are small node tables on the driver, and every
 report is a table written under ``<run>/reports``.
 """
@@ -52,7 +52,7 @@ class ModellingStudy:
 
     @cached_property
     def split(self) -> DataFrame:
-        return materialize(sampling.stratified_split(self.cleaned, presets.TEST_SIZE, self.seed), "study_split")
+        return sampling.stratified_split(self.cleaned, presets.TEST_SIZE, self.seed)
 
     @property
     def train(self) -> DataFrame:
