@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +173,28 @@ def test_rows_of_several_trees_are_read_once_for_all(spark):
     own = df.where(F.array_contains(TREE, 1)).withColumn(TREE, F.lit(1))
     assert node_table(fit_trees(own, ["x"], ["c"], vocab, max_depth=3)[1]) == node_table(together[1])
     assert len(together[1].nodes) > 5 and together[2].nodes[""].n_rows == len(rows)
+
+
+def test_training_rows_are_read_twice_however_deep_the_tree(spark, tmp_path):
+    reads = str(tmp_path)
+
+    def noted(batches):
+        tempfile.mkstemp(dir=reads)
+        yield from batches
+
+    rng = np.random.default_rng(5)
+    rows = [(i, float(x), "a", int(rng.integers(0, 3)), 0) for i, x in enumerate(rng.normal(size=200))]
+    df = spark.createDataFrame(rows, f"sample_id bigint, x double, c string, water_quality int, {TREE} int").coalesce(1)
+    vocab = spark.createDataFrame([(0, "x", "x", None), (1, "c_a", "c", "a")], features.VOCAB_SCHEMA)
+    tree = fit_trees(df.mapInPandas(noted, df.schema), ["x"], ["c"], vocab, max_depth=4)[0]
+    assert max(n.depth for n in tree.nodes.values()) == 4
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_final_tree_alone_equals_that_of_the_cross_validation(spark, sf_small, scratch):
+    from tributary.plans.model_jobs import ModellingStudy
+
+    st = ModellingStudy(spark, sf_small, scratch)
+    alone = st.full_tree
+    assert "full_models" not in vars(st)  # the folds' trees were not grown for it
+    assert alone.nodes == st.full_models[st.FINAL["full"]].nodes

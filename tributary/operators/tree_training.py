@@ -5,7 +5,8 @@ thresholds to ``maxBins``, which changes the probabilities that log loss,
 calibration and SHAP read.  This trainer reproduces exact CART instead:
 
 1. Rows carry the keys ``_tree`` of the trees that learn from them (a fold, a
-   variant, ...).  Tasks walk each row down the splits chosen so far; rows in
+   variant, ...).  They are packed once into blocks of coded columns, which all
+   levels read.  Tasks walk each row down the splits chosen so far; rows in
    finished leaves drop out.
 2. Per (tree, node, feature, value) the tasks count their rows of each class,
    and Spark adds up these counts.  Counts stay integers and class weights
@@ -154,8 +155,8 @@ def fit_trees(
     weights are learned per tree from its own rows.  ``vocabulary`` gives
     feature positions (fit_vocabulary's columns); ``allowed`` optionally
     limits each tree to a set of feature names.  With ``balanced=False``
-    every row weighs 1.  ``train`` is read once per level and not stored again,
-    so it should come from a written table.  A node's distinct values are dealt
+    every row weighs 1.  ``train`` is read twice, however deep the trees are: to count
+    its classes and to pack its rows.  A node's distinct values are dealt
     out in stretches, of about ``per_stretch`` over all features.
     """
     spark = train.sparkSession
@@ -174,8 +175,9 @@ def fit_trees(
         trees[r[TREE]] = GrownTree(r[TREE], {c: n / (kk * m) for c, m in cls.items()} if balanced else {c: 1.0 for c in cls}, {})
         trees[r[TREE]].nodes[""] = GrownNode("", 0, tuple(cls.get(c, 0) for c in CLASSES))
 
+    blocks = materialize(_packed(base, list(trees), numeric, categorical, label), "tree-rows")
     # The roots' counts also give the medians, which stand for missing values from then on.
-    roots = materialize(_added_up(_histogram(base, [_walk(t, {""}) for t in trees.values()], numeric, categorical, label)), "tree-values")
+    roots = materialize(_added_up(_histogram(blocks, [_walk(t, {""}) for t in trees.values()], numeric, categorical, label)), "tree-values")
     values = roots.where((F.col("kind") == KIND_NUMERIC) & F.col("value").isNotNull())
     cuts = running.value_cuts(values.select(*(F.when(F.col("feature") == f, F.col("value")).alias(f) for f in numeric)), numeric, per_stretch)
     if numeric:
@@ -200,7 +202,7 @@ def fit_trees(
         if not any(active.values()):
             break
         walks = [_walk(trees[k], paths) for k, paths in active.items() if paths]
-        counted = _histogram(base, walks, numeric, categorical, label) if depth else roots
+        counted = _histogram(blocks, walks, numeric, categorical, label) if depth else roots
         known = counted.withColumn("value", filled).where(F.col("value").isNotNull() | F.col("category").isNotNull())
         hist = _with_indicator_names(_added_up(known), vocab_ind)
         if restricted:
@@ -223,13 +225,44 @@ def fit_trees(
 KIND_NUMERIC, KIND_CATEGORY = 1, 2
 
 
-# Rows that a task counts at once: enough for most values to repeat, few enough for its memory.
+# Rows in a block, which a task counts at once: enough for most values to repeat, few enough for its memory.
 ROWS_AT_ONCE = 400_000
 _ITEM = [TREE, "_node", "kind", "feature_pos", "feature", "category", "value"]
 _HISTOGRAM_SCHEMA = (f"{TREE} int, _node string, kind int, feature_pos int, feature string, category string, value double, "
                      + ", ".join(f"c{c} bigint" for c in CLASSES))
 
 
+def _block(batches: Sequence[pa.RecordBatch], coded: Sequence[str]) -> pa.RecordBatch:
+    """The rows as one binary value, each column in ``coded`` as its distinct values and small codes."""
+    rows = pa.Table.from_batches(batches).combine_chunks()
+    for name in coded:
+        column = rows.column(name).combine_chunks().dictionary_encode()
+        size = next(t for t in (pa.int8(), pa.int16(), pa.int32()) if len(column.dictionary) < 2 ** (t.bit_width - 1))
+        rows = rows.set_column(rows.column_names.index(name), name,
+                               pa.DictionaryArray.from_arrays(column.indices.cast(size), column.dictionary))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as stream:
+        stream.write_table(rows)
+    return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block"])
+
+
+def _packed(rows: DataFrame, keys: Sequence[int], numeric: Sequence[str], categorical: Sequence[str], label: str) -> DataFrame:
+    """``rows`` in blocks of up to about ``ROWS_AT_ONCE``, with a flag for each tree that learns from a row."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= ROWS_AT_ONCE:
+                yield _block(held, [*numeric, *categorical])
+                held, n = [], 0
+        if n:
+            yield _block(held, [*numeric, *categorical])
+
+    members = [F.array_contains(TREE, int(k)).alias(f"_in_{k}") for k in keys]
+    return rows.select(F.col(label).cast("tinyint").alias(label), *numeric, *categorical, *members).mapInArrow(pack, "block binary")
+
+
 def _count_cells(cells: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The groups of ``N_CLASSES`` cells that occur, and how often each of their cells does."""
     if size <= 4 * len(cells):
@@ -245,14 +278,14 @@ def _count_cells(cells: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _class_counts(rows: pa.Table, walks: Sequence[Walk], numeric: Sequence[str], categorical: Sequence[str],
                   label: str) -> Iterator[pa.RecordBatch]:
-    """Class counts of ``rows`` per (tree, node, item), walking them down each tree."""
+    """Class counts of a block's ``rows`` per (tree, node, item), walking them down each tree."""
     labels = rows.column(label).to_numpy().astype(np.int64)
     columns = {}
     for name in (*numeric, *categorical):
-        coded = rows.column(name).combine_chunks().dictionary_encode()
+        coded = rows.column(name).combine_chunks()
         columns[name] = coded.dictionary, coded.indices.fill_null(len(coded.dictionary)).to_numpy(zero_copy_only=False)
-    for i, walk in enumerate(walks):
-        node = np.where(rows.column(f"_in_{i}").to_numpy(), 0, -1).astype(np.int32)
+    for walk in walks:
+        node = np.where(rows.column(f"_in_{walk.key}").to_numpy(), 0, -1).astype(np.int32)
         for step in walk.steps:
             here = np.flatnonzero(node == step.at)
             values, codes = columns[step.column]
@@ -280,7 +313,7 @@ def _class_counts(rows: pa.Table, walks: Sequence[Walk], numeric: Sequence[str],
                     [*_ITEM, *(f"c{c}" for c in CLASSES)])
 
 
-def _histogram(rows: DataFrame, walks: Sequence[Walk], numeric: Sequence[str], categorical: Sequence[str], label: str) -> DataFrame:
+def _histogram(blocks: DataFrame, walks: Sequence[Walk], numeric: Sequence[str], categorical: Sequence[str], label: str) -> DataFrame:
     """Class counts per (tree, node, item), to be added up.
 
     Items are each (numeric feature, value) (kind 1; a null value counts the
@@ -288,18 +321,11 @@ def _histogram(rows: DataFrame, walks: Sequence[Walk], numeric: Sequence[str], c
     counts its own rows, so a hot node or value costs no more than a rare one.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
         for batch in batches:
-            held.append(batch)
-            n += batch.num_rows
-            if n >= ROWS_AT_ONCE:
-                yield from _class_counts(pa.Table.from_batches(held), walks, numeric, categorical, label)
-                held, n = [], 0
-        if n:
-            yield from _class_counts(pa.Table.from_batches(held), walks, numeric, categorical, label)
+            for block in batch.column(0):
+                yield from _class_counts(pa.ipc.open_stream(block.as_buffer()).read_all(), walks, numeric, categorical, label)
 
-    members = [F.array_contains(TREE, int(w.key)).alias(f"_in_{i}") for i, w in enumerate(walks)]
-    return rows.select(label, *numeric, *categorical, *members).mapInArrow(count, _HISTOGRAM_SCHEMA)
+    return blocks.mapInArrow(count, _HISTOGRAM_SCHEMA)
 
 
 def _added_up(counts: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ class TreeCandidate:
         return self.study.importance
 
     def test_predictions(self, variant: str) -> DataFrame:
-        return self.study.predictions(self.study.full_tree if variant == "full" else self.study.reduced_tree)
+        return self.study.predictions(self.study.models(variant)[self.study.FINAL[variant]])
 
     def fold_metrics(self, variant: str) -> DataFrame:
         return self.study.cross_validation((variant,)).drop("variant")

@@ -106,9 +106,13 @@ class ModellingStudy:
     def models(self, variant: str) -> dict[int, TreeModel]:
         return self.full_models if variant == "full" else self.reduced_models
 
-    @property
+    @cached_property
     def full_tree(self) -> TreeModel:
-        return self.full_models[self.FINAL["full"]]
+        """The final full tree: from the cross-validation's trees if they are grown, else grown alone."""
+        key = self.FINAL["full"]
+        if "full_models" in self.__dict__:
+            return self.full_models[key]
+        return self._fit(self.train.withColumn(TREE, F.lit(key)))[key]
 
     @property
     def reduced_tree(self) -> TreeModel:
